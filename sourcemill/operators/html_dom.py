@@ -1,0 +1,119 @@
+"""A minimal document tree over the standard library's ``html.parser``.
+
+Saved directory pages are often malformed (unclosed cells, stray end tags),
+which Spark's XPath functions reject. This helper builds a forgiving tree:
+void elements close at once, an end tag closes the nearest open element of
+the same name (and everything opened inside it), and an end tag with no open
+match is ignored. Entities are decoded in text and attribute values.
+It runs inside Spark tasks on one page at a time.
+"""
+
+from __future__ import annotations
+
+import html
+from collections.abc import Iterator
+from html.parser import HTMLParser
+
+VOID_ELEMENTS = frozenset(
+    "area base br col embed hr img input keygen link menuitem meta param source track wbr "
+    "basefont bgsound command frame image isindex nextid spacer".split()
+)
+NON_TEXT_ELEMENTS = frozenset({"script", "style", "template"})
+
+
+class Node:
+    __slots__ = ("tag", "attrs", "children", "parent")
+
+    def __init__(self, tag: str, attrs: dict[str, str | None], parent: Node | None) -> None:
+        self.tag = tag
+        self.attrs = attrs
+        self.children: list[Node | str] = []
+        self.parent = parent
+
+    @property
+    def classes(self) -> list[str]:
+        return (self.attrs.get("class") or "").split()
+
+    def descendants(self) -> Iterator[Node]:
+        """Element descendants in document order."""
+        stack = [c for c in reversed(self.children) if isinstance(c, Node)]
+        while stack:
+            node = stack.pop()
+            yield node
+            stack.extend(c for c in reversed(node.children) if isinstance(c, Node))
+
+    def find_all(self, tag: str, cls: str | None = None) -> Iterator[Node]:
+        for node in self.descendants():
+            if node.tag == tag and (cls is None or cls in node.classes):
+                yield node
+
+    def find(self, tag: str, cls: str | None = None) -> Node | None:
+        return next(self.find_all(tag, cls), None)
+
+    def ancestor(self, tag: str, cls: str | None = None) -> Node | None:
+        node = self.parent
+        while node is not None:
+            if node.tag == tag and (cls is None or cls in node.classes):
+                return node
+            node = node.parent
+        return None
+
+    def child_elements(self, tag: str) -> list[Node]:
+        return [c for c in self.children if isinstance(c, Node) and c.tag == tag]
+
+    def strings(self) -> Iterator[str]:
+        """Text pieces in document order, skipping script and style content."""
+        stack: list[Node | str] = list(reversed(self.children))
+        while stack:
+            item = stack.pop()
+            if isinstance(item, str):
+                yield item
+            elif item.tag not in NON_TEXT_ELEMENTS:
+                stack.extend(reversed(item.children))
+
+    def text(self, separator: str = "", strip: bool = True) -> str:
+        """Text of the subtree; with ``strip`` every piece is stripped and empty pieces dropped."""
+        pieces = (s.strip() for s in self.strings()) if strip else self.strings()
+        return separator.join(p for p in pieces if p or not strip)
+
+    def outer_html(self) -> str:
+        attrs = "".join(
+            f' {k}="{html.escape(v, quote=True)}"' if v is not None else f" {k}" for k, v in self.attrs.items()
+        )
+        if self.tag in VOID_ELEMENTS:
+            return f"<{self.tag}{attrs}/>"
+        inner = "".join(c.outer_html() if isinstance(c, Node) else html.escape(c, quote=False) for c in self.children)
+        return f"<{self.tag}{attrs}>{inner}</{self.tag}>"
+
+
+class _TreeBuilder(HTMLParser):
+    def __init__(self) -> None:
+        super().__init__(convert_charrefs=True)
+        self.root = Node("[document]", {}, None)
+        self.open: list[Node] = [self.root]
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        node = Node(tag, dict(attrs), self.open[-1])
+        self.open[-1].children.append(node)
+        if tag not in VOID_ELEMENTS:
+            self.open.append(node)
+
+    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        node = Node(tag, dict(attrs), self.open[-1])
+        self.open[-1].children.append(node)
+
+    def handle_endtag(self, tag: str) -> None:
+        for depth in range(len(self.open) - 1, 0, -1):
+            if self.open[depth].tag == tag:
+                del self.open[depth:]
+                return
+
+    def handle_data(self, data: str) -> None:
+        self.open[-1].children.append(data)
+
+
+def parse(markup: str) -> Node:
+    builder = _TreeBuilder()
+    builder.feed(markup)
+    builder.close()
+    return builder.root
