@@ -32,11 +32,11 @@ c AS (
 )
 SELECT model,
        CAST(count(*) AS BIGINT) AS n_companies,
-       CAST(count_if(gate_result = 'passed') AS BIGINT) AS passed,
-       CAST(count_if(gate_result = 'below_threshold') AS BIGINT) AS below_threshold,
-       CAST(count_if(gate_result = 'no_signal') AS BIGINT) AS no_signal,
-       CAST(count_if(gate_result = 'parse_failed') AS BIGINT) AS parse_failed,
-       CAST(count_if(gate_result = 'api_error') AS BIGINT) AS api_error,
+       CAST(count(*) FILTER (WHERE gate_result = 'passed') AS BIGINT) AS passed,
+       CAST(count(*) FILTER (WHERE gate_result = 'below_threshold') AS BIGINT) AS below_threshold,
+       CAST(count(*) FILTER (WHERE gate_result = 'no_signal') AS BIGINT) AS no_signal,
+       CAST(count(*) FILTER (WHERE gate_result = 'parse_failed') AS BIGINT) AS parse_failed,
+       CAST(count(*) FILTER (WHERE gate_result = 'api_error') AS BIGINT) AS api_error,
        CAST(count(gate_result_note) AS BIGINT) AS rows_with_note,
        CAST(CAST((2 * sum(n_passed) * 100 + count(*)) // (2 * count(*)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(10,2)) AS avg_passed,
        CAST(CAST((2 * sum(n_below) * 100 + count(*)) // (2 * count(*)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(10,2)) AS avg_below,

@@ -8,7 +8,7 @@ q AS (
 l AS (SELECT search_id, count(*) AS k FROM leads WHERE search_id IS NOT NULL GROUP BY search_id)
 SELECT query,
        CAST(count(*) AS BIGINT) AS n_searches,
-       CAST(count_if(results_count = 0) AS BIGINT) AS n_zero,
+       CAST(count(*) FILTER (WHERE results_count = 0) AS BIGINT) AS n_zero,
        CAST(count(DISTINCT user_id) AS BIGINT) AS n_buyers,
        CAST(COALESCE(sum(l.k), 0) AS BIGINT) AS n_leads
 FROM q LEFT JOIN l ON l.search_id = q.id
