@@ -83,12 +83,31 @@ class MemberRun:
     parsed_pages: DataFrame  # page_no of pages parsed within the cutoff
 
 
+def member_facts(dir_pages: DataFrame, newest_only: bool = True) -> DataFrame:
+    """Parsed member-list fetches: one row per card (or one per page without cards) with
+    page_no, path, fetched_at, reason, total_pages, pos and the card fields.
+
+    With ``newest_only`` only the newest fetch of each page number is parsed.
+    """
+    member_pages = pages.distinct_files(dir_pages.filter(F.col("kind") == F.lit("member_list")))
+    if newest_only:
+        member_pages = pages.newest(member_pages, ["page_no"])
+    checked = member_pages.select("page_no", "path", "fetched_at", "html").withColumn("reason", pages.failure_reason(F.col("html")))
+    parsed = pages.member_cards(checked.filter(F.col("reason").isNull()).select("path", "fetched_at", "html"))
+    return checked.drop("html").join(parsed, ["path", "fetched_at"], "left")
+
+
 def extract_members(dir_pages: DataFrame) -> MemberRun:
     """Apply the page cutoff and split every card of the pages inside it."""
-    member_pages = pages.newest(pages.distinct_files(dir_pages.filter(F.col("kind") == F.lit("member_list"))), ["page_no"])
-    checked = member_pages.withColumn("reason", pages.failure_reason(F.col("html")))
-    parsed = pages.member_cards(checked.filter(F.col("reason").isNull()).select("path", "fetched_at", "html"))
-    per_page = checked.select("page_no", "path", "fetched_at", "reason").join(parsed, ["path", "fetched_at"], "left")
+    return members_from_cards(member_facts(dir_pages))
+
+
+def members_from_cards(facts: DataFrame) -> MemberRun:
+    """The member run from parsed fetches: the newest fetch per page number counts."""
+    newest = facts.groupBy("page_no").agg(F.max(F.struct("fetched_at", "path")).alias("_n")).select(
+        "page_no", F.col("_n.fetched_at").alias("fetched_at"), F.col("_n.path").alias("path")
+    )
+    per_page = facts.join(newest, ["page_no", "fetched_at", "path"], "left_semi")
     # Parsed cards feed several results; write them once so the HTML is parsed once.
     per_page = per_page.withColumn(
         "reason", F.coalesce(F.col("reason"), F.when(F.col("error").isNotNull(), F.concat(F.lit("parse_error: "), F.col("error"))))
