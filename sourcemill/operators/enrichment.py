@@ -231,3 +231,66 @@ def quote_of(text: Column, first: Column, k: Column) -> Column:
     last_start = _prefix_before_token(text, first + k - 1)
     last_len = F.length(F.regexp_substr(F.substring(text, last_start + 1, F.length(text)), F.lit(r"^[\p{L}\p{N}]+")))
     return F.substring(text, start + 1, last_start + last_len - start)
+
+
+def enrichment_run(
+    inputs: DataFrame,
+    phrases: DataFrame,
+    prices: DataFrame,
+    model: str,
+    prompt_version: str,
+    as_of: dt.datetime,
+) -> DataFrame:
+    """A deterministic extraction run over pending queue rows, logged like model runs.
+
+    ``inputs`` is the output of ``enrichment_inputs``. Vocabulary phrases
+    found in the input text are the passed capabilities, each with its first
+    verbatim quote; a term quoted twice or more gets confidence 0.9 (explicit
+    and specific), once 0.7 (explicit claim). Tokens are word counts, the
+    cost comes from the price table, and the gate follows the same rules as
+    ``gate_assignments``.
+    """
+    tags = tag_capabilities(inputs.select("id", F.col("input_text").alias("text")), phrases)
+    passed = tags.groupBy("id").agg(
+        F.array_sort(
+            F.collect_list(
+                F.struct(
+                    F.col("term"),
+                    F.col("quote"),
+                    F.when(F.col("n_matches") >= 2, F.lit(0.9)).otherwise(F.lit(0.7)).alias("confidence"),
+                )
+            )
+        ).alias("passed")
+    )
+    empty = F.array().cast("array<string>")
+    runs = inputs.join(passed, "id", "left").withColumn("passed", F.coalesce("passed", F.array().cast(passed.schema["passed"].dataType)))
+    parsed = F.to_json(
+        F.struct(
+            F.col("passed").alias("capabilities_passed"),
+            empty.alias("capabilities_below"),
+            empty.alias("unmatched_claims"),
+            empty.alias("certifications"),
+            F.lit(None).cast("string").alias("company_type"),
+            F.lit("").alias("notes"),
+        )
+    )
+    logged = runs.select(
+        F.lit("enrich_batch").alias("staging_table"),
+        F.col("id").alias("staging_row_id"),
+        "input_text",
+        F.to_json(F.struct(F.col("has_staging_text").alias("staging_text"), F.col("has_website_crawl").alias("website_crawl"))).alias("input_sources"),
+        F.lit(model).alias("model"),
+        F.lit(prompt_version).alias("prompt_version"),
+        parsed.alias("parsed_capabilities"),
+        F.when(F.size("passed") > 0, "passed").otherwise("no_signal").alias("gate_result"),
+        F.size(F.regexp_extract_all(F.coalesce("input_text", F.lit("")), F.lit(WORD_RUN), 0)).alias("input_tokens"),
+        F.ceil(F.length(parsed) / 4).cast("int").alias("output_tokens"),
+        F.lit(0).alias("reasoning_tokens"),
+        F.lit(as_of).cast("timestamp").alias("created_at"),
+    )
+    priced = price_runs(
+        logged.withColumn("id", F.col("staging_row_id")).withColumn("gate_result_note", F.lit(None).cast("string")), prices
+    )
+    return logged.join(priced.withColumnRenamed("id", "staging_row_id"), "staging_row_id").withColumn(
+        "id", F.col("staging_row_id")
+    )
