@@ -73,20 +73,46 @@ def search_tokens(col: Column) -> Column:
     return F.array_distinct(word_runs(F.lower(strip_accents(col))))
 
 
+def _padded_words(col: Column) -> Column:
+    """Lower-cased word runs, each padded with two spaces before and one after."""
+    words = word_runs(F.lower(col))
+    return F.transform(words, lambda w: F.concat(F.lit("  "), w, F.lit(" ")))
+
+
 def trigram_set(col: Column) -> Column:
     """Distinct trigrams of a string: lower-case, split into word runs, pad each
     word with two spaces before and one after, take every three-character window."""
-    words = word_runs(F.lower(col))
-    padded = F.transform(words, lambda w: F.concat(F.lit("  "), w, F.lit(" ")))
     grams = F.transform(
-        padded,
+        _padded_words(col),
         lambda p: F.transform(F.sequence(F.lit(1), F.length(p) - 2), lambda i: F.substring(p, i, 3)),
     )
     return F.array_distinct(F.flatten(grams))
 
 
+# Bits per Unicode code point; three of them pack one trigram into a bigint exactly.
+CODE_POINT_BITS = 21
+
+
+def trigram_codes(col: Column) -> Column:
+    """The same trigram set as ``trigram_set``, each trigram packed into one bigint
+    (three 21-bit code points), so set operations compare numbers, not strings."""
+
+    def code(p: Column, i: Column) -> Column:
+        first = F.ascii(F.substring(p, i, 1)).cast("long")
+        second = F.ascii(F.substring(p, i + 1, 1)).cast("long")
+        third = F.ascii(F.substring(p, i + 2, 1)).cast("long")
+        return F.shiftleft(first, 2 * CODE_POINT_BITS) + F.shiftleft(second, CODE_POINT_BITS) + third
+
+    grams = F.transform(
+        _padded_words(col),
+        lambda p: F.transform(F.sequence(F.lit(1), F.length(p) - 2), lambda i: code(p, i)),
+    )
+    return F.array_distinct(F.flatten(grams))
+
+
 def jaccard(a: Column, b: Column) -> Column:
-    """Size of the intersection over the size of the union of two sets, as a double."""
+    """Size of the intersection over the size of the union of two sets (arrays
+    without repeats), as a double; the union size is |a| + |b| - |a & b|."""
     inter = F.size(F.array_intersect(a, b)).cast("double")
-    union = F.size(F.array_union(a, b)).cast("double")
+    union = F.size(a) + F.size(b) - inter
     return F.when(union > 0, inter / union)

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sourcemill.functions import jsonx
-from sourcemill.functions.text import jaccard, search_tokens, trigram_set
+from sourcemill.functions.text import jaccard, search_tokens, trigram_codes
+from sourcemill.session import shuffle_parallelism
 
 
 def live(df: DataFrame) -> DataFrame:
@@ -191,7 +192,12 @@ def text_search(firms: DataFrame, queries: DataFrame, limit: int = 20) -> DataFr
 
 def _prefix_tokens(sets: DataFrame, key: str, order: DataFrame, threshold: float) -> DataFrame:
     """The first tokens of each set in the global (rarest-first) order, enough that
-    any pair reaching ``threshold`` Jaccard shares one of them."""
+    any pair reaching ``threshold`` Jaccard shares one of them.
+
+    Each row carries the set size ``n``, the token's 0-based position ``pos``,
+    the size of the rest of the set after the prefix ``rest``, and ``last``, the
+    order key of the prefix's final token.
+    """
     slack = 1e-9
     ranked = (
         sets.select(key, F.explode("grams").alias("gram"))
@@ -201,33 +207,82 @@ def _prefix_tokens(sets: DataFrame, key: str, order: DataFrame, threshold: float
         .agg(F.array_sort(F.collect_list(F.struct("freq", "gram"))).alias("ordered"))
     )
     n = F.size("ordered")
-    prefix_len = n - F.ceil(n * F.lit(threshold) - F.lit(slack)) + 1
-    return ranked.select(key, F.explode(F.slice("ordered", 1, prefix_len)).alias("p")).select(
-        key, F.col("p.gram").alias("gram")
-    )
+    prefix_len = (n - F.ceil(n * F.lit(threshold) - F.lit(slack)) + 1).cast("int")
+    return ranked.select(
+        key,
+        n.alias("n"),
+        (n - prefix_len).alias("rest"),
+        F.element_at("ordered", prefix_len).alias("last"),
+        F.posexplode(F.slice("ordered", 1, prefix_len)).alias("pos", "p"),
+    ).select(key, "n", "rest", "last", "pos", F.col("p.gram").alias("gram"))
 
 
 def trigram_matches(left: DataFrame, right: DataFrame, threshold: float = 0.3) -> DataFrame:
     """All (key, id, sim) pairs with trigram Jaccard similarity at least ``threshold``.
 
-    ``left`` has (key, text), ``right`` has (id, text). Prefix filtering over a
-    rarest-first trigram order produces candidates through an equi-join; a size
-    filter and the exact Jaccard ratio then decide.
+    ``left`` has (key, text), ``right`` has (id, text). Trigrams are packed into
+    bigints. Prefix filtering over a rarest-first trigram order produces
+    candidates through an equi-join on one trigram. Before the exact Jaccard
+    check, three exact bounds discard most candidates: the length ratio, the
+    positional bound, and the prefix count bound (shared prefix tokens plus the
+    rest of the set whose prefix ends first in the order).
     """
-    lsets = left.select("key", trigram_set(F.col("text")).alias("grams")).filter(F.size("grams") > 0)
-    rsets = right.select("id", trigram_set(F.col("text")).alias("grams")).filter(F.size("grams") > 0)
+    slack = 1e-9
+    # Candidates are keyed by a 128-bit hash of the left key (two differently
+    # seeded 64-bit hashes) instead of the string: the bounds below group rows per
+    # key, and a shared hash (about n^2 / 2^129 likely) is the only way two keys mix.
+    lsets = (
+        left.select("key", trigram_codes(F.col("text")).alias("grams"))
+        .filter(F.size("grams") > 0)
+        .withColumn("kh", F.struct(F.xxhash64("key").alias("h1"), F.xxhash64(F.lit("second seed"), "key").alias("h2")))
+    )
+    rsets = right.select("id", trigram_codes(F.col("text")).alias("grams")).filter(F.size("grams") > 0)
     order = rsets.select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
-    lp = _prefix_tokens(lsets, "key", order, threshold)
-    rp = _prefix_tokens(rsets, "id", order, threshold)
-    pairs = lp.join(rp, "gram").select("key", "id").distinct()
+    # The candidate join multiplies rows many times over. Both prefix tables are
+    # spread over all shuffle partitions (by key and token, so no hot token
+    # gathers in one task): adaptive execution sizes partitions by input bytes
+    # and would otherwise run the whole expansion in a few tasks, whichever side
+    # it decides to broadcast.
+    width = shuffle_parallelism(left.sparkSession)
+    lp = (
+        _prefix_tokens(lsets.select("kh", "grams"), "kh", order, threshold)
+        .select("kh", "gram", F.col("n").alias("nx"), F.col("pos").alias("i"),
+                F.col("rest").alias("rx"), F.col("last").alias("lx"))
+        .repartition(width, "kh", "gram")
+    )
+    rp = (
+        _prefix_tokens(rsets, "id", order, threshold)
+        .select("id", "gram", F.col("n").alias("ny"), F.col("pos").alias("j"),
+                F.col("rest").alias("ry"), F.col("last").alias("ly"))
+        .repartition(width, "id", "gram")
+    )
     lo, hi = threshold, (1.0 / threshold if threshold > 0 else math.inf)
-    verified = (
-        pairs.join(lsets.withColumnRenamed("grams", "lg"), "key")
-        .join(rsets.withColumnRenamed("grams", "rg"), "id")
+    # Jaccard >= t  <=>  overlap >= t / (1 + t) * (|x| + |y|).
+    need = F.ceil((F.col("nx") + F.col("ny")) * F.lit(threshold / (1.0 + threshold)) - F.lit(slack))
+    # Upper bound on the overlap given a common token at positions i and j: the
+    # common tokens before it (at most min(i, j)), itself, and those after it.
+    positional = F.least(F.col("i"), F.col("j")) + F.least(F.col("nx") - F.col("i"), F.col("ny") - F.col("j"))
+    # Every common token ranked up to the earlier-ending prefix lies in both
+    # prefixes, so it is one of the joined rows; the others lie after that prefix.
+    unseen = F.when(F.col("lx") <= F.col("ly"), F.col("rx")).otherwise(F.col("ry"))
+    pairs = (
+        lp.join(rp, "gram")
         .filter(
-            (F.size("rg") >= F.size("lg") * F.lit(lo) - F.lit(1e-9))
-            & (F.size("rg") <= F.size("lg") * F.lit(hi) + F.lit(1e-9))
+            (F.col("ny") >= F.col("nx") * F.lit(lo) - F.lit(slack))
+            & (F.col("ny") <= F.col("nx") * F.lit(hi) + F.lit(slack))
+        )
+        .groupBy("kh", "id")
+        .agg(
+            F.min(positional - need).alias("room"),
+            F.count(F.lit(1)).alias("shared"),
+            F.first(unseen - need).alias("rest_room"),
         )
+        .filter((F.col("room") >= 0) & (F.col("shared") + F.col("rest_room") >= 0))
+        .select("kh", "id")
+    )
+    verified = (
+        pairs.join(lsets.withColumnRenamed("grams", "lg"), "kh")
+        .join(rsets.withColumnRenamed("grams", "rg"), "id")
         .select("key", "id", jaccard(F.col("lg"), F.col("rg")).alias("sim"))
     )
     return verified.filter(F.col("sim") >= F.lit(threshold))

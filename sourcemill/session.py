@@ -55,6 +55,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return local
 
 
+def shuffle_parallelism(spark: SparkSession) -> int:
+    """The session's shuffle partition count: how wide to spread a step whose
+    output is much larger than its input."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A folder under the shared checkpoint location for a job's written tables."""
     base = ensure_checkpoint_dir(spark)
