@@ -89,9 +89,8 @@ def member_facts(dir_pages: DataFrame, newest_only: bool = True) -> DataFrame:
 
     With ``newest_only`` only the newest fetch of each page number is parsed.
     """
-    member_pages = pages.distinct_files(dir_pages.filter(F.col("kind") == F.lit("member_list")))
-    if newest_only:
-        member_pages = pages.newest(member_pages, ["page_no"])
+    member_pages = dir_pages.filter(F.col("kind") == F.lit("member_list"))
+    member_pages = pages.newest(member_pages, ["page_no"]) if newest_only else pages.distinct_files(member_pages)
     checked = member_pages.select("page_no", "path", "fetched_at", "html").withColumn("reason", pages.failure_reason(F.col("html")))
     parsed = pages.member_cards(checked.filter(F.col("reason").isNull()).select("path", "fetched_at", "html"))
     return checked.drop("html").join(parsed, ["path", "fetched_at"], "left")

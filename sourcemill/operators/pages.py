@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sourcemill.operators import html_dom
+from sourcemill.session import shuffle_parallelism
 
 # The page parsers run in Python workers; shipping this module and the tree
 # builder with the task means workers need no installed copy of the package.
@@ -47,14 +48,31 @@ def load_page_archive(spark: SparkSession, folder: str, pattern: str = "*.html")
 
 
 def distinct_files(pages: DataFrame) -> DataFrame:
-    """Files listed twice are exact copies: one row per (path, fetch time)."""
-    return pages.dropDuplicates(["path", "fetched_at"])
+    """Files listed twice are exact copies: one row per (path, fetch time).
+
+    The one exchange is an explicit repartition over all shuffle partitions,
+    which the de-duplication reuses: parsing after it is CPU-heavy per byte, so
+    it must not be merged into a few tasks by size.
+    """
+    width = shuffle_parallelism(pages.sparkSession)
+    return pages.repartition(width, "path", "fetched_at").dropDuplicates(["path", "fetched_at"])
 
 
 def newest(pages: DataFrame, keys: list[str]) -> DataFrame:
-    """The newest fetch per key (greatest fetch time, then greatest path)."""
+    """The newest fetch per key (greatest fetch time, then greatest path).
+
+    Exact copies of a file tie and one of them is kept, so no separate
+    de-duplication is needed. The window reuses one explicit repartition by the
+    keys over all shuffle partitions, as in ``distinct_files``.
+    """
+    width = shuffle_parallelism(pages.sparkSession)
     order = Window.partitionBy(*keys).orderBy(F.col("fetched_at").desc(), F.col("path").desc())
-    return pages.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") == 1).drop("_n")
+    return (
+        pages.repartition(width, *keys)
+        .withColumn("_n", F.row_number().over(order))
+        .filter(F.col("_n") == 1)
+        .drop("_n")
+    )
 
 
 def is_stub(html: Column) -> Column:
