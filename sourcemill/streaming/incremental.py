@@ -24,6 +24,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sourcemill.operators import listings, members, merge, pages
 
@@ -31,19 +32,24 @@ LISTING_OUTPUT = ["profile_id", "source_category_id", "company_name", "website",
 MEMBER_OUTPUT = ["registration_no", "company_name", "phone", "address", "website"]
 
 
-def _append(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one batch's facts to their own partition; a replay overwrites it."""
+def _append(df: DataFrame, folder: str, batch_id: int) -> T.StructType:
+    """Write one batch's facts to their own partition; a replay overwrites it.
+
+    Returns the stored schema: a batch without rows writes no data file, so
+    readers take the schema from here rather than from the files.
+    """
+    stored = df.withColumn("batch_id", F.lit(batch_id))
     (
-        df.withColumn("batch_id", F.lit(batch_id))
-        .write.mode("overwrite")
+        stored.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
         .parquet(folder)
     )
+    return stored.schema
 
 
-def _facts_upto(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
-    return spark.read.parquet(folder).filter(F.col("batch_id") <= batch_id).drop("batch_id")
+def _facts_upto(spark: SparkSession, folder: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(folder).filter(F.col("batch_id") <= batch_id).drop("batch_id")
 
 
 def _latest_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
@@ -61,17 +67,19 @@ def _latest_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame
 def listing_batch(spark: SparkSession, batch: DataFrame, state: str, batch_id: int, as_of: dt.datetime) -> None:
     """Fold one micro-batch of pages into the listing facts and the staging snapshot."""
     facts = listings.listing_facts(batch, newest_profiles_only=False)
-    _append(facts.listing_pages, f"{state}/facts/listing_pages", batch_id)
-    _append(facts.links, f"{state}/facts/links", batch_id)
-    _append(facts.profiles, f"{state}/facts/profiles", batch_id)
+    page_schema = _append(facts.listing_pages, f"{state}/facts/listing_pages", batch_id)
+    link_schema = _append(facts.links, f"{state}/facts/links", batch_id)
+    profile_schema = _append(facts.profiles, f"{state}/facts/profiles", batch_id)
 
-    all_pages = _facts_upto(spark, f"{state}/facts/listing_pages", batch_id)
-    all_links = _facts_upto(spark, f"{state}/facts/links", batch_id)
-    all_profiles = _facts_upto(spark, f"{state}/facts/profiles", batch_id)
+    all_pages = _facts_upto(spark, f"{state}/facts/listing_pages", batch_id, page_schema)
+    all_links = _facts_upto(spark, f"{state}/facts/links", batch_id, link_schema)
+    all_profiles = _facts_upto(spark, f"{state}/facts/profiles", batch_id, profile_schema)
     this_batch = F.col("batch_id") == batch_id
-    touched_profiles = spark.read.parquet(f"{state}/facts/profiles").filter(this_batch).select("profile_id").distinct()
+    touched_profiles = (
+        spark.read.schema(profile_schema).parquet(f"{state}/facts/profiles").filter(this_batch).select("profile_id").distinct()
+    )
     touched = (
-        spark.read.parquet(f"{state}/facts/listing_pages").filter(this_batch).select("category_id")
+        spark.read.schema(page_schema).parquet(f"{state}/facts/listing_pages").filter(this_batch).select("category_id")
         .unionByName(all_links.join(touched_profiles, "profile_id", "left_semi").select("category_id"))
         .distinct()
     )
@@ -105,8 +113,8 @@ def member_batch(spark: SparkSession, batch: DataFrame, state: str, batch_id: in
     checked = member_pages.select("page_no", "path", "fetched_at", "html").withColumn("reason", pages.failure_reason(F.col("html")))
     parsed = pages.member_cards(checked.filter(F.col("reason").isNull()).select("path", "fetched_at", "html"))
     cards = checked.drop("html").join(parsed, ["path", "fetched_at"], "left")
-    _append(cards, f"{state}/facts/member_cards", batch_id)
-    all_cards = _facts_upto(spark, f"{state}/facts/member_cards", batch_id)
+    card_schema = _append(cards, f"{state}/facts/member_cards", batch_id)
+    all_cards = _facts_upto(spark, f"{state}/facts/member_cards", batch_id, card_schema)
     run = members.members_from_cards(all_cards)
     table, _ = members.upsert_members(None, run.cards, as_of)
     _append(table, f"{state}/snapshots", batch_id)
