@@ -144,3 +144,4 @@ LEAD_ATTRIBUTION_SQL = load_sql("lead_attribution")
 SEARCH_TO_LEAD_CONVERSION_SQL = load_sql("search_to_lead_conversion")
 SEARCH_LOG_SESSIONS_SQL = load_sql("search_log_sessions")
 FUZZY_CANDIDATES_SQL = load_sql("fuzzy_candidates")
+CAPABILITY_SUPPLY_DEMAND_SQL = load_sql("capability_supply_demand")
