@@ -113,25 +113,33 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Components of a bipartite node-key graph: (node, component) with the
     component labelled by its smallest node. ``edges`` has columns node, key.
 
-    Labels alternate between a per-key minimum and a per-node minimum; a round
-    that changes no label ends the loop. Nodes and keys are never paired with
-    each other beyond the given edges.
+    Each round takes a per-key minimum, then a per-node minimum, then lets
+    every node jump to its label's label (a label is always a node of the same
+    component, so the jump is safe and halves long chains). A round that
+    changes no label ends the loop; a graph that has not settled after
+    ``max_rounds`` rounds raises instead of returning partial groups. Nodes
+    and keys are never paired with each other beyond the given edges.
     """
     edges = edges.select("node", "key").distinct().checkpoint(eager=True)
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
     for _ in range(max_rounds):
         key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
         node_min = edges.join(key_min, "key").groupBy("node").agg(F.min("klabel").alias("nlabel"))
+        stepped = labels.join(node_min, "node", "left").select(
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("nlabel", "label")).alias("label")
+        )
+        targets = stepped.select(F.col("node").alias("label"), F.col("label").alias("jump"))
         updated = (
-            labels.join(node_min, "node", "left")
-            .select("node", F.least("label", F.coalesce("nlabel", "label")).alias("label"), (F.col("nlabel") < F.col("label")).alias("_moved"))
+            stepped.join(targets, "label", "left")
+            .select("node", F.least("label", F.coalesce("jump", "label")).alias("label"), "old")
+            .select("node", "label", (F.col("label") < F.col("old")).alias("_moved"))
             .checkpoint(eager=True)
         )
         settled = updated.filter(F.col("_moved")).isEmpty()
         labels = updated.drop("_moved")
         if settled:
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
+    raise RuntimeError(f"duplicate groups did not settle within {max_rounds} rounds")
 
 
 def duplicate_groups(firms: DataFrame) -> DataFrame:
