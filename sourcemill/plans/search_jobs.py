@@ -145,3 +145,4 @@ SEARCH_TO_LEAD_CONVERSION_SQL = load_sql("search_to_lead_conversion")
 SEARCH_LOG_SESSIONS_SQL = load_sql("search_log_sessions")
 FUZZY_CANDIDATES_SQL = load_sql("fuzzy_candidates")
 CAPABILITY_SUPPLY_DEMAND_SQL = load_sql("capability_supply_demand")
+LARGE_PRESS_SUPPLIERS_SQL = load_sql("large_press_suppliers")
