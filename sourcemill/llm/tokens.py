@@ -35,8 +35,13 @@ class Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.folds_case = self.same("A b", "a b")
+        self.splits_marks = self.same("a, b. c", "a , b . c")
         self.forget()
 
+    def same(self, one: str, two: str) -> bool:
+        return self.tokenizer.encode(one, add_special_tokens=False).ids == self.tokenizer.encode(two, add_special_tokens=False).ids
+
     def forget(self) -> None:
         self.place: dict[str, int] = {}
         self.ids = np.empty(1 << 16, np.uint32)
@@ -56,9 +61,18 @@ class Encoder:
             self.place.update(zip(part, range(known, known + len(part))))
             known, end = known + len(part), end + total
 
-    def words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        """(place of each word's ids, first word of each text and the end, the words) of texts cut at spaces and line ends."""
-        split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+    def words(self, texts: pa.Array, apart: bool = False) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """(place of each word's ids, first word of each text and the end, the words) of texts cut at spaces and line ends.
+
+        Case is folded where the tokenizer does so too; ``apart`` also cuts a comma or full stop from the word before it.
+        Either leaves fewer distinct words to encode. A text with the start of a special token keeps its case.
+        """
+        lines = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
+        if self.folds_case and not pc.any(pc.match_substring(lines, "<|")).as_py():
+            lines = pc.ascii_lower(lines)
+        if apart and self.splits_marks:
+            lines = pc.replace_substring_regex(lines, r"(\pL)([.,]) ", r"\1 \2 ")
+        split = pc.split_pattern(lines, " ")
         words = split.flatten()
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
@@ -75,7 +89,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(all ids, where each text's ids start and the end) of the texts; NULL counts as empty."""
-        places, first_words, _ = self.words(texts)
+        places, first_words, _ = self.words(texts, apart=True)
         starts = self.starts[places]
         lengths = self.starts[places + 1] - starts
         ends = np.concatenate([[0], np.cumsum(lengths)])
