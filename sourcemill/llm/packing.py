@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from sourcemill.llm.tokens import Encoder, shipped_tokenizer, slices
+from sourcemill.llm.tokens import shipped_tokenizer, slices, worker_encoder
 
 SEQUENCE = 2048
 END_ID = 1
@@ -109,7 +109,7 @@ def packed(documents: DataFrame, longest: int = SEQUENCE, tokenizer_path: str |
     tokenizer = shipped_tokenizer(documents.sparkSession, tokenizer_path)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, pool = Encoder(tokenizer.value), Pool(longest)
+        encoder, pool = worker_encoder(tokenizer), Pool(longest)
         sequences = TaskContext.get().partitionId() << 32  # the same in a task that runs again
         end = np.array([END_ID], np.uint32)
         for batch in batches:

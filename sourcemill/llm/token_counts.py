@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from sourcemill.llm.tokens import Encoder, shipped_tokenizer, slices
+from sourcemill.llm.tokens import Encoder, shipped_tokenizer, slices, worker_encoder
 
 LEAF_WORDS = 32
 COUNTS = "doc_id long, tokens_before long, tokens_after long, chars_after long, chars_encoded_again long"
@@ -111,7 +111,7 @@ def edited_token_counts(documents: DataFrame, tokenizer_path: str | None = None)
     tokenizer = shipped_tokenizer(documents.sparkSession, tokenizer_path)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer.value)
+        encoder = worker_encoder(tokenizer)
         for batch in batches:
             for start, texts in slices(batch.column(1)):
                 found = documents_with_leaves(texts, encoder)

@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 TOKENIZER = "word_bpe_49k.json"
-MOST_WORDS = 400_000  # kept by an encoder; beyond, it starts anew
+MOST_WORDS = 700_000  # kept by an encoder; beyond, it starts anew
 BATCH_CHARS = 8_000_000
 
 
@@ -24,7 +24,14 @@ def shipped_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast
     Without a path it is ``word_bpe_49k.json`` in the folder that the environment variable TOKENIZER_DIR names.
     """
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as file:
-        return spark.sparkContext.broadcast(file.read())
+        return spark.sparkContext.broadcast({"file": file.read()})
+
+
+def worker_encoder(sent: Broadcast) -> Encoder:
+    """The encoder of this Python worker. It stays beside the broadcast file, so that later tasks know its words already."""
+    if "encoder" not in sent.value:
+        sent.value["encoder"] = Encoder(sent.value["file"])
+    return sent.value["encoder"]
 
 
 class Encoder:
