@@ -14,8 +14,8 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 TOKENIZER = "word_bpe_49k.json"
-MOST_WORDS = 700_000  # kept by an encoder; beyond, it starts anew
-BATCH_CHARS = 8_000_000
+MOST_WORDS = 400_000  # kept by an encoder; beyond, it starts anew
+BATCH_CHARS = 4_000_000
 
 
 def shipped_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -100,7 +100,8 @@ class Encoder:
         starts = self.starts[places]
         lengths = self.starts[places + 1] - starts
         ends = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.ids[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])]
+        shift = np.repeat((starts - ends[:-1]).astype(np.int32), lengths)
+        ids = self.ids[shift + np.arange(ends[-1], dtype=np.int32)]
         return ids, ends[first_words]
 
 
