@@ -97,8 +97,8 @@ def shard_quotas(sources: DataFrame, shards: int) -> DataFrame:
     return each.groupBy("source_key").agg(F.sort_array(F.collect_list("end")).alias("ends"))
 
 
-def mixed(documents: DataFrame, shards: int = SHARDS, block_documents: int = BLOCK_DOCUMENTS) -> DataFrame:
-    """Each document as ``row``, with what the mix takes of it.
+def mixed(documents: DataFrame, carried: list[str] | None = None, shards: int = SHARDS, block_documents: int = BLOCK_DOCUMENTS) -> DataFrame:
+    """Each document as ``row``, with all its columns or those in ``carried``, and what the mix takes of it.
 
     size: its words (NULL text: 0). source_size, target: words that its source has, and should give. taken: words that the
     mix takes, repeats counted; a source's sum is its target to the word. copies: (shard, place) of each copy, the last of
@@ -106,12 +106,14 @@ def mixed(documents: DataFrame, shards: int = SHARDS, block_documents: int = BLO
     """
     blocks_each = max(1, math.ceil(documents.count() / block_documents))
     rows = documents.select(
-        F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"),
+        F.struct(*[F.col(f"`{c}`") for c in carried or documents.columns]).alias("row"),
+        F.col("doc_id").alias("doc"),
+        F.col("source").alias("source"),
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key"),
         F.pmod(F.xxhash64(F.lit(SEED), "doc_id"), F.lit(blocks_each)).alias("block"),
         word_count(F.col("text")).alias("size"),
     )
-    blocks = saved(rows.groupBy("source_key", "block").agg(F.sum("size").alias("block_size"), F.first("row.source").alias("source")))
+    blocks = saved(rows.groupBy("source_key", "block").agg(F.sum("size").alias("block_size"), F.first("source").alias("source")))
     sources = blocks.groupBy("source_key").agg(F.first("source").alias("source"), F.sum("block_size").alias("source_size"), F.count("block").alias("blocks"))
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("goal") / F.col("source_size"))).otherwise(0)
     planned = source_targets(sources).withColumn("goal", F.round("target").cast("long")).withColumn("whole", whole.cast("long"))
@@ -124,14 +126,14 @@ def mixed(documents: DataFrame, shards: int = SHARDS, block_documents: int = BLO
     quotas = shard_quotas(placed.groupBy("source_key").agg(F.sum("drawn").alias("draws")), shards)
     known = placed.join(quotas, "source_key").select("source_key", "block", "source_size", "target", "whole", "rest", "block_start", "nth", "blocks", "ends")
 
-    inside = Window.partitionBy("source_key", "block").orderBy(chance("row.doc_id"), "row.doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("source_key", "block").orderBy(chance("doc"), "doc").rowsBetween(Window.unboundedPreceding, -1)
     at = F.col("block_start") + F.coalesce(F.sum("size").over(inside), F.lit(0))
     more = F.greatest(F.lit(0), F.least("size", F.col("rest") - F.col("at")))
-    joined = rows.join(known, ["source_key", "block"]).withColumn("at", at).withColumn("more", more)
+    joined = rows.drop("source").join(known, ["source_key", "block"]).withColumn("at", at).withColumn("more", more)
 
     def copy(k: Column) -> Column:
         draw = k * F.col("blocks") + F.col("nth")
-        return F.struct(F.size(F.filter("ends", lambda end: end <= draw)).alias("shard"), chance("row.doc_id", k, F.lit("place")).alias("place"))
+        return F.struct(F.size(F.filter("ends", lambda end: end <= draw)).alias("shard"), chance("doc", k, F.lit("place")).alias("place"))
 
     number = F.when(F.col("size") > 0, F.col("whole") + (F.col("more") > 0).cast("long")).otherwise(0)
     copies = F.transform(F.slice(F.array(*[F.lit(k).cast("long") for k in range(MOST_REPEATS + 1)]), F.lit(1), number.cast("int")), copy)
@@ -142,5 +144,5 @@ def mixed_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     """The mix as documents, each as often as the mix takes it. A document at the end of its source's target stays whole,
     or goes if less than half of it is wanted."""
     number = F.round(F.col("taken") / F.col("size")).cast("int")
-    taken = mixed(documents, shards).filter("taken > 0").withColumn("copy", F.explode(F.slice("copies", F.lit(1), number)))
+    taken = mixed(documents, shards=shards).filter("taken > 0").withColumn("copy", F.explode(F.slice("copies", F.lit(1), number)))
     return taken.select("row.*")

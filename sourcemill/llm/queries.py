@@ -66,5 +66,5 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes of every document, and the shards that its copies go to."""
-    documents = read_table(spark, folder, "documents").select("doc_id", "text", "source")
-    return mixed(documents).select("row.doc_id", "size", "source_size", "target", "taken", F.col("copies.shard").alias("shards"))
+    mix = mixed(read_table(spark, folder, "documents"), carried=["doc_id"])
+    return mix.select("row.doc_id", "size", "source_size", "target", "taken", F.col("copies.shard").alias("shards"))
