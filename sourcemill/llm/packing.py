@@ -18,7 +18,7 @@ from sourcemill.llm.tokens import shipped_tokenizer, slices, worker_encoder
 
 SEQUENCE = 2048
 END_ID = 1
-POOL_TOKENS = 4_000_000  # packed together in a task
+POOL_TOKENS = 2_000_000  # packed together in a task
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
