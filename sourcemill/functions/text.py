@@ -23,10 +23,10 @@ WHITESPACE_RUN = r"(?U)\s+"
 
 @lru_cache(maxsize=1)
 def accent_table() -> tuple[str, str]:
-    """(from, to) strings for ``translate``: every BMP letter whose canonical
+    """(from, to) strings for ``translate``: every letter whose canonical
     decomposition is one base character followed only by combining marks."""
     src, dst = [], []
-    for code in range(0x00C0, 0x3000):
+    for code in range(0x00C0, 0x20000):
         ch = chr(code)
         decomposed = unicodedata.normalize("NFD", ch)
         if len(decomposed) < 2:

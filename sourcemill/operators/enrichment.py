@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sourcemill.functions.times import moment
 from sourcemill.functions import jsonx
 from sourcemill.functions.text import WORD_RUN
 
@@ -28,7 +29,7 @@ def stale_sources(cache: DataFrame, as_of: dt.datetime, interval_days: int = 30)
 
     ``age_days`` is the whole number of days from the fetch to the as-of time, rounded down.
     """
-    as_of_col = F.lit(as_of).cast("timestamp")
+    as_of_col = moment(as_of).cast("timestamp")
     diff = F.unix_micros(as_of_col) - F.unix_micros(F.col("fetched_at"))
     age = ((diff - F.pmod(diff, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("int")
     due = F.col("fetched_at") + F.make_dt_interval(F.lit(interval_days)) <= as_of_col
@@ -89,10 +90,10 @@ def price_runs(runs: DataFrame, prices: DataFrame) -> DataFrame:
     """Cost of each run from its tokens; unknown model or token count gives NULL cost and 'pricing_unknown'.
 
     Reasoning tokens are already inside output tokens and cache tokens are
-    ignored. The price table has one row per model, so it is broadcast.
+    ignored.
     """
     joined = runs.select("id", "model", "input_tokens", "output_tokens", "gate_result_note").join(
-        F.broadcast(prices), "model", "left"
+        prices, "model", "left"
     )
     raw = (
         F.col("input_tokens").cast("decimal(20,0)") * F.col("input_per_m")
@@ -286,7 +287,7 @@ def enrichment_run(
         F.size(F.regexp_extract_all(F.coalesce("input_text", F.lit("")), F.lit(WORD_RUN), 0)).alias("input_tokens"),
         F.ceil(F.length(parsed) / 4).cast("int").alias("output_tokens"),
         F.lit(0).alias("reasoning_tokens"),
-        F.lit(as_of).cast("timestamp").alias("created_at"),
+        moment(as_of).cast("timestamp").alias("created_at"),
     )
     priced = price_runs(
         logged.withColumn("id", F.col("staging_row_id")).withColumn("gate_result_note", F.lit(None).cast("string")), prices

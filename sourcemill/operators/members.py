@@ -83,17 +83,16 @@ class MemberRun:
     parsed_pages: DataFrame  # page_no of pages parsed within the cutoff
 
 
-def member_facts(dir_pages: DataFrame, newest_only: bool = True) -> DataFrame:
-    """Parsed member-list fetches: one row per card (or one per page without cards) with
-    page_no, path, fetched_at, reason, total_pages, pos and the card fields.
-
-    With ``newest_only`` only the newest fetch of each page number is parsed.
-    """
+def member_facts(dir_pages: DataFrame) -> DataFrame:
+    """Member-list fetches as read: one row per card (or one per page without cards) with
+    page_no, path, fetched_at, reason, total_pages, pos and the card fields."""
+    reason = pages.failure_reason(F.col("html"))
     member_pages = dir_pages.filter(F.col("kind") == F.lit("member_list"))
-    member_pages = pages.newest(member_pages, ["page_no"]) if newest_only else pages.distinct_files(member_pages)
-    checked = member_pages.select("page_no", "path", "fetched_at", "html").withColumn("reason", pages.failure_reason(F.col("html")))
-    parsed = pages.member_cards(checked.filter(F.col("reason").isNull()).select("path", "fetched_at", "html"))
-    return checked.drop("html").join(parsed, ["path", "fetched_at"], "left")
+    read = member_pages.select("page_no", "path", "fetched_at", reason.alias("reason"), pages.member_list(F.when(reason.isNull(), F.col("html"))).alias("_read"))
+    each = pages.distinct_files(read).select(
+        "page_no", "path", "fetched_at", "reason", "_read.total_pages", "_read.error", F.posexplode_outer("_read.cards").alias("pos", "_card")
+    )
+    return each.select("*", "_card.*").drop("_card")
 
 
 def extract_members(dir_pages: DataFrame) -> MemberRun:

@@ -99,7 +99,8 @@ def _decimal_mean(col: Column, scale: int, out: str) -> Column:
 def model_summary(runs: DataFrame, project_to: int = 5400) -> DataFrame:
     """One row per model over cohort runs: volume, gates, yields, tokens and cost."""
     gate_counts = {g: F.count_if(F.col("gate_result") == F.lit(g)).cast("bigint").alias(g) for g in GATES}
-    cost_mean = F.avg(F.col("cost_usd"))
+    total = F.sum("cost_usd").cast("decimal(26,8)")
+    priced = F.count("cost_usd").cast("decimal(12,0)")
     return runs.groupBy("model").agg(
         F.count(F.lit(1)).alias("n_companies"),
         *gate_counts.values(),
@@ -110,9 +111,9 @@ def model_summary(runs: DataFrame, project_to: int = 5400) -> DataFrame:
         _decimal_mean(F.col("input_tokens"), 0, "bigint").alias("avg_input_tokens"),
         _decimal_mean(F.col("output_tokens"), 0, "bigint").alias("avg_output_tokens"),
         _decimal_mean(F.col("reasoning_tokens"), 0, "bigint").alias("avg_reasoning_tokens"),
-        F.round(cost_mean, 8).cast("decimal(20,8)").alias("avg_cost_usd"),
+        F.round(F.try_divide(total, priced), 8).cast("decimal(20,8)").alias("avg_cost_usd"),
         F.round(F.sum("cost_usd"), 6).cast("decimal(20,6)").alias("total_cost_usd"),
-        F.round(cost_mean * F.lit(project_to), 2).cast("decimal(20,2)").alias(f"projected_{project_to}_usd"),
+        F.round(F.try_divide(total * F.lit(project_to), priced), 2).cast("decimal(20,2)").alias(f"projected_{project_to}_usd"),
         F.count_if(F.col("cost_usd").isNull()).cast("bigint").alias("cost_unknown_rows"),
     )
 

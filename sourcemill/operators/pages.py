@@ -1,28 +1,25 @@
 """Saved directory pages: loading, de-duplication, stubs and raw-HTML extraction.
 
-Link, label and pagination patterns that the directory renders verbatim are
-read with JVM regular expressions over the raw HTML. Only the two structures
-that need a real document tree (label/value table rows of a profile, and
-member cards) cross to Python, one Arrow batch of pages at a time.
+Links and page labels, which the directory renders verbatim, are read with JVM
+regular expressions over the raw HTML. Only profiles and member cards cross to
+Python. Pages are read where they are scanned: what is shuffled later is one
+narrow row per page, never its HTML.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from sourcemill.operators import html_dom
-from sourcemill.session import shuffle_parallelism
+from sourcemill.operators import page_reader
 
-# The page parsers run in Python workers; shipping this module and the tree
-# builder with the task means workers need no installed copy of the package.
-cloudpickle.register_pickle_by_value(html_dom)
+# The page readers run in Python workers; shipping their modules with the task
+# means that workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(page_reader)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STUB_MARKER = 'http-equiv = "refresh"'
@@ -47,32 +44,15 @@ def load_page_archive(spark: SparkSession, folder: str, pattern: str = "*.html")
     )
 
 
-def distinct_files(pages: DataFrame) -> DataFrame:
-    """Files listed twice are exact copies: one row per (path, fetch time).
+def distinct_files(facts: DataFrame) -> DataFrame:
+    """One row per (path, fetch time): files listed twice are exact copies."""
+    return facts.dropDuplicates(["path", "fetched_at"])
 
-    The one exchange is an explicit repartition over all shuffle partitions,
-    which the de-duplication reuses: parsing after it is CPU-heavy per byte, so
-    it must not be merged into a few tasks by size.
-    """
-    width = shuffle_parallelism(pages.sparkSession)
-    return pages.repartition(width, "path", "fetched_at").dropDuplicates(["path", "fetched_at"])
 
-
-def newest(pages: DataFrame, keys: list[str]) -> DataFrame:
-    """The newest fetch per key (greatest fetch time, then greatest path).
-
-    Exact copies of a file tie and one of them is kept, so no separate
-    de-duplication is needed. The window reuses one explicit repartition by the
-    keys over all shuffle partitions, as in ``distinct_files``.
-    """
-    width = shuffle_parallelism(pages.sparkSession)
-    order = Window.partitionBy(*keys).orderBy(F.col("fetched_at").desc(), F.col("path").desc())
-    return (
-        pages.repartition(width, *keys)
-        .withColumn("_n", F.row_number().over(order))
-        .filter(F.col("_n") == 1)
-        .drop("_n")
-    )
+def newest(facts: DataFrame, keys: list[str]) -> DataFrame:
+    """The newest fetch per key: greatest fetch time, then greatest path. Exact copies of a file tie, and one stays."""
+    row = F.max_by(F.struct(*facts.columns), F.struct("fetched_at", "path"))
+    return facts.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(row.alias("_row")).select("_row.*")
 
 
 def is_stub(html: Column) -> Column:
@@ -131,152 +111,48 @@ def profile_links(pages: DataFrame) -> DataFrame:
     )
 
 
-PAIR_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("fetched_at", T.TimestampType()),
-        T.StructField("pos", T.IntegerType()),
-        T.StructField("label", T.StringType()),
-        T.StructField("value", T.StringType()),
-        T.StructField("error", T.StringType()),
-    ]
+PAIRS = "pairs array<struct<label: string, value: string>>, error string"
+CARDS = (
+    "total_pages long, cards array<struct<raw_name: string, phone: string, address: string, website: string, raw_html: string>>, error string"
 )
 
 
-def _label_value_rows(markup: str) -> list[tuple[str, str]]:
-    """Label/value pairs of a profile page in document order.
+def profile_pairs(html: Column) -> Column:
+    """(pairs, error): the label/value pairs of a profile page in page order; both NULL for a NULL page."""
+
+    @F.pandas_udf(PAIRS)
+    def read(batch: pd.Series) -> pd.DataFrame:
+        rows = []
+        for markup in batch:
+            pairs, error = attempt(lambda: page_reader.ProfileReader().read(markup).pairs(), markup)
+            rows.append((None if pairs is None else [{"label": label, "value": value} for label, value in pairs], error))
+        return pd.DataFrame(rows, columns=["pairs", "error"], dtype=object)
+
+    return read(html)
+
+
+def member_list(html: Column) -> Column:
+    """(total_pages, cards, error) of a member-list page; all NULL for a NULL page."""
+
+    @F.pandas_udf(CARDS)
+    def read(batch: pd.Series) -> pd.DataFrame:
+        rows = []
+        for markup in batch:
+            page, error = attempt(lambda: page_reader.MemberListReader().read(markup), markup)
+            rows.append((page.total_pages, page.named_cards(), error) if page else (None, None, error))
+        return pd.DataFrame(rows, columns=["total_pages", "cards", "error"]).astype({"total_pages": "Int64"})
+
+    return read(html)
 
-    A label is the first strong inside a font with a color; its value is the
-    last direct cell of the nearest row, which needs at least two cells. Empty
-    labels, empty values and the label "contact" are dropped. Label pieces
-    join with nothing, value pieces with a space, and white space collapses.
-    """
-    import re
-
-    root = html_dom.parse(markup)
-    pairs = []
-    for font in root.find_all("font"):
-        if "color" not in font.attrs:
-            continue
-        strong = font.find("strong")
-        if strong is None:
-            continue
-        label = strong.text("", strip=True)
-        if not label or label.lower() == "contact":
-            continue
-        row = font.ancestor("tr")
-        if row is None:
-            continue
-        cells = row.child_elements("td")
-        if len(cells) < 2:
-            continue
-        value = re.sub(r"\s+", " ", cells[-1].text(" ", strip=True)).strip()
-        if value:
-            pairs.append((label, value))
-    return pairs
-
-
-def _pairs_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out = []
-        for path, fetched_at, markup in zip(pdf["path"], pdf["fetched_at"], pdf["html"]):
-            try:
-                pairs = _label_value_rows(markup)
-            except Exception as exc:  # a page that cannot be parsed becomes an error row
-                out.append((path, fetched_at, None, None, None, f"{type(exc).__name__}: {exc}"))
-                continue
-            if not pairs:
-                out.append((path, fetched_at, None, None, None, None))
-            out.extend((path, fetched_at, i, label, value, None) for i, (label, value) in enumerate(pairs))
-        yield pd.DataFrame(out, columns=[f.name for f in PAIR_SCHEMA.fields])
-
-
-def label_values(pages: DataFrame) -> DataFrame:
-    """(path, fetched_at, pos, label, value, error) per pair; a page without pairs gives one
-    row with NULL pos, and a page that fails to parse one row with its error."""
-    return pages.select("path", F.col("fetched_at").cast("timestamp"), "html").mapInPandas(_pairs_batches, PAIR_SCHEMA)
-
-
-CARD_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("fetched_at", T.TimestampType()),
-        T.StructField("total_pages", T.LongType()),
-        T.StructField("pos", T.IntegerType()),
-        T.StructField("raw_name", T.StringType()),
-        T.StructField("phone", T.StringType()),
-        T.StructField("address", T.StringType()),
-        T.StructField("website", T.StringType()),
-        T.StructField("raw_html", T.StringType()),
-        T.StructField("error", T.StringType()),
-    ]
-)
 
-ICON_FIELDS = {"bi-telephone-fill": "phone", "bi-geo-alt": "address", "bi-globe": "website"}
-
-
-def _member_page(markup: str) -> tuple[int | None, list[tuple]]:
-    """(largest all-digit pagination link, cards) of one member-list page."""
-    root = html_dom.parse(markup)
-    numbers = []
-    for ul in root.find_all("ul", "pagination"):
-        for a in ul.find_all("a", "page-link"):
-            text = a.text("", strip=True)
-            if text.isdigit():
-                try:
-                    numbers.append(int(text))
-                except ValueError:
-                    continue
-    cards = []
-    for card in root.find_all("div", "vstack"):
-        span = None
-        for name_div in card.find_all("div", "company-name"):
-            span = name_div.find("span")
-            if span is not None:
-                break
-        if span is None:
-            continue
-        fields: dict[str, str | None] = {"phone": None, "address": None, "website": None}
-        for info in card.find_all("div", "contact-info"):
-            if info.ancestor("div", "contact-section") is None:
-                continue
-            icon = info.find("i")
-            classes = icon.classes if icon is not None else []
-            text_span = info.find("span", "contact-info-text")
-            if text_span is None:
-                continue
-            for icon_class, field in ICON_FIELDS.items():
-                if icon_class in classes:
-                    if field == "website":
-                        link = text_span.find("a")
-                        href = link.attrs.get("href") if link is not None else None
-                        fields[field] = href.strip() if href else text_span.text("", strip=True)
-                    else:
-                        fields[field] = text_span.text("", strip=True)
-                    break
-        cards.append((span.text("", strip=True), fields["phone"], fields["address"], fields["website"], card.outer_html()))
-    return (max(numbers) if numbers else None), cards
-
-
-def _card_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out = []
-        for path, fetched_at, markup in zip(pdf["path"], pdf["fetched_at"], pdf["html"]):
-            try:
-                total, cards = _member_page(markup)
-            except Exception as exc:  # a page that cannot be parsed becomes an error row
-                out.append((path, fetched_at, None, None, None, None, None, None, None, f"{type(exc).__name__}: {exc}"))
-                continue
-            if not cards:
-                out.append((path, fetched_at, total, None, None, None, None, None, None, None))
-            out.extend((path, fetched_at, total, i, *card, None) for i, card in enumerate(cards))
-        yield pd.DataFrame(out, columns=[f.name for f in CARD_SCHEMA.fields])
-
-
-def member_cards(pages: DataFrame) -> DataFrame:
-    """One row per company card (path, fetched_at, total_pages, pos, raw_name, phone,
-    address, website, raw_html, error); a page without cards gives one row with NULL pos."""
-    return pages.select("path", F.col("fetched_at").cast("timestamp"), "html").mapInPandas(_card_batches, CARD_SCHEMA)
+def attempt(read, markup: str | None) -> tuple:
+    """(what ``read`` gives, None), or (None, the error) for a page that cannot be read."""
+    if markup is None:
+        return None, None
+    try:
+        return read(), None
+    except Exception as error:
+        return None, f"{type(error).__name__}: {error}"
 
 
 def strip_nul(col: Column) -> Column:

@@ -15,6 +15,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sourcemill.functions.times import moment
 from sourcemill.functions import jsonx
 from sourcemill.functions.text import jaccard, search_tokens, trigram_codes
 from sourcemill.session import shuffle_parallelism
@@ -118,7 +119,7 @@ def monthly_leads(leads: DataFrame, firms: DataFrame, as_of: dt.datetime) -> Dat
 
     Every status counts, spam too. Leads for unknown firms are ignored.
     """
-    month_start = F.date_trunc("month", F.lit(as_of).cast("timestamp_ntz")).cast("timestamp_ntz")
+    month_start = F.date_trunc("month", moment(as_of)).cast("timestamp_ntz")
     counts = (
         leads.filter(F.col("created_at") > month_start)
         .groupBy("company_id")
@@ -137,7 +138,7 @@ def zero_result_searches(searches: DataFrame, as_of: dt.datetime, days: int = 30
     Filters group as JSON values (key order and spacing ignored, array order
     kept) and are returned in canonical form. Logged repeats count.
     """
-    since = F.lit(as_of).cast("timestamp_ntz") - F.expr(f"INTERVAL {int(days)} DAYS")
+    since = moment(as_of) - F.expr(f"INTERVAL {int(days)} DAYS")
     grouped = (
         searches.filter((F.col("results_count") == 0) & (F.col("created_at") > since))
         .select("query_text", jsonx.canonical(F.col("filters")).alias("filters"))

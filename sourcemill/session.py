@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC clock, ANSI off for nothing (defaults kept),
-# adaptive execution for skew and partition coalescing.
+# Settings every job relies on: a UTC clock, and adaptive execution for skew and
+# partition coalescing.
 JOB_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -39,17 +38,20 @@ def build_session(master: str = "local[8]", app: str = "sourcemill", shuffle_par
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by the session.
 
-    A cluster names it in ``spark.checkpoint.dir``; only a session without one
-    (a local test run) gets a fresh scratch folder of its own.
+    A cluster names it in ``spark.checkpoint.dir``. Only a local session without
+    one gets a fresh scratch folder: on a cluster, other machines could not read it.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    local = tempfile.mkdtemp(prefix="sourcemill-ckpt-", dir=os.environ.get("TMPDIR", "/tmp"))
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+    local = tempfile.mkdtemp(prefix="sourcemill-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
     return local

@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sourcemill.operators import listings, members, merge, pages
+from sourcemill.functions.times import moment
+from sourcemill.operators import listings, members, merge
 
 LISTING_OUTPUT = ["profile_id", "source_category_id", "company_name", "website", "phone", "contact_email", "raw_html_path"]
 MEMBER_OUTPUT = ["registration_no", "company_name", "phone", "address", "website"]
@@ -52,21 +53,33 @@ def _facts_upto(spark: SparkSession, folder: str, batch_id: int, schema: T.Struc
     return spark.read.schema(schema).parquet(folder).filter(F.col("batch_id") <= batch_id).drop("batch_id")
 
 
-def _latest_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    """The snapshot written by the last batch before ``batch_id``, if any."""
-    try:
-        snaps = spark.read.parquet(folder)
-    except Exception:  # no snapshot folder yet: this is the first batch
-        return None
-    prev = snaps.filter(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-    if prev is None:
+def _save_snapshot(table: DataFrame, state: str, batch_id: int) -> None:
+    """Write the table as it stands after a batch to a folder of its own, which holds a file with the schema even if
+    the table is empty. A replay overwrites it."""
+    table.write.mode("overwrite").parquet(f"{state}/snapshots/{batch_id}")
+
+
+def _latest_before(spark: SparkSession, state: str, batch_id: int) -> DataFrame | None:
+    """The snapshot of the last finished batch before ``batch_id``, or None if there is no such batch.
+
+    Only a missing folder means that; any other failure to read fails the batch.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{state}/snapshots")
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
         return None
-    return snaps.filter(F.col("batch_id") == prev).drop("batch_id")
+    names = [status.getPath().getName() for status in files.listStatus(folder)]
+    done = [int(n) for n in names if n.removeprefix("-").isdecimal() and int(n) < batch_id and files.exists(_child(spark, folder, f"{n}/_SUCCESS"))]
+    return spark.read.parquet(f"{state}/snapshots/{max(done)}") if done else None
+
+
+def _child(spark: SparkSession, folder, name: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, name)
 
 
 def listing_batch(spark: SparkSession, batch: DataFrame, state: str, batch_id: int, as_of: dt.datetime) -> None:
     """Fold one micro-batch of pages into the listing facts and the staging snapshot."""
-    facts = listings.listing_facts(batch, newest_profiles_only=False)
+    facts = listings.listing_facts(batch)
     page_schema = _append(facts.listing_pages, f"{state}/facts/listing_pages", batch_id)
     link_schema = _append(facts.links, f"{state}/facts/links", batch_id)
     profile_schema = _append(facts.profiles, f"{state}/facts/profiles", batch_id)
@@ -89,35 +102,32 @@ def listing_batch(spark: SparkSession, batch: DataFrame, state: str, batch_id: i
         profiles=all_profiles,
     )
     rows = listings.assemble_listings(scoped).rows
-    previous = _latest_before(spark, f"{state}/snapshots", batch_id)
+    previous = _latest_before(spark, state, batch_id)
     if previous is None:
         table, _ = listings.upsert_listings(None, rows, as_of)
     else:
         keep = previous.join(touched.withColumnRenamed("category_id", "source_category_id"), "source_category_id", "left_anti")
         carried = previous.select("profile_id", "source_category_id", "id", "enrichment_status")
         refreshed = rows.join(carried, listings.LISTING_KEYS, "left")
-        known = refreshed.filter(F.col("id").isNotNull()).withColumn("scraped_at", F.lit(as_of))
+        known = refreshed.filter(F.col("id").isNotNull()).withColumn("scraped_at", moment(as_of).cast("timestamp"))
         fresh = refreshed.filter(F.col("id").isNull()).drop("id", "enrichment_status").withColumn(
             "enrichment_status", F.lit("pending")
         )
-        fresh = merge.assign_ids(previous, fresh, order_by=listings.LISTING_KEYS).withColumn("scraped_at", F.lit(as_of))
+        fresh = merge.assign_ids(previous, fresh, order_by=listings.LISTING_KEYS).withColumn("scraped_at", moment(as_of).cast("timestamp"))
         table = keep.unionByName(known.drop("_fetched_at"), allowMissingColumns=True).unionByName(
             fresh.drop("_fetched_at"), allowMissingColumns=True
         )
-    _append(table, f"{state}/snapshots", batch_id)
+    _save_snapshot(table, state, batch_id)
 
 
 def member_batch(spark: SparkSession, batch: DataFrame, state: str, batch_id: int, as_of: dt.datetime) -> None:
     """Fold one micro-batch of member pages into the card facts and rebuild the member table."""
-    member_pages = pages.distinct_files(batch.filter(F.col("kind") == F.lit("member_list")))
-    checked = member_pages.select("page_no", "path", "fetched_at", "html").withColumn("reason", pages.failure_reason(F.col("html")))
-    parsed = pages.member_cards(checked.filter(F.col("reason").isNull()).select("path", "fetched_at", "html"))
-    cards = checked.drop("html").join(parsed, ["path", "fetched_at"], "left")
+    cards = members.member_facts(batch)
     card_schema = _append(cards, f"{state}/facts/member_cards", batch_id)
     all_cards = _facts_upto(spark, f"{state}/facts/member_cards", batch_id, card_schema)
     run = members.members_from_cards(all_cards)
     table, _ = members.upsert_members(None, run.cards, as_of)
-    _append(table, f"{state}/snapshots", batch_id)
+    _save_snapshot(table, state, batch_id)
 
 
 def _stream_location(spark: SparkSession, source: str) -> tuple[str, str | None]:
@@ -152,10 +162,9 @@ def _run_stream(
         .start()
     )
     query.awaitTermination()
-    snapshot = _latest_before(spark, f"{state}/snapshots", 1 << 62)
-    if snapshot is None:
-        raise RuntimeError(f"no pages arrived from {source}")
-    return snapshot
+    if _latest_before(spark, state, 1 << 62) is None:  # no file has arrived yet: the table is empty
+        handler(spark, spark.createDataFrame([], schema), state, -1, as_of)
+    return _latest_before(spark, state, 1 << 62)
 
 
 def incremental_listing_ingest(

@@ -2,17 +2,19 @@
 expressions, which is what lets them scale.
 
 No job may hold a cartesian product or a nested-loop join (all-pairs work),
-and Python may run only where a document tree is parsed (mapInPandas over
-HTML pages), never in the jobs over warehouse tables.
+Python may run only where saved pages are read, never in the jobs over
+warehouse tables, and no page may be shuffled with its HTML.
 """
 
 from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
+from sourcemill.operators import listings, members
 from sourcemill.plans import (
     enrichment_jobs,
     firm_jobs,
@@ -84,10 +86,19 @@ def test_table_jobs_stay_jvm_side_without_all_pairs(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", sorted(PAGE_JOBS))
-def test_page_jobs_use_python_only_for_parsing(spark, data_dir, name):
+def test_page_jobs_have_no_all_pairs_work(spark, data_dir, name):
     plan = plan_text(PAGE_JOBS[name](spark, f"{data_dir}/sf0.001"))
     assert not [node for node in ALL_PAIRS if node in plan]
-    assert not [node for node in PYTHON if node != "MapInPandas" and node in plan]
+
+
+def test_no_page_is_shuffled_before_it_is_read(spark, data_dir, monkeypatch):
+    """Without the checkpoints the plans show everything from the scan on: no exchange may carry HTML."""
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda frame, eager=True: frame)
+    dir_pages = spark.read.parquet(f"{data_dir}/sf0.001/dir_pages.parquet")
+    facts = listings.listing_facts(dir_pages)
+    for frame in (facts.listing_pages, facts.links, facts.profiles, members.member_facts(dir_pages)):
+        exchanges = [part for part in plan_text(frame).split("\n\n") if re.match(r"\(\d+\) Exchange", part.strip())]
+        assert exchanges and not [part for part in exchanges if re.search(r"\bhtml#", part)]
 
 
 def test_fuzzy_matching_prunes_scans_and_limits_top_k_before_the_shuffle(spark, data_dir):

@@ -6,6 +6,7 @@ All company names, phone numbers and addresses below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from decimal import Decimal
 
 from pyspark.sql import Row
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 
 from sourcemill.functions import jsonx
 from sourcemill.functions.text import search_tokens, strip_accents
-from sourcemill.operators import html_dom, listings, members, merge, model_compare, pages, search, vocabulary
+from sourcemill.operators import listings, members, merge, model_compare, pages, search, vocabulary
+from sourcemill.functions.times import moment
+from sourcemill.operators.page_reader import MemberListReader, ProfileReader
 from sourcemill.operators.identity import normalise_name, website_domain
 from sourcemill.sources import side_files
 
@@ -78,12 +81,23 @@ def test_page_without_pairs_still_gives_a_record(spark):
     assert rec.company_name is None and rec.raw_fields == []
 
 
-def test_tree_builder_forgives_unclosed_and_stray_tags():
-    root = html_dom.parse("<table><tr><td>a</td><td>b <b>c\n</table></span><p>d")
-    row = root.find("tr")
-    cells = row.child_elements("td")
-    assert [c.text(" ") for c in cells] == ["a", "b c"]
-    assert root.find("p").text() == "d"
+def test_profile_reader_forgives_unclosed_and_stray_tags():
+    label = "<font color=red><strong> Te<i>l </i></strong> x <strong>no</strong></font>"
+    page = f"<table></span><tr><td>{label}<td>:</td></td><td>1 <b>2\n 3</tr><tr><td>{label}</td></tr><p>d"
+    assert ProfileReader().read(page).pairs() == [("Tel", "1 2 3")]
+
+
+def test_member_reader_takes_every_field_of_a_card():
+    info = '<div class="contact-info"><i class="bi {}"></i><span class="contact-info-text">{}</span></div>'
+    infos = "".join(
+        info.format(icon, text)
+        for icon, text in [("bi-telephone-fill", "1"), ("bi-telephone-fill", "2"), ("bi-geo-alt", " Road 3 "), ("bi-globe", '<a href=" http://a.example ">a</a>')]
+    )
+    card = f'<div class="vstack"><div class="company-name"><span>Acme (99-X)</span></div><div class="contact-section">{infos}</div></div>'
+    pager = '<ul class="pagination"><li><a class="page-link">2</a><a class="page-link">12</a><a class="page-link">Next</a></ul>'
+    page = MemberListReader().read(f'<p>x\n{card}<div class="vstack"><span>no name</span></div>{pager}')
+    assert page.total_pages == 12
+    assert page.named_cards() == [{"raw_name": "Acme (99-X)", "phone": "2", "address": "Road 3", "website": "http://a.example", "raw_html": card}]
 
 
 def test_registration_split_cases(spark):
@@ -265,3 +279,27 @@ def test_accents_and_identity_keys(spark):
     assert got == [("duc orsted strasse", "example.com"), (None, None), ("acme", "acme.example")]
     assert df.select(strip_accents(F.lit("Đức Ø ß é"))).first()[0] == "Duc O ss e"
     assert df.select(search_tokens(F.lit("Ácme-Gears acme 2"))).first()[0] == ["acme", "gears", "2"]
+
+
+def test_kana_with_and_without_a_composed_mark_are_one_token(spark):
+    df = spark.createDataFrame([("\u30ac",), ("\u30ab\u3099",)], "name string")
+    assert [r[0] for r in df.select(search_tokens(F.col("name"))).collect()] == [["\u30ab"], ["\u30ab"]]
+
+
+def test_a_moment_does_not_follow_the_drivers_time_zone(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "Asia/Ho_Chi_Minh")
+    time.tzset()
+    try:
+        assert spark.range(1).select(moment(dt.datetime(2024, 1, 31, 12)).cast("string")).first()[0] == "2024-01-31 12:00:00"
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_projected_cost_is_rounded_once(spark):
+    """27 runs of 0.000175 in all: 5,400 would cost 0.035, which rounds to 0.04."""
+    costs = [Decimal("0.00000648")] * 26 + [Decimal("0.00000652")]
+    columns = "model string, gate_result string, gate_result_note string, n_passed int, n_below int, n_unmatched int, input_tokens int, output_tokens int, reasoning_tokens int, cost_usd decimal(12,8)"
+    runs = spark.createDataFrame([("m", None, None, 0, 0, 0, 0, 0, 0, c) for c in costs], columns)
+    assert sum(costs) == Decimal("0.000175")
+    assert model_compare.model_summary(runs).first()["projected_5400_usd"] == Decimal("0.04")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pathlib
+
+import pytest
 from pyspark.sql import functions as F
 
 from sourcemill.operators import listings, members
@@ -46,7 +49,7 @@ def test_replayed_batch_and_restart_leave_the_table_unchanged(spark, data_dir, s
     incremental.listing_batch(spark, second_half, state, 1, RUN_TIME)
 
     def snapshot(batch_id):
-        snaps = spark.read.parquet(f"{state}/snapshots").filter(F.col("batch_id") == batch_id)
+        snaps = spark.read.parquet(f"{state}/snapshots/{batch_id}")
         return sorted(map(tuple, snaps.select(*incremental.LISTING_OUTPUT, "id").collect()))
 
     before = snapshot(1)
@@ -59,3 +62,30 @@ def test_replayed_batch_and_restart_leave_the_table_unchanged(spark, data_dir, s
     first = sorted(map(tuple, incremental.incremental_listing_ingest(spark, f"{scratch_dir}/in", stream_state, RUN_TIME).collect()))
     resumed = sorted(map(tuple, incremental.incremental_listing_ingest(spark, f"{scratch_dir}/in", stream_state, RUN_TIME).collect()))
     assert resumed == first
+
+
+def test_a_table_left_empty_is_the_result(spark, data_dir, scratch_dir):
+    """A last batch whose pages take every row away leaves an empty table, not the one before."""
+    member_pages = spark.read.parquet(f"{data_dir}/sf0.001/dir_pages.parquet").filter("kind = 'member_list'")
+    state = f"{scratch_dir}/state"
+    incremental.member_batch(spark, member_pages, state, 0, RUN_TIME)
+    assert incremental._latest_before(spark, state, 1).count() > 0
+    bare = member_pages.withColumn("html", F.lit("<html><body>No members</body></html>")).withColumn("fetched_at", F.expr("fetched_at + INTERVAL 1 DAY"))
+    incremental.member_batch(spark, bare, state, 1, RUN_TIME)
+    assert incremental._latest_before(spark, state, 2).count() == 0
+
+
+def test_an_unreadable_snapshot_fails_the_batch(spark, data_dir, scratch_dir):
+    pages = spark.read.parquet(f"{data_dir}/sf0.001/dir_pages.parquet")
+    state = f"{scratch_dir}/state"
+    incremental.listing_batch(spark, pages, state, 0, RUN_TIME)
+    for part in pathlib.Path(state, "snapshots", "0").glob("*part-*"):
+        part.write_bytes(b"made up for the test: not a table")
+    with pytest.raises(Exception):
+        incremental.listing_batch(spark, pages, state, 1, RUN_TIME)
+
+
+def test_no_pages_give_an_empty_table(spark, data_dir, scratch_dir):
+    spark.read.parquet(f"{data_dir}/sf0.001/dir_pages.parquet").limit(0).write.parquet(f"{scratch_dir}/in")
+    for ingest in (incremental.incremental_listing_ingest, incremental.incremental_member_ingest):
+        assert ingest(spark, f"{scratch_dir}/in", f"{scratch_dir}/{ingest.__name__}", RUN_TIME).count() == 0
