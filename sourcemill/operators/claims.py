@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sourcemill.operators.identity import website_domain
+from sourcemill.operators.search import live
+
 CLAIM_STATES = ("pending", "approved", "rejected")
 FIRM_CLAIM_STATES = ("unclaimed", "claimed", "verified")
 
@@ -42,13 +45,15 @@ def latest_approval(claims: DataFrame, key: str) -> DataFrame:
 def firm_claim_status(firms: DataFrame, claims: DataFrame) -> DataFrame:
     """(id, claim_status, owner_user_id, approved_at, stored_claim_status, changed) per firm.
 
-    Unclaimed without an approved claim; verified when the firm's
-    ``last_verified`` is at or after the latest approval; claimed otherwise.
+    A firm stored as verified stays so. Else it is unclaimed without an approved
+    claim; verified when its ``last_verified`` is at or after the latest approval;
+    claimed otherwise.
     ``changed`` tells whether the cached value on the firm row differs.
     """
     latest = latest_approval(claims, "company_id").withColumnRenamed("company_id", "id")
     status = (
-        F.when(F.col("claim_id").isNull(), F.lit("unclaimed"))
+        F.when(F.col("claim_status") == F.lit("verified"), F.lit("verified"))
+        .when(F.col("claim_id").isNull(), F.lit("unclaimed"))
         .when(F.col("last_verified") >= F.col("approved_at"), F.lit("verified"))
         .otherwise(F.lit("claimed"))
     )
@@ -80,3 +85,27 @@ def user_companies(users: DataFrame, claims: DataFrame, firms: DataFrame) -> Dat
     on_firms = claims.join(existing, "company_id", "left_semi")
     latest = latest_approval(on_firms, "user_id")
     return users.select("user_id").join(latest, "user_id", "left").select("user_id", "company_id", "approved_at")
+
+
+def claim_review(claims: DataFrame, users: DataFrame, firms: DataFrame) -> DataFrame:
+    """One row per pending claim: the domains of the claimant's email and of the firm's website, whether they are equal,
+    how many claims on the firm are pending, and whether another user's claim on it has been approved.
+
+    A missing or deleted user or firm has no domain.
+    """
+    email = F.col("email")
+    domain = F.when(email.contains("@"), F.nullif(F.lower(F.substring_index(email, "@", -1)), F.lit("")))
+    people = live(users).select(F.col("id").alias("user_id"), domain.alias("email_domain"))
+    companies = live(firms).select(F.col("id").alias("company_id"), website_domain(F.col("website")).alias("company_domain"))
+    per_firm = claims.groupBy("company_id").agg(
+        F.count_if(F.col("status") == "pending").alias("n_pending"),
+        F.min(F.when(F.col("status") == "approved", F.col("user_id"))).alias("_first"),
+        F.max(F.when(F.col("status") == "approved", F.col("user_id"))).alias("_last"),
+    )
+    other = F.coalesce((F.col("_first") != F.col("user_id")) | (F.col("_last") != F.col("user_id")), F.lit(False))
+    pending = claims.filter(F.col("status") == "pending").select("id", "company_id", "user_id")
+    joined = pending.join(people, "user_id", "left").join(companies, "company_id", "left").join(per_firm, "company_id")
+    matches = F.coalesce(F.col("email_domain") == F.col("company_domain"), F.lit(False))
+    return joined.select(
+        "id", "company_id", "user_id", "email_domain", "company_domain", matches.alias("domain_matches"), "n_pending", other.alias("has_other_owner")
+    )

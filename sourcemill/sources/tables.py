@@ -18,6 +18,9 @@ TABLES = (
     "buyer_profiles",
     "search_log",
     "leads",
+    "users",
+    "ownership_claims",
+    "labelled_claims",
 )
 
 
