@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 TOKENIZER = "word_bpe_49k.json"
-MOST_WORDS = 300_000  # kept by an encoder; beyond, it starts anew
+MOST_WORDS = 500_000  # kept by an encoder; beyond, it starts anew
 BATCH_CHARS = 4_000_000
 
 
