@@ -79,6 +79,30 @@ def purge_deleted_firms(tables: SupplierTables) -> tuple[SupplierTables, DataFra
     return nxt, report
 
 
+def purge_audit(tables: SupplierTables, claims: DataFrame) -> DataFrame:
+    """Audit rows of what the purge takes away: each value of the deleted firms, capability claims, certificates and
+    ownership claims, and each site reference that it clears. NULL values leave no row."""
+    gone = tables.firms.filter(F.col("deleted_at").isNotNull())
+    gone_ids = gone.select(F.col("id").alias("company_id"))
+    gone_sites = tables.sites.join(gone_ids, "company_id", "left_semi").select(F.col("id").alias("facility_id"))
+
+    def old_values(rows: DataFrame, table: str, columns: list[str]) -> DataFrame:
+        lists = {field.name for field in rows.schema if field.dataType.typeName() == "array"}
+        values = [F.struct(F.lit(c).alias("field"), (F.to_json(c) if c in lists else F.col(c).cast("string")).alias("old_value")) for c in columns]
+        return rows.select(F.lit(table).alias("table_name"), F.col("id").alias("row_id"), F.inline(F.array(*values))).filter("old_value is not null")
+
+    def all_values(rows: DataFrame, table: str) -> DataFrame:
+        return old_values(rows, table, [c for c in rows.columns if c != "id"])
+
+    audit = all_values(gone, "firms")
+    for name, rows in (("firm_caps", tables.caps), ("firm_certs", tables.certs), ("ownership_claims", claims)):
+        audit = audit.union(all_values(rows.join(gone_ids, "company_id", "left_semi"), name))
+    for name, rows in (("firm_caps", tables.caps), ("firm_certs", tables.certs)):
+        cleared = rows.join(gone_ids, "company_id", "left_anti").join(gone_sites, "facility_id", "left_semi")
+        audit = audit.union(old_values(cleared, name, ["facility_id"]))
+    return audit.withColumns({"new_value": F.lit(None).cast("string"), "change_source": F.lit("pipeline")})
+
+
 def write_snapshot(tables: SupplierTables, folder: str) -> None:
     """Write each table of the snapshot to ``folder/<table>.parquet`` (a new folder per run)."""
     for name, df in (

@@ -9,6 +9,7 @@ narrow row per page, never its HTML.
 from __future__ import annotations
 
 import sys
+from urllib.parse import urlsplit
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -26,22 +27,39 @@ STUB_MARKER = 'http-equiv = "refresh"'
 STUB_MAX_CHARS = 500
 
 
-def load_page_archive(spark: SparkSession, folder: str, pattern: str = "*.html") -> DataFrame:
-    """Saved HTML files under ``folder`` as (path, html, fetched_at), one row per file.
+# Where an archive keeps each kind of page, and the columns that its file names give.
+ARCHIVE_LAYOUT = [
+    ("category_index", r"^archive/index/[^/]+\.html$", []),
+    ("listing", r"^archive/listing/([^/]+)/p(\d+)\.html$", ["category_id", "page_no"]),
+    ("profile", r"^archive/profiles/([^/]+)\.html$", ["profile_id"]),
+    ("member_list", r"^archive/members/page_(\d+)\.html$", ["page_no"]),
+]
+READ_TOGETHER = 64 << 20  # bytes of small files that one task reads
 
-    Each file is read whole; the file's modification time stands in for the fetch time.
+
+def load_page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, kind, category_id, page_no, profile_id, html): every file below ``folder``, whole and unchanged.
+
+    Paths are relative to the folder. A file outside the layout has no kind. Empty files count, which is why this reads
+    through Hadoop's input format: Spark's own file readers skip them.
     """
-    return (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", pattern)
-        .text(folder)
-        .select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("value").alias("html"),
-            F.col("_metadata.file_modification_time").alias("fetched_at"),
-        )
-    )
+    settings = {
+        "mapreduce.input.fileinputformat.input.dir.recursive": "true",
+        "mapreduce.input.fileinputformat.split.maxsize": str(READ_TOGETHER),
+    }
+    text = "org.apache.hadoop.io.Text"
+    files = spark.sparkContext.newAPIHadoopFile(folder, "org.apache.spark.input.WholeTextFileInputFormat", text, text, conf=settings)
+    root = urlsplit(folder).path.rstrip("/") + "/"
+    path = F.substring("file", F.instr("file", root) + len(root), F.length("file"))
+    pages = spark.createDataFrame(files, "file string, html string").select(path.alias("path"), "html")
+
+    kind, found = F.lit(None).cast("string"), {}
+    for name, pattern, columns in ARCHIVE_LAYOUT:
+        kind = F.when(F.col("path").rlike(pattern), name).otherwise(kind)
+        for group, column in enumerate(columns, 1):
+            value = F.nullif(F.regexp_extract("path", pattern, group), F.lit(""))
+            found[column] = F.coalesce(found[column], value) if column in found else value
+    return pages.select("path", kind.alias("kind"), found["category_id"].alias("category_id"), found["page_no"].try_cast("int").alias("page_no"), found["profile_id"].alias("profile_id"), "html")
 
 
 def distinct_files(facts: DataFrame) -> DataFrame:

@@ -81,6 +81,19 @@ def orphan_rows(child: Table, column: str, parent: DataFrame, parent_key: str) -
     )
 
 
+def repeated_keys(firms: DataFrame, sites: DataFrame, caps: DataFrame) -> DataFrame:
+    """Live rows that share what must be unique: registration, domain, primary site or capability claim."""
+    f, s, c = Table("firms", firms), Table("firm_sites", sites), Table("firm_caps", caps)
+    live = F.col("deleted_at").isNull()
+    claim = [F.col("company_id"), F.col("capability_id"), F.coalesce(F.col("facility_id"), F.lit(0))]
+    return (
+        unique_violations(f, [F.col("country"), F.col("registration_number")], "uq_registration", live)
+        .union(unique_violations(f, [F.col("domain")], "uq_domain", live))
+        .union(unique_violations(s, [F.col("company_id")], "uq_primary_site", live & F.col("is_primary")))
+        .union(unique_violations(c, claim, "uq_capability", live))
+    )
+
+
 def supplier_audit(
     firms: DataFrame, sites: DataFrame, caps: DataFrame, certs: DataFrame, leads: DataFrame, terms: DataFrame
 ) -> DataFrame:
@@ -92,15 +105,7 @@ def supplier_audit(
     ld = Table("leads", leads)
     t = Table("cap_terms", terms, row_id="pos")
     checks = [
-        unique_violations(f, [F.col("country"), F.col("registration_number")], "uq_registration", F.col("deleted_at").isNull()),
-        unique_violations(f, [F.col("domain")], "uq_domain", F.col("deleted_at").isNull()),
-        unique_violations(s, [F.col("company_id")], "uq_primary_site", F.col("deleted_at").isNull() & F.col("is_primary")),
-        unique_violations(
-            c,
-            [F.col("company_id"), F.col("capability_id"), F.coalesce(F.col("facility_id"), F.lit(0))],
-            "uq_capability",
-            F.col("deleted_at").isNull(),
-        ),
+        repeated_keys(firms, sites, caps),
         enum_violations(f, "primary_output", PRIMARY_OUTPUTS),
         enum_violations(f, "claim_status", CLAIM_STATUSES),
         enum_violations(c, "evidence_type", EVIDENCE_TYPES),

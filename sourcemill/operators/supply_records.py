@@ -1,11 +1,13 @@
-"""Certificates in the controlled spelling, and the web pages behind each supplier's data."""
+"""Certificates in the controlled spelling, the web pages behind each supplier's data, and searchable profiles."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sourcemill.operators.search import live
+from sourcemill.operators.search import current_certifications, live
 
 # The controlled certificate types.
 CERTIFICATE_TYPES = (
@@ -18,11 +20,16 @@ def letters_and_digits(text: Column) -> Column:
     return F.upper(F.regexp_replace(text, r"[^\p{L}\p{N}]", ""))
 
 
-def certificate_types(certs: DataFrame) -> DataFrame:
-    """(id, cert_type, is_listed, changed): each certificate's type in the controlled spelling, which it matches when
-    only its letters and digits count; another type stays as it is."""
+def controlled_type(name: Column) -> Column:
+    """The controlled spelling of a certificate type, which it matches when only its letters and digits count; else NULL."""
     known = F.create_map(*[F.lit(x) for name in CERTIFICATE_TYPES for x in (name.replace("_", ""), name)])
-    found = F.try_element_at(known, letters_and_digits(F.col("cert_type")))
+    return F.try_element_at(known, letters_and_digits(name))
+
+
+def certificate_types(certs: DataFrame) -> DataFrame:
+    """(id, cert_type, is_listed, changed): each certificate's type in the controlled spelling; a type without
+    one stays as it is."""
+    found = controlled_type(F.col("cert_type"))
     return certs.select("id", F.coalesce(found, "cert_type").alias("cert_type"), found.isNotNull().alias("is_listed"), F.coalesce(found != F.col("cert_type"), F.lit(False)).alias("changed"))
 
 
@@ -40,3 +47,29 @@ def supplier_sources(firms: DataFrame, caps: DataFrame, certs: DataFrame) -> Dat
     urls = pairs.groupBy("url").agg(F.min("rank").alias("rank"), F.count("company_id").alias("companies_found"))
     kind = F.when(F.col("rank") == 0, "directory_listing").when(F.col("rank") == 1, "cert_registry").otherwise("company_website")
     return pairs.drop("rank").join(urls, "url").select("company_id", "url", kind.alias("source_type"), "companies_found")
+
+
+def supplier_profiles(firms: DataFrame, sites: DataFrame, caps: DataFrame, terms: DataFrame, certs: DataFrame, as_of: dt.date) -> DataFrame:
+    """One searchable row per live supplier: name, country, place of the primary site, number of sites, and the sorted
+    names of its capabilities and current certificates. What a supplier lacks is an empty list, zero sites or no place."""
+
+    def names(rows: DataFrame, column: str, as_name: str) -> DataFrame:
+        return rows.groupBy("company_id").agg(F.array_sort(F.collect_set(column)).alias(as_name))
+
+    main = F.min_by(F.struct("city", "geo_cluster"), F.when(F.col("is_primary"), F.col("id")))
+    places = live(sites).groupBy("company_id").agg(F.count("id").alias("n_sites"), main.alias("main"))
+    claimed = live(caps).join(terms.select(F.col("pos").cast("long").alias("capability_id"), "name"), "capability_id")
+    profiles = live(firms).select(F.col("id").alias("company_id"), "legal_name", "country")
+    for found in (places, names(claimed, "name", "capabilities"), names(current_certifications(certs, as_of), "cert_type", "certifications")):
+        profiles = profiles.join(found, "company_id", "left")
+    none = F.array().cast("array<string>")
+    return profiles.select(
+        F.col("company_id").alias("id"),
+        "legal_name",
+        "country",
+        "main.city",
+        "main.geo_cluster",
+        F.coalesce("n_sites", F.lit(0).cast("long")).alias("n_sites"),
+        F.coalesce("capabilities", none).alias("capabilities"),
+        F.coalesce("certifications", none).alias("certifications"),
+    )

@@ -32,6 +32,16 @@ def category_index(spark: SparkSession, base_dir: str) -> DataFrame:
     return listings.category_index(pages)
 
 
+def category_renumbering(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Saved category listings whose label has another id in the category index now, or none."""
+    return listings.category_renumbering(dir_pages(spark, base_dir))
+
+
+def crawl_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The supplier profile pages that the next crawl must fetch."""
+    return listings.crawl_plan(dir_pages(spark, base_dir), RUN_TIME)
+
+
 def _listing_ingest(spark: SparkSession, base_dir: str) -> tuple[listings.ListingRun, DataFrame, DataFrame]:
     run = listings.extract_listings(dir_pages(spark, base_dir))
     table, actions = listings.upsert_listings(None, run.rows, RUN_TIME)

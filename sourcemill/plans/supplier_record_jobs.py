@@ -1,13 +1,17 @@
-"""Jobs over ownership claims, certificates, sources and the labelled vocabulary sample."""
+"""Jobs over ownership claims, supplier profiles, certificates, sources, enriched companies and the labelled vocabulary sample."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sourcemill.operators import acceptance, claims, supply_records
+from sourcemill.operators import acceptance, claims, enriched_load, supply_records
 from sourcemill.operators import vocabulary as vocab
-from sourcemill.sources.tables import read_table
+from sourcemill.sources.tables import read_table, table_path
+
+PROFILE_DATE = dt.date(2024, 1, 31)
 
 
 def claim_status(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -44,3 +48,29 @@ def certificate_types(spark: SparkSession, base_dir: str) -> DataFrame:
 def supplier_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """The web pages that each live supplier's data came from."""
     return supply_records.supplier_sources(*(read_table(spark, base_dir, name) for name in ("firms", "firm_caps", "firm_certs")))
+
+
+def supplier_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One searchable profile per live supplier."""
+    tables = (read_table(spark, base_dir, name) for name in ("firms", "firm_sites", "firm_caps", "cap_terms", "firm_certs"))
+    return supply_records.supplier_profiles(*tables, PROFILE_DATE)
+
+
+def enriched_supplier_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The companies that enrichment has passed, with the firm, capabilities and certificates of each."""
+    return enriched_load.enriched_companies(*(read_table(spark, base_dir, name) for name in ("enrich_batch", "model_runs", "cap_terms", "firms")))
+
+
+def run_enriched_supplier_load(spark: SparkSession, base_dir: str, out_dir: str, loaded: DataFrame | None = None) -> None:
+    """Load the enriched companies: write the grown supplier tables, the queue with its new statuses, the rejected rows, and
+    ``loaded_companies``, which the next run takes as ``loaded``."""
+    names = ("enrich_batch", "model_runs", "firms", "firm_sites", "firm_caps", "firm_certs")
+    queue, runs, firms, sites, caps, certs = (read_table(spark, base_dir, name) for name in names)
+    companies, new_firms = enriched_load.with_firm_ids(enriched_supplier_load(spark, base_dir), firms, loaded)
+    added = {"firms": new_firms} | enriched_load.missing_records(companies, sites, caps, certs)
+    for name, rows in added.items():
+        table = read_table(spark, base_dir, name)
+        table.unionByName(rows, allowMissingColumns=True).select(*table.columns).write.parquet(table_path(out_dir, name))
+    enriched_load.queue_after(queue, runs).write.parquet(table_path(out_dir, "enrich_batch"))
+    enriched_load.rejected_rows(queue, runs).write.parquet(table_path(out_dir, "enrichment_rejects"))
+    companies.select("queue_id", "firm_id").write.parquet(table_path(out_dir, "loaded_companies"))
