@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sourcemill.functions import jsonx
 from sourcemill.functions.text import normalise_phrase
 from sourcemill.operators.search import live
+from sourcemill.operators.table_ops import left_join_present
 
 
 def distinct_searches(searches: DataFrame) -> DataFrame:
@@ -39,8 +40,7 @@ def lead_attribution(leads: DataFrame, searches: DataFrame) -> DataFrame:
     """Leads per (firm, origin, search text behind them); NULLs group together."""
     texts = distinct_searches(searches.select("id", "query_text")).withColumnRenamed("id", "search_id")
     return (
-        leads.select("company_id", "origin", "search_id")
-        .join(texts, "search_id", "left")
+        left_join_present(leads.select("company_id", "origin", "search_id"), texts, "search_id")
         .groupBy("company_id", "origin", "query_text")
         .agg(F.count(F.lit(1)).cast("bigint").alias("n"))
     )

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from sourcemill.functions.times import moment
 from sourcemill.functions import jsonx
 from sourcemill.functions.text import WORD_RUN
+from sourcemill.operators.table_ops import left_join_present
 
 MICROS_PER_DAY = 86_400_000_000
 PASS_CONFIDENCE = 0.7
@@ -51,7 +52,7 @@ def enrichment_inputs(queue: DataFrame, cache: DataFrame) -> DataFrame:
         F.col("url").alias("website"), "markdown"
     )
     pending = queue.filter(F.col("enrichment_status") == F.lit("pending")).select("id", "website", "staging_text")
-    joined = pending.join(usable, "website", "left")
+    joined = left_join_present(pending, usable, "website")
     text = F.concat_ws("\n\n", F.col("staging_text"), F.col("markdown"))
     return joined.select(
         "id",

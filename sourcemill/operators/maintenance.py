@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sourcemill.operators.table_ops import left_join_present
+
 
 @dataclass
 class SupplierTables:
@@ -50,7 +52,7 @@ def purge_deleted_firms(tables: SupplierTables) -> tuple[SupplierTables, DataFra
     gone_sites = sites_gone.select(F.col("id").alias("facility_id"), F.lit(True).alias("_site_gone"))
 
     def clear_sites(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-        flagged = df.join(gone_sites, "facility_id", "left")
+        flagged = left_join_present(df, gone_sites, "facility_id")
         cleared = flagged.filter(F.col("_site_gone").isNotNull())
         table = flagged.withColumn(
             "facility_id", F.when(F.col("_site_gone").isNotNull(), F.lit(None).cast("bigint")).otherwise(F.col("facility_id"))
