@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sourcemill.llm.common import saved, word_count
+from sourcemill.session import shuffle_parallelism
 
 WEIGHTS = (1, 2, 3)  # of the sources in the order of their names, again from the start; NULL comes last
 MOST_REPEATS = 3
@@ -104,7 +105,7 @@ def mixed(documents: DataFrame, carried: list[str] | None = None, shards: int =
     mix takes, repeats counted; a source's sum is its target to the word. copies: (shard, place) of each copy, the last of
     which is cut where ``taken`` isn't a multiple of ``size``. Repeated rows count as documents of their own.
     """
-    blocks_each = max(1, math.ceil(documents.count() / block_documents))
+    blocks_each = max(shards, math.ceil(documents.count() / block_documents))  # a source of one block would lie in one shard
     rows = documents.select(
         F.struct(*[F.col(f"`{c}`") for c in carried or documents.columns]).alias("row"),
         F.col("doc_id").alias("doc"),
@@ -142,7 +143,14 @@ def mixed(documents: DataFrame, carried: list[str] | None = None, shards: int =
 
 def mixed_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     """The mix as documents, each as often as the mix takes it. A document at the end of its source's target stays whole,
-    or goes if less than half of it is wanted."""
+    or goes if less than half of it is wanted.
+
+    The rows come shard by shard, and in a shard by their random places, so that neighbours are of sources as chance would
+    have it. A shard is cut by place into several partitions where the session has more of them than there are shards.
+    """
     number = F.round(F.col("taken") / F.col("size")).cast("int")
     taken = mixed(documents, shards=shards).filter("taken > 0").withColumn("copy", F.explode(F.slice("copies", F.lit(1), number)))
-    return taken.select("row.*")
+    parts = math.ceil(shuffle_parallelism(documents.sparkSession) / shards)
+    part = F.col("copy.shard") * parts + F.floor(F.col("copy.place") * parts)
+    dealt = taken.select("row", "copy").repartitionById(shards * parts, part.cast("int"))
+    return dealt.sortWithinPartitions("copy.place").select("row.*")

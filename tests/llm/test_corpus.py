@@ -319,3 +319,19 @@ def test_shards_split_every_quota(spark):
     assert {k: e[-1] for k, e in ends.items()} == quotas and all(e == sorted(e) and len(e) == 8 for e in ends.values())
     shares = np.diff([0, *(sum(e[i] for e in ends.values()) for i in range(8))])
     assert shares.max() - shares.min() <= 2
+def test_mixed_documents_lie_in_random_order(spark):
+    texts = sentences(ONE, 400, 14)
+    rows = documents(spark, texts, sources=["a", "b", "c", "d"])
+    for shards in (2, 8):
+        found = mixing.mixed_documents(rows, shards=shards).withColumn("part", F.spark_partition_id()).collect()
+        plan = {x.row.doc_id: x for x in mixing.mixed(rows, shards=shards).collect()}
+        copies = Counter(x.doc_id for x in found)
+        assert copies == Counter({i: n for i, x in plan.items() if (n := round(x.taken / x["size"]))}) and max(copies.values()) > 1
+        pairs = [(one, two) for one, two in zip(found, found[1:]) if one.part == two.part]
+        assert sum(one.source == two.source for one, two in pairs) < 0.5 * len(pairs)
+        assert sum(one.doc_id == two.doc_id for one, two in pairs) < 0.05 * len(pairs)
+        parts_each = -(-4 // shards)
+        for x in found:
+            assert x.part // parts_each in {c.shard for c in plan[x.doc_id].copies}
+
+
