@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<hidden>script|style|title|noscript|template|textarea|select|button|svg|iframe|object)\b[^>]*(?:/>|>.*?(?:</(?P=hidden)\s*>|\Z))"
+    r"|<(?P<hidden>script|style|title|noscript|template|textarea|select|button|svg|iframe|object)(?=[\s/>])[^>]*(?:/>|>.*?(?:</(?P=hidden)\s*>|\Z))"
     r"|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>"
     r"|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL,
@@ -29,6 +29,7 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 CONTAINERS = set("article main section div nav header footer aside form ul ol dl table figure details dialog menu body".split())
 ARTICLE = {"article", "main"}
+WHOLE_TEXT = {"body", *ARTICLE}  # their names tell of the page around them, such as has-sidebar or comments-open
 BOILERPLATE = {"nav", "footer", "aside", "form", "dialog", "menu"}
 # Parts of class, id and role names that mark what is not the article.
 BOILERPLATE_NAMES = set(
@@ -37,6 +38,8 @@ BOILERPLATE_NAMES = set(
     "comment comments disqus reply replies respond share sharing social related recommended newsletter subscribe subscription signup "
     "login search pagination pager tags toolbar complementary contentinfo dialog".split()
 )
+# Names that tell what a container has beside the text, not what it is.
+STATE_NAME = re.compile(r"(?<!\S)(?:(?:has|with|without|no)[-_]\S+|\S+[-_](?:open|closed))(?!\S)")
 
 NEITHER, INSIDE_ARTICLE, INSIDE_BOILERPLATE = 0, 1, 2
 
@@ -164,7 +167,7 @@ def place(name: str, attributes: str, outer: int) -> int:
         key, value = attribute[1].lower(), (attribute[2] or attribute[3] or attribute[4] or "").lower()
         if key == "hidden" or key == "aria-hidden" and value == "true" or key == "style" and re.search(r"display\s*:\s*none", value):
             return INSIDE_BOILERPLATE
-        if key in ("class", "id", "role") and BOILERPLATE_NAMES.intersection(re.split(r"[^a-z]+", value)):
+        if name not in WHOLE_TEXT and key in ("class", "id", "role") and BOILERPLATE_NAMES.intersection(re.split(r"[^a-z]+", STATE_NAME.sub("", value))):
             return INSIDE_BOILERPLATE
     return INSIDE_ARTICLE if name in ARTICLE else outer
 

@@ -196,6 +196,21 @@ def plain_measures(text):
     return len(parts), sum(map(len, parts)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(covered)
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        '<body class="has-sidebar"><article>',
+        '<body id="login"><main role="main" class="nav-open"><article class="post comments-open tags">',
+        '<body><div class="page with-sidebar"><article>',
+        "<body><svg-icon name=x></svg-icon><button-group></button-group><article>",
+    ],
+)
+def test_names_around_an_article_do_not_hide_it(start):
+    body = "This paragraph is long enough to be taken for the text of an article, since it has many words and no link at all in it."
+    page = f'{start}<p>{body}</p><svg><text>Icon</text></svg><div class="sidebar"><p>{body}</p></div><p>{body}</p></article></body>'
+    assert article_text(page, trained_tree()) == f"{body} {body}"
+
+
 def test_quality_measures_match_plain_python(spark, odd, none):
     r = random.Random(6)
     texts = ["\n".join(" ".join(r.choice("a b c# | d").split(" ")[0] for _ in range(r.randint(0, 14))) for _ in range(r.randint(1, 9))) for _ in range(80)]
