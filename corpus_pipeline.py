@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sourcemill.llm.mixing import mixed_documents
 from sourcemill.llm.packing import packed
 from sourcemill.llm.quality_rules import clean_documents
-from sourcemill.llm.simhash import near_duplicates
+from sourcemill.llm.simhash import group_firsts
 from sourcemill.llm.toxicity import fit_toxicity_model, toxicity
 from sourcemill.session import scratch_path
 from sourcemill.sources.tables import read_table
@@ -32,9 +32,13 @@ def of_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id."""
-    kept = near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each near-duplicate group: the one with the smallest id, and of several with that id, any one.
+
+    Ids may be NULL, which come last, or repeat: documents are told apart by id and text together.
+    """
+    keyed = docs.select(F.concat_ws(" ", "doc_id", F.md5("text")).alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    kept = group_firsts(keyed.select("key", "row.doc_id", "row.text"))
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def of_target_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

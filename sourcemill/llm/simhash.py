@@ -204,6 +204,19 @@ def components(links: DataFrame, most_rounds: int = 60) -> DataFrame:
     raise RuntimeError(f"groups of near-duplicates did not settle within {most_rounds} rounds")
 
 
+def group_firsts(rows: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
+    """(key) of one row in each near-duplicate group: the one with the smallest doc_id, NULL last, and then the smallest key.
+
+    ``rows`` has (key, doc_id, text). Only the texts link rows, so a doc_id may be NULL or stand for several texts.
+    """
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
+    prints = rows.select(order.alias("first"), fingerprint(F.col("text"), shingle_words).alias("print"))
+    distinct = saved(prints.groupBy("print").agg(F.min("first").alias("first")))
+    found = components(near_links(distinct.select(F.col("print").alias("node"), "print"), radius))
+    grouped = distinct.withColumnRenamed("print", "node").join(found, "node", "left")
+    return grouped.groupBy(F.coalesce("component", "node").alias("component")).agg(F.min("first").alias("first")).select("first.key")
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """(doc_id, print, component_id) of every document.
 

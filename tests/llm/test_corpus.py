@@ -15,6 +15,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from corpus_pipeline import without_near_duplicates
 from sourcemill.llm import language_id, mixing, packing, quality_rules, simhash, token_counts, toxicity
 from sourcemill.llm.exact_search import top_k
 from sourcemill.llm.main_text import article_text, main_text, trained_tree
@@ -162,6 +163,15 @@ def test_bit_sliced_links_match_all_pairs(spark, group_rows):
     assert [linked.get(i, i) for i in range(len(prints))] == groups(prints)
 
 
+def test_one_document_of_each_group_stays_whatever_its_id(spark, none):
+    one, two, three, four, five = sentences(ONE, 5, 15)
+    rows = [(None, one), (None, two), (None, two), (7, three), (7, four), (7, four), (8, one), (9, five), (3, five), (None, None), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = Counter(map(tuple, without_near_duplicates(spark, docs, "").collect()))
+    assert found == Counter([(8, one), (None, two), (7, three), (7, four), (3, five), (4, "")])
+    assert without_near_duplicates(spark, none, "").columns == none.columns
+
+
 def test_no_documents_have_no_duplicates(none):
     assert simhash.near_duplicates(none).count() == 0
 
@@ -186,16 +196,6 @@ def test_article_text_without_an_article_element():
     assert article_text(page, trained_tree()) == f"{body} {body}"
 
 
-def plain_measures(text):
-    text = text or ""
-    parts = re.findall(r"[^\x20\x09-\x0D]+", text)
-    windows = [tuple(parts[i : i + 8]) for i in range(len(parts) - 7)]
-    often = Counter(windows)
-    covered = {k for i, w in enumerate(windows) if often[w] > 1 for k in range(i, i + 8)}
-    lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
-    return len(parts), sum(map(len, parts)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(covered)
-
-
 @pytest.mark.parametrize(
     "start",
     [
@@ -211,6 +211,16 @@ def test_names_around_an_article_do_not_hide_it(start):
     assert article_text(page, trained_tree()) == f"{body} {body}"
 
 
+def plain_measures(text):
+    text = text or ""
+    parts = re.findall(r"[^\x20\x09-\x0D]+", text)
+    windows = [tuple(parts[i : i + 8]) for i in range(len(parts) - 7)]
+    often = Counter(windows)
+    covered = {k for i, w in enumerate(windows) if often[w] > 1 for k in range(i, i + 8)}
+    lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+    return len(parts), sum(map(len, parts)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(covered)
+
+
 def test_quality_measures_match_plain_python(spark, odd, none):
     r = random.Random(6)
     texts = ["\n".join(" ".join(r.choice("a b c# | d").split(" ")[0] for _ in range(r.randint(0, 14))) for _ in range(r.randint(1, 9))) for _ in range(80)]
@@ -327,13 +337,6 @@ def test_mix_meets_every_target(spark, odd, none):
     assert mixing.mixed(none).count() == 0 and mixing.mixed_documents(odd).columns == odd.columns
 
 
-def test_shards_split_every_quota(spark):
-    quotas = {"=a": 37, "=b": 5, "": 0, "=c": 1}
-    rows = mixing.shard_quotas(spark.createDataFrame(list(quotas.items()), "source_key string, draws long"), 8).collect()
-    ends = {r.source_key: r.ends for r in rows}
-    assert {k: e[-1] for k, e in ends.items()} == quotas and all(e == sorted(e) and len(e) == 8 for e in ends.values())
-    shares = np.diff([0, *(sum(e[i] for e in ends.values()) for i in range(8))])
-    assert shares.max() - shares.min() <= 2
 def test_mixed_documents_lie_in_random_order(spark):
     texts = sentences(ONE, 400, 14)
     rows = documents(spark, texts, sources=["a", "b", "c", "d"])
@@ -350,3 +353,10 @@ def test_mixed_documents_lie_in_random_order(spark):
             assert x.part // parts_each in {c.shard for c in plan[x.doc_id].copies}
 
 
+def test_shards_split_every_quota(spark):
+    quotas = {"=a": 37, "=b": 5, "": 0, "=c": 1}
+    rows = mixing.shard_quotas(spark.createDataFrame(list(quotas.items()), "source_key string, draws long"), 8).collect()
+    ends = {r.source_key: r.ends for r in rows}
+    assert {k: e[-1] for k, e in ends.items()} == quotas and all(e == sorted(e) and len(e) == 8 for e in ends.values())
+    shares = np.diff([0, *(sum(e[i] for e in ends.values()) for i in range(8))])
+    assert shares.max() - shares.min() <= 2
