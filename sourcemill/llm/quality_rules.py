@@ -20,11 +20,35 @@ MOST_REMOVED_SHARE = 0.4
 # A line fails when at least this many marks make up at least this share of its characters.
 LEAST_MARKS, MARKS_SHARE = 3, 0.05
 # Phrases of web and legal boilerplate; a short line with one of them fails.
-BOILERPLATE = (
-    r"(?i)\b(all rights reserved|cookie policy|accept (all )?cookies|privacy policy|terms of (use|service)|enable javascript|"
-    r"click here|read more|sign up|log ?in|subscribe( now)?|skip to content|back to top|share this|follow us|powered by)\b"
+PHRASES = (
+    # English
+    "all rights reserved|cookie policy|accept (all )?cookies|privacy policy|terms of (use|service)|enable javascript|"
+    "click here|read more|sign up|log ?in|subscribe( now)?|skip to content|back to top|share this|follow us|powered by|"
+    # German
+    "alle rechte vorbehalten|cookie-richtlinien?|(alle )?cookies (akzeptieren|zulassen)|datenschutz(erklärung|hinweise|bestimmungen)|"
+    "nutzungsbedingungen|impressum|javascript aktivieren|hier klicken|klicken sie hier|weiterlesen|mehr lesen|mehr erfahren|"
+    "jetzt (registrieren|anmelden|abonnieren)|einloggen|zum inhalt springen|nach oben|(artikel|beitrag) teilen|folgen sie uns|folge uns|"
+    # French
+    "tous droits réservés|politique de (confidentialité|cookies)|(accepter|autoriser) (tous )?(les )?cookies|conditions (générales )?d['’]utilisation|"
+    "mentions légales|activer javascript|cliquez ici|lire la suite|en savoir plus|inscrivez-vous|s['’]inscrire|se connecter|connectez-vous|"
+    "s['’]abonner|abonnez-vous|aller au contenu|haut de page|partager cet article|suivez-nous|propulsé par|"
+    # Spanish
+    "todos los derechos reservados|política de (privacidad|cookies)|aceptar (todas )?(las )?cookies|(términos|condiciones) de (uso|servicio)|"
+    "aviso legal|habilitar javascript|ha(ga|z) clic aquí|leer más|seguir leyendo|regístr(ate|ese)|iniciar sesión|suscríb(ete|ase)|"
+    "(ir|saltar) al contenido|volver arriba|compartir este artículo|síguenos|desarrollado por"
 )
+BOILERPLATE = rf"(?iu)(?<![\p{{L}}\p{{N}}])({PHRASES})(?![\p{{L}}\p{{N}}])"
 BOILERPLATE_MOST_CHARS = 200
+# A menu in one line: three or more short entries with the same separator between them. Quotation marks alternate, and so
+# don't count; nor do middle dots within a word.
+SEPARATOR = r"([|•›»«‹→>\t]|(?<=\s)·(?=\s))"
+ENTRY = r"\p{L}[^|•›»«‹→>·\t\n.!?:;]{0,29}+"
+MENU_LINE = rf"^[\s|•›»«‹→>·]*+{ENTRY}{SEPARATOR}(?:\s|\1)*+{ENTRY}(?:\1(?:\s|\1)*+{ENTRY})++(?:\s|\1)*+$"
+# A menu with one entry a line: four or more lines in a row of up to four words and 30 characters, without punctuation.
+# Blank lines may lie between them. List items that start with a mark or a number are no entries.
+ENTRY_WORD = r"[^\s.!?:;,…。]++"
+ENTRY_LINE = rf"(?=\p{{L}}[^\n]{{0,29}}(?:\n|\z)){ENTRY_WORD}(?:[^\S\n]++{ENTRY_WORD}){{0,3}}+[^\S\n]*+"
+MENU_RUN = rf"\A(?:\s*+{ENTRY_LINE}(?:\n|\z)){{4,}}+|(?:\n\s*+{ENTRY_LINE}(?=\n|\z)){{4,}}+"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
 
 
@@ -38,7 +62,8 @@ def line_fails(line: Column) -> Column:
     symbols = F.length(line) - F.length(F.translate(line, SYMBOLS, ""))
     shouts = times(line, "!!") + times(line, "??")
     most = F.greatest(F.lit(LEAST_MARKS), F.length(line) * MARKS_SHARE)
-    return (symbols >= most) | (shouts >= most) | ((F.length(line) <= BOILERPLATE_MOST_CHARS) & line.rlike(BOILERPLATE))
+    boilerplate = (F.length(line) <= BOILERPLATE_MOST_CHARS) & line.rlike(BOILERPLATE)
+    return (symbols >= most) | (shouts >= most) | line.rlike(MENU_LINE) | boilerplate
 
 
 def repeated_words(hashes: Column) -> Column:
@@ -84,7 +109,7 @@ def measured(documents: DataFrame) -> DataFrame:
         .withColumn("lines", F.split(text, "\n"))
         .withColumn("full_lines", F.filter("lines", lambda x: x.rlike("[^" + ASCII_SPACE + "]")))
         .withColumn("n_dup_lines", (F.size("full_lines") - F.size(F.array_distinct("full_lines"))).cast("long"))
-        .withColumn("left_lines", F.filter("lines", lambda x: ~line_fails(x)))
+        .withColumn("left_lines", F.filter(F.split(F.regexp_replace(text, MENU_RUN, ""), "\n"), lambda x: ~line_fails(x)))
         .withColumn("cleaned", F.array_join("left_lines", "\n"))
         .withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
         .withColumn("kept", ~F.col("base_failed") & (F.length("cleaned") >= (1 - MOST_REMOVED_SHARE) * F.length(text)))

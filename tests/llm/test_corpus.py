@@ -241,6 +241,28 @@ def test_failed_lines_go_and_lost_documents_too(spark):
     assert set(left) == {0, 1} and left[0].text == left[1].text == good and left[1].n_chars == len(good)
 
 
+GOOD = " ".join(f"word{i}" for i in range(60)) + "."
+
+
+def left_of(spark, parts):
+    """What the quality rules leave of each part, put between two good lines."""
+    rows = documents(spark, [f"{GOOD}\n{part}\n{GOOD[::-1]}" for part in parts])
+    found = {r.doc_id: r.text for r in quality_rules.clean_documents(rows).collect()}
+    return [found[i].removeprefix(GOOD).removesuffix(GOOD[::-1]).strip("\n") for i in range(len(parts))]
+
+
+def test_menus_and_boilerplate_of_all_languages_go(spark):
+    menus = ["Home | About | Contact", "Home • About us • Contact •", "Inicio » Productos » Zapatos", "Accueil\tActualités\tContact", "Start · Shop · Blog"]
+    menus += ["Home\nAbout us\nNews\nContact", "Home\n\nAbout us\n\nNews\n \nContact\n"]
+    legal = ["Alle Rechte vorbehalten", "Tous droits réservés.", "TODOS LOS DERECHOS RESERVADOS", "Politique de confidentialité"]
+    assert left_of(spark, menus + legal) == [""] * len(menus + legal)
+    clean = ["Le film « Amélie » et le livre « Zazie » plaisent", "Les étudiant·e·s motivé·e·s", "A title\nBy Someone", "- flour\n- sugar\n- eggs\n- milk", "Berlin\t3.7\t1.2"]
+    assert left_of(spark, clean) == clean
+    names = [f"Entry{i}" for i in range(50_000)]
+    rows = documents(spark, ["\n".join(names), " | ".join(names), "\n".join([*names[:9], GOOD])])
+    assert [(r.doc_id, r.text) for r in quality_rules.clean_documents(rows).collect()] == [(2, GOOD)]
+
+
 def test_search_matches_all_products(spark):
     r = np.random.default_rng(8)
     rows = [(i, r.normal(size=6).tolist()) for i in range(400)] + [(1000, [0.0] * 6), (1100, [0.5] * 6), (1101, [0.5] * 6), (1102, [0.5] * 6)]
