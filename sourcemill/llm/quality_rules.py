@@ -17,13 +17,22 @@ LEAST_WORDS = 20
 WINDOW_WORDS = 8
 MOST_REPEATED_PERCENT = 30
 MOST_REMOVED_SHARE = 0.4
-# A line fails when at least this many marks make up at least this share of its characters.
-LEAST_MARKS, MARKS_SHARE = 3, 0.05
-# Phrases of web and legal boilerplate; a short line with one of them fails.
+# A line fails when at least this many doubled marks (!! and ??), or symbols, make up at least this share of its characters.
+LEAST_MARKS, MARKS_SHARE, SYMBOLS_SHARE = 3, 0.05, 0.1
+# Symbols in ordinary use don't count: marks of headings, list items and emphasis, prices, numbers, percentages, "and", "less than".
+ORDINARY = (
+    r"^\s*(?:#{1,6}|[*>])\s|(?<![*\p{L}\p{N}])(\*{1,3})(?=[^\s*])([^*]*+)(?<=\S)\1(?![*\p{L}\p{N}])|[$#](?=\d)|(?<=\d)\s?%(?!%)|"
+    r"(?<=[\p{L}\p{N}])\s?&\s?(?=[\p{L}\p{N}])|(?<=\s)[<>](?=\s)"
+)
+# Phrases of web and legal boilerplate; a short line fails when they make up at least half of it.
 PHRASES = (
+    r"(©|copyright )[^\n]{0,60}?(all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados)|"
     # English
-    "all rights reserved|cookie policy|accept (all )?cookies|privacy policy|terms of (use|service)|enable javascript|"
-    "click here|read more|sign up|log ?in|subscribe( now)?|skip to content|back to top|share this|follow us|powered by|"
+    r"all rights reserved|by (using|continuing)[^.\n]{0,60} (accept|agree to) (our|the) (cookie policy|privacy policy|terms of (use|service))|"
+    r"cookie policy|accept (all )?cookies|privacy policy|terms of (use|service)|(please )?enable javascript( (to|in) [^.\n]{0,40})?|"
+    r"click here( for more( information)?)?|read more|(sign up|subscribe)( now| today)?( (for|to) (our|the) newsletter)?|"
+    r"log ?in( or (sign up|register)| to (continue|comment|reply))?|skip to content|back to top|share this( (article|page|post|story))?|"
+    r"follow us( on \p{L}+)?|powered by|"
     # German
     "alle rechte vorbehalten|cookie-richtlinien?|(alle )?cookies (akzeptieren|zulassen)|datenschutz(erklärung|hinweise|bestimmungen)|"
     "nutzungsbedingungen|impressum|javascript aktivieren|hier klicken|klicken sie hier|weiterlesen|mehr lesen|mehr erfahren|"
@@ -39,11 +48,12 @@ PHRASES = (
 )
 BOILERPLATE = rf"(?iu)(?<![\p{{L}}\p{{N}}])({PHRASES})(?![\p{{L}}\p{{N}}])"
 BOILERPLATE_MOST_CHARS = 200
-# A menu in one line: three or more short entries with the same separator between them. Quotation marks alternate, and so
-# don't count; nor do middle dots within a word.
+# A menu in one line: three or more short entries with the same separator between them, which make up at least half of it.
+# Quotation marks alternate, and so don't count; nor do middle dots within a word.
+SEPARATORS = "|•›»«‹→>·\t"
 SEPARATOR = r"([|•›»«‹→>\t]|(?<=\s)·(?=\s))"
-ENTRY = r"\p{L}[^|•›»«‹→>·\t\n.!?:;]{0,29}+"
-MENU_LINE = rf"^[\s|•›»«‹→>·]*+{ENTRY}{SEPARATOR}(?:\s|\1)*+{ENTRY}(?:\1(?:\s|\1)*+{ENTRY})++(?:\s|\1)*+$"
+ENTRY = r"\p{L}[^|•›»«‹→>·\t\n]{0,29}+"
+MENU = rf"(?<![\p{{L}}\p{{N}}]){ENTRY}{SEPARATOR}(?:\s|\1)*+{ENTRY}(?:\1(?:\s|\1)*+{ENTRY})++"
 # A menu with one entry a line: four or more lines in a row of up to four words and 30 characters, without punctuation.
 # Blank lines may lie between them. List items that start with a mark or a number are no entries.
 ENTRY_WORD = r"[^\s.!?:;,…。]++"
@@ -57,13 +67,27 @@ def times(text: Column, part: str) -> Column:
     return (F.length(text) - F.length(F.replace(text, F.lit(part), F.lit("")))) / len(part)
 
 
+def marks(text: Column, among: str = SYMBOLS) -> Column:
+    return F.length(text) - F.length(F.translate(text, among, ""))
+
+
+def mostly(line: Column, pattern: str) -> Column:
+    """Whether what matches the pattern makes up at least half of a line."""
+    return line.rlike(pattern) & (2 * F.length(F.trim(F.regexp_replace(line, pattern, ""))) <= F.length(F.trim(line)))
+
+
 def line_fails(line: Column) -> Column:
     """The punctuation, navigation and boilerplate rules for one line."""
-    symbols = F.length(line) - F.length(F.translate(line, SYMBOLS, ""))
+
+    def most(share: float) -> Column:
+        return F.greatest(F.lit(LEAST_MARKS), F.length(line) * share)
+
     shouts = times(line, "!!") + times(line, "??")
-    most = F.greatest(F.lit(LEAST_MARKS), F.length(line) * MARKS_SHARE)
-    boilerplate = (F.length(line) <= BOILERPLATE_MOST_CHARS) & line.rlike(BOILERPLATE)
-    return (symbols >= most) | (shouts >= most) | line.rlike(MENU_LINE) | boilerplate
+    # The cheap test first: few lines need the costly one.
+    symbolic = (marks(line) >= most(SYMBOLS_SHARE)) & (marks(F.regexp_replace(line, ORDINARY, "$2")) >= most(SYMBOLS_SHARE))
+    menu = (marks(line, SEPARATORS) >= 2) & mostly(line, MENU)
+    boilerplate = (F.length(line) <= BOILERPLATE_MOST_CHARS) & mostly(line, BOILERPLATE)
+    return symbolic | (shouts >= most(MARKS_SHARE)) | menu | boilerplate
 
 
 def repeated_words(hashes: Column) -> Column:
@@ -105,7 +129,7 @@ def measured(documents: DataFrame) -> DataFrame:
         staged.withColumn("n_repeat_words", covered)
         .drop("sorted")
         .withColumn("word_chars", F.length(F.regexp_replace(text, spaces, "")).cast("long"))
-        .withColumn("n_symbols", (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"))
+        .withColumn("n_symbols", marks(text).cast("long"))
         .withColumn("lines", F.split(text, "\n"))
         .withColumn("full_lines", F.filter("lines", lambda x: x.rlike("[^" + ASCII_SPACE + "]")))
         .withColumn("n_dup_lines", (F.size("full_lines") - F.size(F.array_distinct("full_lines"))).cast("long"))

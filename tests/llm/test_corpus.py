@@ -252,7 +252,7 @@ def left_of(spark, parts):
 
 
 def test_menus_and_boilerplate_of_all_languages_go(spark):
-    menus = ["Home | About | Contact", "Home • About us • Contact •", "Inicio » Productos » Zapatos", "Accueil\tActualités\tContact", "Start · Shop · Blog"]
+    menus = ["Home | About | Contact", "Home • About us • Contact •", "Inicio » Productos » Zapatos", "Accueil\tActualités\tContact", "Start · Shop · Blog", "Need help? | Contact us. | News, views"]
     menus += ["Home\nAbout us\nNews\nContact", "Home\n\nAbout us\n\nNews\n \nContact\n"]
     legal = ["Alle Rechte vorbehalten", "Tous droits réservés.", "TODOS LOS DERECHOS RESERVADOS", "Politique de confidentialité"]
     assert left_of(spark, menus + legal) == [""] * len(menus + legal)
@@ -263,6 +263,15 @@ def test_menus_and_boilerplate_of_all_languages_go(spark):
     assert [(r.doc_id, r.text) for r in quality_rules.clean_documents(rows).collect()] == [(2, GOOD)]
 
 
+def test_clean_lines_with_symbols_or_phrases_stay(spark):
+    clean = ["### Methods", "Tickets cost $5, $7 or $9", "She hoped to read more novels that summer", "**Note** the **second** and *third* word"]
+    clean += ["Growth was 5 %, 7% and 9% in R&D", "They had to log in twice before the old machine answered"]
+    assert left_of(spark, clean) == clean
+    failed = ["Read more", "Click here to subscribe now", "© 2020 Example Widgets International. All rights reserved.", "Please enable JavaScript to view this page"]
+    failed += ["*** $$$ ###", "some*** words$$$ like%%% these&&& here###", "What?? No!! Never!!", "By using this site you accept our cookie policy."]
+    assert left_of(spark, failed) == [""] * len(failed)
+
+
 def test_search_matches_all_products(spark):
     r = np.random.default_rng(8)
     rows = [(i, r.normal(size=6).tolist()) for i in range(400)] + [(1000, [0.0] * 6), (1100, [0.5] * 6), (1101, [0.5] * 6), (1102, [0.5] * 6)]
