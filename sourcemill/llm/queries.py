@@ -12,6 +12,7 @@ from sourcemill.llm.main_text import main_text
 from sourcemill.llm.mixing import mixed
 from sourcemill.llm.packing import packed
 from sourcemill.llm.quality_rules import quality_report
+from sourcemill.llm.repeated_passages import without_repeated_passages
 from sourcemill.llm.simhash import hexadecimal, near_duplicates
 from sourcemill.llm.toxicity import fit_toxicity_model, toxicity
 from sourcemill.sources.tables import read_table
@@ -68,3 +69,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes of every document, and the shards that its copies go to."""
     mix = mixed(read_table(spark, folder, "documents"), carried=["doc_id"])
     return mix.select("row.doc_id", "size", "source_size", "target", "taken", F.col("copies.shard").alias("shards"))
+
+
+def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words every document loses as repeats of earlier passages, and a digest of the text left."""
+    cleaned = without_repeated_passages(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
