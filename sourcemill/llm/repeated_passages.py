@@ -1,8 +1,9 @@
 """Removal of passages that the documents have already had, by super-k-mers of words.
 
 A window is a run of consecutive words. Each window has a minimiser: the smallest hash of the short word runs in it. Most
-neighbouring windows share theirs, and travel together as one packed string to the task that gathers this minimiser. Equal
-windows have equal minimisers, so that task sees all their places; sorting them finds the first one exactly.
+neighbouring windows share theirs, and travel together as one packed string to the bucket of this minimiser. Equal windows have
+equal minimisers, so one bucket sees all their places; sorting them finds the first one exactly. Strings of a task for the same
+bucket are compressed together.
 
 Nothing gathers without bound. Equal strings of a task travel once, so a text with many copies is one string a task. Short runs
 that would fill a good part of a partition on their own are avoided as minimisers; a window that consists only of such runs
@@ -16,19 +17,21 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sourcemill.session import shuffle_parallelism
 
 WINDOW = 20
-SEED_WORDS = 3  # words in the runs that minimisers are chosen from
+SEED_WORDS = 2  # words in the runs that minimisers are chosen from
 LONGEST_RUN = 256  # windows in one packed string
-SLICE_WORDS = 200_000  # words that a task works on at once
+SLICE_WORDS = 1_000_000  # words that a task works on at once
+BUCKETS = 32  # in a partition
 HEAVY_SHARE = 0.25  # of a partition; a minimiser that fills more is avoided
 TOP_BIT = np.uint64(1 << 63)
 
-STRINGS = "key long, doc_id long, version long, first_word long, n_words long, packed binary"
+BUNDLES = "bucket long, places binary, packed binary"
 RANGES = "doc_id long, version long, first_word long, n_words long"
 CLEANED = "doc_id long, text binary, n_words long, n_removed long"
 
@@ -109,6 +112,15 @@ def table(rows: list[tuple], schema: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=[name for name, _ in fields])
 
 
+def squeezed(rows: list[tuple]) -> bytes:
+    """Rows of whole numbers, compressed by column."""
+    return zstandard.compress(np.array(rows, np.int64).T.tobytes())
+
+
+def unsqueezed(data: bytes, width: int) -> list[tuple]:
+    return list(zip(*np.frombuffer(zstandard.decompress(data), np.int64).reshape(width, -1).tolist()))
+
+
 def id_of(name: tuple) -> int | None:
     return None if name[0] else name[1]
 
@@ -130,10 +142,10 @@ def heavy_minimisers(texts: DataFrame, window: int) -> np.ndarray:
             yield table([*zip(found[often].tolist(), counts[often].tolist()), (None, len(keys))], "key long, strings long")
 
     counted = texts.mapInArrow(count, "key long, strings long").groupBy("key").agg(F.sum("strings").alias("strings"))
-    whole = F.max(F.when(F.col("key").isNull(), F.col("strings")))
-    total = counted.agg(whole).first()[0] or 0
-    rows = counted.filter(F.col("key").isNotNull() & (F.col("strings") > max(1.0, share / 2 * total))).select("key").collect()
-    return np.sort(np.array([row.key for row in rows], np.int64).view(np.uint64))
+    most = counted.orderBy(F.col("strings").desc(), F.col("key").asc_nulls_first()).limit(int(2 / share) + 1).collect()
+    total = most[0].strings if most else 0
+    found = [row.key for row in most if row.key is not None and row.strings > max(1.0, share / 2 * total)]
+    return np.sort(np.array(found, np.int64).view(np.uint64))
 
 
 def later_windows(strings: list[tuple[bytes, Place]], window: int) -> list[tuple]:
@@ -181,49 +193,55 @@ def repeated_ranges(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     heavy = heavy_minimisers(documents, window)
 
+    partitions = shuffle_parallelism(documents.sparkSession)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for strings, firsts in sliced_strings(batches, heavy, window):
-            rows = []
+            bundles: dict[int, tuple[list[Place], list[bytes]]] = {}
+            repeats: list[tuple] = []  # (place, number of words)
             for key, name, start, size, packed in strings:
-                first = firsts[packed] == (*name, start)
-                last = rows[-1] if rows else None
-                if first:
-                    rows.append((key, id_of(name), name[2], start, size, packed))
-                elif last and last[5] is None and last[1:3] == (id_of(name), name[2]) and last[3] < start <= last[3] + last[4]:
-                    rows[-1] = (*last[:4], start + size - last[3], None)
-                else:  # known as a repeat: only the range is left to report
-                    rows.append((key, id_of(name), name[2], start, size, None))
-            yield table(rows, STRINGS)
+                place = (*name, start)
+                if firsts[packed] == place:
+                    places, texts = bundles.setdefault(key % (partitions * BUCKETS), ([], []))
+                    places.append(place)
+                    texts.append(packed)
+                elif repeats and repeats[-1][:3] == name and repeats[-1][3] < start <= repeats[-1][3] + repeats[-1][4]:
+                    repeats[-1] = (*repeats[-1][:4], start + size - repeats[-1][3])
+                else:
+                    repeats.append((*place, size))
+            rows = [(bucket, squeezed(places), zstandard.compress(b"\n".join(texts))) for bucket, (places, texts) in bundles.items()]
+            if repeats:  # known already: they only pass through
+                rows.append((repeats[0][3] % (partitions * BUCKETS), squeezed(repeats), None))
+            yield table(rows, BUNDLES)
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple[bytes, Place]] = []
         group: dict[bytes, Place] = {}
         last, held = None, 0
         for batch in batches:
-            found = []
-            for key, doc_id, version, start, size, packed in zip(*(column.to_pylist() for column in batch.columns)):
+            found: list[tuple] = []
+            for bucket, places, packed in zip(*(column.to_pylist() for column in batch.columns)):
                 if packed is None:
-                    found.append((doc_id, version, start, size))
+                    found += [(id_of(repeat), repeat[2], *repeat[3:]) for repeat in unsqueezed(places, 5)]
                     continue
-                if key != last:
+                if bucket != last:
                     waiting += group.items()
-                    group, last = {}, key
+                    group, last = {}, bucket
                     if held >= SLICE_WORDS:
                         found += later_windows(waiting, window)
                         waiting, held = [], 0
-                place = (doc_id is None, doc_id or 0, version, start)
-                known = group.get(packed)
-                if known is None:
-                    held += size
-                elif known != place:
-                    later = max(known, place)
-                    found.append((id_of(later), later[2], later[3], size))
-                group[packed] = place if known is None else min(known, place)
+                for text, place in zip(zstandard.decompress(packed).split(b"\n"), unsqueezed(places, 4)):
+                    known = group.setdefault(text, place)
+                    if known is place:
+                        held += text.count(b" ") + 1
+                    elif known != place:
+                        group[text], later = min(known, place), max(known, place)
+                        found.append((id_of(later), later[2], later[3], text.count(b" ") + 1))
             yield table(found, RANGES)
         yield table(later_windows(waiting + list(group.items()), window), RANGES)
 
-    strings = documents.mapInArrow(send, STRINGS).repartition(shuffle_parallelism(documents.sparkSession), "key")
-    return strings.sortWithinPartitions("key").mapInArrow(receive, RANGES)
+    bundles = documents.mapInArrow(send, BUNDLES).repartition(partitions, "bucket")
+    return bundles.sortWithinPartitions("bucket").mapInArrow(receive, RANGES)
 
 
 def without_repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFrame:
