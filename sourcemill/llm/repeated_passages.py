@@ -29,6 +29,7 @@ LONGEST_RUN = 256  # windows in one packed string
 SLICE_WORDS = 1_000_000  # words that a task works on at once
 BUCKETS = 32  # in a partition
 HEAVY_SHARE = 0.25  # of a partition; a minimiser that fills more is avoided
+BASE = 0x9E3779B97F4A7C15
 TOP_BIT = np.uint64(1 << 63)
 
 BUNDLES = "bucket long, places binary, packed binary"
@@ -40,68 +41,90 @@ Name = tuple[bool, int, int]
 Place = tuple[bool, int, int, int]
 
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A polynomial hash of every run of ``length`` neighbours, from those of half the length."""
+    if length == 1:
+        return hashes
+    half = length // 2
+    halves = run_hashes(hashes, half)
+    found = halves[: max(0, len(halves) - half)] * np.uint64(pow(BASE, half, 1 << 64)) + halves[half:]
+    return found[:-1] * np.uint64(BASE) + hashes[length - 1 :] if length % 2 else found
 
 
-def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
-    """A hash of every run of ``length`` neighbours."""
-    count = max(0, len(hashes) - length + 1)
-    found = np.zeros(count, np.uint64)
-    for i in range(length):
-        found = found * np.uint64(0x9E3779B97F4A7C15) + hashes[i : i + count]
-    found = (found ^ (found >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return found ^ (found >> np.uint64(32))
+def scattered(hashes: np.ndarray) -> np.ndarray:
+    """The hashes with their high bits spread evenly."""
+    mixed = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return mixed ^ (mixed >> np.uint64(32))
+
+
+def least_of_runs(values: np.ndarray, length: int) -> np.ndarray:
+    """The smallest value in every run of ``length`` neighbours."""
+    if length == 1:
+        return values
+    half = (length + 1) // 2
+    halves = least_of_runs(values, half)
+    return np.minimum(halves[: len(halves) - (length - half)], halves[length - half :])
+
+
+def window_starts(sizes: np.ndarray, window: int) -> np.ndarray:
+    """Where windows start in texts of these sizes, none shorter than a window, that lie one behind the other."""
+    inside = np.ones(sizes.sum(), bool)
+    for i in range(1, window):
+        inside[np.cumsum(sizes) - i] = False
+    return np.flatnonzero(inside)
 
 
 def minimisers(hashes: np.ndarray, heavy: np.ndarray, window: int) -> np.ndarray:
-    """The minimiser of every window; the window's own hash where all its word runs are heavy."""
+    """The minimiser of every window of words; the window's own hash where all its word runs are heavy."""
     seed_words = min(SEED_WORDS, window)
-    seeds = run_hashes(hashes, seed_words) >> np.uint64(1)
+    seeds = scattered(run_hashes(hashes, seed_words)) >> np.uint64(1)
     if len(heavy):
         seeds[heavy[np.searchsorted(heavy[:-1], seeds)] == seeds] |= TOP_BIT
-    count = len(hashes) - window + 1
-    least = seeds[:count].copy()
-    for i in range(1, window - seed_words + 1):
-        np.minimum(least, seeds[i : i + count], out=least)
-    alone = least >= TOP_BIT
-    if alone.any():
-        least[alone] = run_hashes(hashes, window)[alone] | TOP_BIT
-    return least
-
-
-def super_kmers(words: list[bytes], heavy: np.ndarray, window: int) -> Iterator[tuple[int, int, int, bytes]]:
-    """(minimiser, first word, number of words, packed words) of each run of windows that share a minimiser."""
-    least = minimisers(word_hashes(words), heavy, window)
-    starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    inside = np.arange(len(least)) - np.repeat(starts, np.diff(np.append(starts, len(least))))
-    starts = np.flatnonzero(inside % LONGEST_RUN == 0)
-    sizes = np.diff(np.append(starts, len(least))) + window - 1
-    for key, start, size in zip(least[starts].view(np.int64).tolist(), starts.tolist(), sizes.tolist()):
-        yield key, start, size, b" ".join(words[start : start + size])
-
-
-def sliced_strings(batches: Iterator[pa.RecordBatch], heavy: np.ndarray, window: int) -> Iterator[tuple[list, dict[bytes, Place]]]:
-    """The packed strings of a few documents at a time, and the first place of each distinct one."""
-    strings: list[tuple[int, Name, int, int, bytes]] = []
-    firsts: dict[bytes, Place] = {}
+    least = least_of_runs(seeds, window - seed_words + 1)
+    return np.where(least >= TOP_BIT, scattered(run_hashes(hashes, window)) | TOP_BIT, least) if len(heavy) else least
+
+
+class Slice:
+    """The words of a few documents, cut into runs of windows that share a minimiser."""
+
+    def __init__(self, parts: list[tuple[Name, int, list[bytes]]], heavy: np.ndarray, window: int) -> None:
+        self.words = [word for _, _, words in parts for word in words]
+        sizes = np.array([len(words) for _, _, words in parts], np.int64)
+        starts = window_starts(sizes, window)
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, self.words), np.uint64, len(self.words))
+        least = minimisers(hashes, heavy, window)[starts]
+        new = np.flatnonzero(np.concatenate([[True], (least[1:] != least[:-1]) | (np.diff(starts) > 1)]))
+        inside = np.arange(len(least)) - np.repeat(new, np.diff(np.append(new, len(least))))
+        new = np.flatnonzero(inside % LONGEST_RUN == 0)
+        self.keys, self.starts = least[new], starts[new]
+        self.sizes = np.diff(np.append(new, len(least))) + window - 1
+        firsts = np.cumsum(sizes) - sizes
+        self.owners = np.searchsorted(firsts, self.starts, side="right") - 1
+        self.places = self.starts - firsts[self.owners] + np.array([at for _, at, _ in parts], np.int64)[self.owners]
+        self.names = [name for name, _, _ in parts]
+        self.first_windows = run_hashes(hashes, window)[self.starts]
+
+    def strings(self) -> Iterator[tuple[int, Place, int, bytes]]:
+        """(minimiser, place, number of words, packed words) of each run."""
+        columns = (self.keys.view(np.int64), self.owners, self.places, self.starts, self.sizes)
+        for key, owner, place, start, size in zip(*(column.tolist() for column in columns)):
+            yield key, (*self.names[owner], place), size, b" ".join(self.words[start : start + size])
+
+
+def slices(batches: Iterator[pa.RecordBatch], heavy: np.ndarray, window: int) -> Iterator[Slice]:
+    parts: list[tuple[Name, int, list[bytes]]] = []
     taken = 0
     for batch in batches:
         for doc_id, version, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
             words = (text.as_py() or b"").split()
-            name = (doc_id is None, doc_id or 0, version)
             for at in range(0, len(words) - window + 1, SLICE_WORDS):  # parts of a long text overlap by less than a window
-                part = words[at : at + SLICE_WORDS + window - 1]
-                for key, start, size, packed in super_kmers(part, heavy, window):
-                    place = (*name, at + start)
-                    strings.append((key, name, at + start, size, packed))
-                    if packed not in firsts or place < firsts[packed]:
-                        firsts[packed] = place
-                taken += len(part)
+                parts.append(((doc_id is None, doc_id or 0, version), at, words[at : at + SLICE_WORDS + window - 1]))
+                taken += len(parts[-1][2])
                 if taken >= SLICE_WORDS:
-                    yield strings, firsts
-                    strings, firsts, taken = [], {}, 0
-    yield strings, firsts
+                    yield Slice(parts, heavy, window)
+                    parts, taken = [], 0
+    if parts:
+        yield Slice(parts, heavy, window)
 
 
 def table(rows: list[tuple], schema: str) -> pa.RecordBatch:
@@ -135,11 +158,12 @@ def heavy_minimisers(texts: DataFrame, window: int) -> np.ndarray:
     nothing = np.empty(0, np.uint64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for strings, firsts in sliced_strings(batches, nothing, window):
-            keys = np.array([s[0] for s in strings if firsts[s[4]] == (*s[1], s[2])], np.int64)
-            found, counts = np.unique(keys, return_counts=True)
-            often = counts > share / 2 * len(keys)
-            yield table([*zip(found[often].tolist(), counts[often].tolist()), (None, len(keys))], "key long, strings long")
+        for part in slices(batches, nothing, window):
+            alike = scattered(part.first_windows * np.uint64(BASE) + part.sizes.astype(np.uint64))
+            different = np.unique(alike, return_index=True)[1]
+            keys, counts = np.unique(part.keys[different].view(np.int64), return_counts=True)
+            often = counts > share / 2 * len(different)
+            yield table([*zip(keys[often].tolist(), counts[often].tolist()), (None, len(different))], "key long, strings long")
 
     counted = texts.mapInArrow(count, "key long, strings long").groupBy("key").agg(F.sum("strings").alias("strings"))
     most = counted.orderBy(F.col("strings").desc(), F.col("key").asc_nulls_first()).limit(int(2 / share) + 1).collect()
@@ -150,30 +174,24 @@ def heavy_minimisers(texts: DataFrame, window: int) -> np.ndarray:
 
 def later_windows(strings: list[tuple[bytes, Place]], window: int) -> list[tuple]:
     """The word ranges of all windows in distinct strings but the first of each kind."""
-    words: list[bytes] = []
-    places: list[tuple[int, Place]] = []
-    sizes = []
-    for packed, place in strings:
-        places.append((len(words), place))
-        own = packed.split(b" ")
-        words += own
-        sizes.append(len(own))
-    if not words:
+    if not strings:
         return []
-    whole = np.ones(len(words), bool)  # whether a window that starts here lies within one string
-    for (start, _), size in zip(places, sizes):
-        whole[start + size - window + 1 : start + size] = False
-    starts = np.flatnonzero(whole)
-    hashes = run_hashes(word_hashes(words), window)[starts]
+    texts = [packed.split(b" ") for packed, _ in strings]
+    words = [word for text in texts for word in text]
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    starts = window_starts(sizes, window)
+    numbers = np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
+    hashes = run_hashes(numbers, window)[starts]
     order = np.argsort(hashes)
     alike = hashes[order][1:] == hashes[order][:-1]
-    candidates = np.sort(starts[order[np.concatenate([alike, [False]]) | np.concatenate([[False], alike])]])
-    string = np.searchsorted([start for start, _ in places], candidates, side="right") - 1
+    candidates = starts[order[np.concatenate([alike, [False]]) | np.concatenate([[False], alike])]]
+    firsts = np.cumsum(sizes) - sizes
+    owners = np.searchsorted(firsts, candidates, side="right") - 1
 
     windows = []
-    for start, owner in zip(candidates.tolist(), string.tolist()):
-        first, place = places[owner]
-        windows.append((b" ".join(words[start : start + window]), (*place[:3], place[3] + start - first)))
+    for start, owner, first in zip(candidates.tolist(), owners.tolist(), firsts[owners].tolist()):
+        *name, place = strings[owner][1]
+        windows.append((b" ".join(words[start : start + window]), (*name, place + start - first)))
     windows.sort()
     later = sorted(now[1] for before, now in zip(windows, windows[1:]) if before[0] == now[0])
 
@@ -192,21 +210,24 @@ def repeated_ranges(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     ``documents`` has doc_id, version and text as bytes. Ranges may overlap.
     """
     heavy = heavy_minimisers(documents, window)
-
     partitions = shuffle_parallelism(documents.sparkSession)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for strings, firsts in sliced_strings(batches, heavy, window):
+        for part in slices(batches, heavy, window):
+            strings = list(part.strings())
+            firsts: dict[bytes, Place] = {}
+            for _, place, _, packed in strings:
+                if firsts.setdefault(packed, place) > place:
+                    firsts[packed] = place
             bundles: dict[int, tuple[list[Place], list[bytes]]] = {}
             repeats: list[tuple] = []  # (place, number of words)
-            for key, name, start, size, packed in strings:
-                place = (*name, start)
+            for key, place, size, packed in strings:
                 if firsts[packed] == place:
                     places, texts = bundles.setdefault(key % (partitions * BUCKETS), ([], []))
                     places.append(place)
                     texts.append(packed)
-                elif repeats and repeats[-1][:3] == name and repeats[-1][3] < start <= repeats[-1][3] + repeats[-1][4]:
-                    repeats[-1] = (*repeats[-1][:4], start + size - repeats[-1][3])
+                elif repeats and repeats[-1][:3] == place[:3] and repeats[-1][3] < place[3] <= repeats[-1][3] + repeats[-1][4]:
+                    repeats[-1] = (*repeats[-1][:4], place[3] + size - repeats[-1][3])
                 else:
                     repeats.append((*place, size))
             rows = [(bucket, squeezed(places), zstandard.compress(b"\n".join(texts))) for bucket, (places, texts) in bundles.items()]
