@@ -15,6 +15,7 @@ from sourcemill.llm.quality_rules import quality_report
 from sourcemill.llm.repeated_passages import without_repeated_passages
 from sourcemill.llm.simhash import hexadecimal, near_duplicates
 from sourcemill.llm.toxicity import fit_toxicity_model, toxicity
+from sourcemill.llm.whitening import whitened
 from sourcemill.sources.tables import read_table
 
 
@@ -75,3 +76,8 @@ def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How many words every document loses as repeats of earlier passages, and a digest of the text left."""
     cleaned = without_repeated_passages(read_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the sixteen leading principal components, scaled to unit variance."""
+    return whitened(read_table(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))
