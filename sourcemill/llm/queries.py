@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sourcemill.llm.collocations import collocations
 from sourcemill.llm.common import fold
 from sourcemill.llm.exact_search import top_k
 from sourcemill.llm.language_id import fit_language_model, language
@@ -72,6 +73,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mix.select("row.doc_id", "size", "source_size", "target", "taken", F.col("copies.shard").alias("shards"))
 
 
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together best."""
+    return collocations(read_table(spark, folder, "documents"))
+
+
 def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How many words every document loses as repeats of earlier passages, and a digest of the text left."""
     cleaned = without_repeated_passages(read_table(spark, folder, "documents"))
