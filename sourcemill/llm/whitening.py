@@ -9,7 +9,7 @@ matrices, so none can be missed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from decimal import Decimal
 from typing import NamedTuple
 
@@ -49,30 +49,28 @@ def tridiagonal(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.diag(a).copy(), np.diag(a, -1).copy()
 
 
-def count_above(diagonal: np.ndarray, beside: np.ndarray, shift: float) -> int:
-    """How many eigenvalues exceed the shift: the positive pivots of the shifted tridiagonal matrix."""
-    tiny = np.finfo(float).eps * (np.abs(diagonal).max() + np.abs(beside).max(initial=0)) or np.finfo(float).tiny
-    count, pivot = 0, 1.0
+def count_above(diagonal: np.ndarray, beside: np.ndarray, shifts: np.ndarray) -> np.ndarray:
+    """How many eigenvalues exceed each shift: the positive pivots of the shifted tridiagonal matrix."""
+    tiny = np.finfo(float).eps * (np.abs(diagonal).max() + np.abs(beside).max(initial=0))
+    count, pivot = np.zeros(len(shifts), int), np.ones(len(shifts))
     for d, b in zip(diagonal.tolist(), [0.0, *beside.tolist()]):
-        pivot = d - shift - b * b / pivot
-        if abs(pivot) < tiny:
-            pivot = -tiny
+        pivot = d - shifts - b * b / pivot
+        pivot[np.abs(pivot) < tiny] = -tiny
         count += pivot > 0
     return count
 
 
-def bound_below(inertia, low: float, high: float, wanted: int) -> float:
-    """A shift between low and high with at least ``wanted`` eigenvalues above it, as few more as can be told apart."""
-    while high - low > 1e-13 * max(abs(high), abs(low)):
-        middle = (low + high) / 2
-        found = inertia(middle)
-        if found == wanted:
-            return middle
-        low, high = (middle, high) if found > wanted else (low, middle)
-    return low
+def bisected(inertia: Callable[[np.ndarray], np.ndarray], high: float, count: int) -> np.ndarray:
+    """Where the ``count`` largest eigenvalues lie, as far as the inertia of shifted matrices tells, falling."""
+    lows, highs, places = np.zeros(count), np.full(count, high), np.arange(1, count + 1)
+    for _ in range(60):
+        middle = (lows + highs) / 2
+        enough = inertia(middle) >= places
+        lows, highs = np.where(enough, middle, lows), np.where(enough, highs, middle)
+    return lows
 
 
-def in_interval(matrix: np.ndarray, low: float, high: float, count: int, rng: np.random.Generator, rounds: int = 40) -> Components:
+def in_interval(matrix: np.ndarray, low: float, high: float, count: int, rng: np.random.Generator, rounds: int = 100) -> Components:
     """The ``count`` eigenpairs whose values lie between low and high."""
     size = len(matrix)
     centre, radius = (low + high) / 2, (high - low) / 2
@@ -108,17 +106,22 @@ def leading_components(covariance: np.ndarray, most: int = COMPONENTS) -> Compon
         return Components(np.empty(0), np.empty((size, 0)))
     diagonal, beside = tridiagonal(covariance)
 
-    def inertia(shift: float) -> int:
-        return count_above(diagonal, beside, shift)
+    def inertia(shifts: np.ndarray) -> np.ndarray:
+        return count_above(diagonal, beside, shifts)
 
-    floor = largest * size * 1e-14
-    wanted = min(most, inertia(floor))
+    positive = int(inertia(np.array([largest * size * 1e-14]))[0])
+    wanted, done, found = min(most, positive), 0, []
+    near = np.append(bisected(inertia, largest * (1 + 1e-9), positive), 0.0)
+    gaps, high = near[:-1] - near[1:], largest * (1 + 1e-9)
     rng = np.random.default_rng(0)
-    high, done, found = largest * (1 + 1e-9), 0, []
-    while done < wanted:
-        low = bound_below(inertia, floor, high, min(wanted, done + INTERVAL))
-        count = inertia(low) - done
-        found.append(in_interval(covariance, low, high, count, rng))
+    while done < wanted:  # an interval ends at the widest gap within reach, or behind a group that no gap divides
+        end = done + int(np.argmax(gaps[done : done + INTERVAL]))
+        while gaps[end] < 1e-9 * largest and end < positive - 1:
+            end += 1
+        low = (near[end] + near[end + 1]) / 2
+        top = min(high, near[done] + (near[done] - low) / 2)
+        count = int(inertia(np.array([low]))[0]) - done
+        found.append(in_interval(covariance, low, top, count, rng))
         high, done = low, done + count
     if not found:
         return Components(np.empty(0), np.empty((size, 0)))
