@@ -2,17 +2,18 @@
 
 Documents are cut into shards of one language, and each shard has an FM-index over its words: the Burrows-Wheeler transform of
 its texts, sorted as far as the longest phrase reaches. In such an index every phrase is an interval of rows, and its number of
-occurrences is the size of that interval. One step through the transform extends all intervals by a word at once. The new
-phrase is known by two old ones: its interval lies within that of its first words, and came from that of its last words.
+occurrences is the size of that interval. One step through the transform extends all intervals by a word at once. A longer
+phrase is known by the shorter ones that it is a chain of: its interval lies within that of its first words, and came from that of
+its last words.
 
-Counts are summed across shards after every step, and only phrases frequent enough in the whole corpus are extended further:
-what is rare as a part is rare as a whole.
+Counts are summed across shards after the words, after the pairs and at the end. Only what is frequent enough in the whole corpus
+is extended further: a phrase with a rare part is rare.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sourcemill.llm.common import saved
-from sourcemill.session import shuffle_parallelism
 
 LONGEST = 5
 LEAST_COUNT = 100
@@ -32,19 +32,18 @@ SEPARATORS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", BREAK * 10 + GAP)
 
 # A shard's rows are numbered from ``shard``, so that shard + low is an interval's own number in the whole corpus.
 SHARDS = "shard long, lang string, n_words long, words array<binary>, lows array<long>, sizes array<long>, transform binary"
-EXTENDED = "shard long, low long, size long, first long, last long"
+EXTENDED = "shard long, low long, size long, parts array<long>"
 
 
-def ranks(ids: np.ndarray, length: int) -> np.ndarray:
-    """The rank of every run of ``length`` numbers among all such runs; equal runs share theirs."""
+def run_keys(ids: np.ndarray, length: int) -> np.ndarray:
+    """Numbers that put all runs of ``length`` ids in order; equal runs share theirs."""
     if length == 1:
         return ids
-    halves = ranks(ids, length // 2)
+    halves = ids if length < 4 else np.unique(run_keys(ids, length // 2), return_inverse=True)[1]
     found = halves[: len(halves) - length // 2] * (halves.max() + 1) + halves[length // 2 :]
     if length % 2:
-        found = np.unique(found, return_inverse=True)[1]
-        found = found[:-1] * (ids.max() + 1) + ids[length - 1 :]
-    return np.unique(found, return_inverse=True)[1]
+        found = np.unique(found, return_inverse=True)[1][:-1] * (ids.max() + 1) + ids[length - 1 :]
+    return found
 
 
 class Shard:
@@ -60,8 +59,8 @@ class Shard:
 
     def row(self, lang: str, first_row: int) -> pa.RecordBatch:
         ids = np.array(self.ids, np.int64)
-        order = np.argsort(ranks(np.concatenate([ids, np.zeros(LONGEST - 1, np.int64)]), LONGEST), kind="stable")
-        transform = ids[order - 1].astype("<u4")
+        order = np.argsort(run_keys(np.concatenate([ids, np.zeros(LONGEST - 1, np.int64)]), LONGEST))
+        transform = ids[order - 1].astype("<u4").view(np.uint8).reshape(-1, 4).T
         sizes = np.bincount(ids, minlength=len(self.numbers) + 1)
         lows = np.cumsum(sizes) - sizes
         values = [first_row, lang, int(sizes[1:].sum()), list(self.numbers), lows[1:], sizes[1:], zstandard.compress(transform.tobytes())]
@@ -71,7 +70,10 @@ class Shard:
 
 
 def indexed(documents: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
-    """An FM-index for each shard of ``documents`` (lang, text), with the interval of every word."""
+    """An FM-index for each shard of ``documents`` (lang, text), with the interval of every word.
+
+    The transform is stored by byte: first the lowest of every number, then the next.
+    """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shards: defaultdict[str, Shard] = defaultdict(Shard)
@@ -94,24 +96,43 @@ def indexed(documents: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
             yield rest.row(name, first_row)
             first_row += len(rest.ids)
 
-    return documents.mapInArrow(index, SHARDS)
+    texts = documents.select(F.coalesce("lang", F.lit("und")), F.col("text").cast("binary")).filter("text is not null")
+    return saved(texts.mapInArrow(index, SHARDS))
 
 
-def extend(index: pa.Table, live: pa.Table) -> pa.Table:
-    """Every interval (shard, low, size) of a phrase one word longer, whose first and last words are both live phrases."""
-    names = [field.split()[0] for field in EXTENDED.split(", ")]
-    if not (index.num_rows and live.num_rows):
-        return pa.table([pa.array([], pa.int64())] * len(names), names=names)
-    transform = np.frombuffer(zstandard.decompress(index["transform"][0].as_py()), "<u4")
-    low, size, number = (live[name].to_numpy() for name in ("low", "size", "id"))
-    phrase = np.zeros(len(transform), np.int64)
-    phrase[np.repeat(low - (np.cumsum(size) - size), size) + np.arange(size.sum())] = np.repeat(number, size)
-    following = phrase[np.argsort(transform, kind="stable")]  # of the row that each row steps to when its first word goes
-    rows = np.flatnonzero((phrase > 0) & (following > 0))
-    first, last = phrase[rows], following[rows]
-    new = np.flatnonzero(np.concatenate([[True], (first[1:] != first[:-1]) | (last[1:] != last[:-1])])) if len(rows) else rows
-    columns = [np.full(len(new), index["shard"][0].as_py()), rows[new], np.diff(np.append(new, len(rows))), first[new], last[new]]
-    return pa.table([pa.array(column, pa.int64()) for column in columns], names=names)
+def extended(words: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Finds the intervals of all phrases of a shard that are longer than its live ones by up to ``words`` words.
+
+    Every part of such a phrase that is as long as the live ones must be live; ``parts`` holds their ids in order.
+    """
+
+    def extend(index: pa.Table, live: pa.Table) -> pa.Table:
+        found = [pa.table([pa.array([], pa.int64())] * 3 + [pa.array([], pa.list_(pa.int64()))], names=["shard", "low", "size", "parts"])]
+        if index.num_rows and live.num_rows:
+            shard = index["shard"][0].as_py()
+            stored = np.frombuffer(zstandard.decompress(index["transform"][0].as_py()), np.uint8)
+            transform = np.ascontiguousarray(stored.reshape(4, -1).T).view("<u4").ravel()
+            step = np.argsort(transform, kind="stable")  # the row that each row leads to when its first word goes
+            low, size, ids = (live[name].to_numpy() for name in ("low", "size", "id"))
+            first = np.zeros(len(step), np.int64)  # the live phrase that each row begins with, numbered from 1
+            first[np.repeat(low - (np.cumsum(size) - size), size) + np.arange(size.sum())] = np.repeat(np.arange(len(ids)) + 1, size)
+            phrase, parts = first, ids.reshape(-1, 1)
+            for _ in range(words):
+                rest = phrase[step]
+                rows = np.flatnonzero((first > 0) & (rest > 0))
+                if not len(rows):
+                    break
+                a, b = first[rows], rest[rows]
+                new = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])]))
+                parts = np.column_stack([ids[a[new] - 1], parts[b[new] - 1]])
+                size = np.diff(np.append(new, len(rows)))
+                phrase = np.zeros(len(step), np.int64)
+                phrase[rows] = np.repeat(np.arange(len(new)) + 1, size)
+                lists = pa.FixedSizeListArray.from_arrays(pa.array(parts.ravel()), parts.shape[1]).cast(pa.list_(pa.int64()))
+                found.append(pa.table([pa.array(np.full(len(new), shard)), pa.array(rows[new]), pa.array(size), lists], names=found[0].column_names))
+        return pa.concat_tables(found)
+
+    return extend
 
 
 def frequent(intervals: DataFrame, phrase: list[str], least_count: int) -> DataFrame:
@@ -126,26 +147,38 @@ def phrases_of(live: DataFrame) -> DataFrame:
     return live.filter(F.col("id") == F.col("shard") + F.col("low"))
 
 
+def joined_phrases(longer: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Phrases ``longer`` (key, first, last, n) with their words and counts, from those of phrases a word shorter."""
+    head = shorter.select(F.col("key").alias("first"), "lang", "words", "heads")
+    tail = shorter.select(F.col("key").alias("last"), F.slice("words", -1, 1).alias("word"), "tails")
+    grown = [F.concat("words", "word").alias("words"), *(F.concat(x, F.array("n")).alias(x) for x in ("heads", "tails"))]
+    return saved(longer.join(head, "first").join(tail, "last").select("key", "first", "last", "lang", "n", *grown))
+
+
 def phrase_counts(shards: DataFrame, least_count: int = LEAST_COUNT, longest: int = LONGEST) -> list[DataFrame]:
-    """For each length from 1 up, the frequent phrases: (id, lang, words, n, heads, tails, first, last).
+    """For each length from 2 up, the frequent phrases: (key, first, last, lang, n, words, heads, tails).
 
     ``heads`` and ``tails`` hold the counts of the phrase's first and last words, by their number; ``first`` and ``last`` are
-    the ids of the phrase without its last and without its first word.
+    the keys of the phrase without its last and without its first word.
     """
-    spark = shards.sparkSession
-    index = shards.select("shard", "transform").repartition(shuffle_parallelism(spark), "shard").groupBy("shard")
-    words = shards.select("shard", "lang", F.inline(F.arrays_zip("words", "lows", "sizes")).alias("word", "low", "size"))
-    live = frequent(words, ["lang", "word"], least_count)
-    single = phrases_of(live).select("id", "lang", F.array(F.col("word").cast("string")).alias("words"), "n", F.array("n").alias("heads"))
-    levels = [single.withColumn("tails", F.col("heads"))]
-    for _ in range(longest - 1):
-        longer = index.cogroup(live.select("shard", "low", "size", "id").groupBy("shard")).applyInArrow(extend, EXTENDED)
-        live = frequent(longer, ["first", "last"], least_count)
-        head = levels[-1].select(F.col("id").alias("first"), "lang", "words", "heads")
-        tail = levels[-1].select(F.col("id").alias("last"), F.slice("words", -1, 1).alias("word"), "tails")
-        joined = phrases_of(live).select("id", "n", "first", "last").join(head, "first").join(tail, "last")
-        grown = [F.concat(a, b).alias(name) for a, b, name in (("words", "word", "words"), ("heads", F.array("n"), "heads"), ("tails", F.array("n"), "tails"))]
-        levels.append(saved(joined.select("id", "lang", "n", "first", "last", *grown)))
+    index = shards.select("shard", "transform").groupBy("shard")
+
+    def longer(live: DataFrame, words: int) -> DataFrame:
+        intervals = index.cogroup(live.select("shard", "low", "size", "id").groupBy("shard")).applyInArrow(extended(words), EXTENDED)
+        return frequent(intervals, ["parts"], least_count)
+
+    listed = shards.select("shard", "lang", F.inline(F.arrays_zip("words", "lows", "sizes")).alias("word", "low", "size"))
+    words = frequent(listed, ["lang", "word"], least_count)
+    single = phrases_of(words).select(F.array("id").alias("key"), "lang", F.array(F.col("word").cast("string")).alias("words"), F.array("n").alias("heads"))
+    pairs = longer(words, 1)
+    ends = [F.slice("parts", place, 1).alias(name) for place, name in ((1, "first"), (2, "last"))]
+    levels = [joined_phrases(phrases_of(pairs).select(F.array("id").alias("key"), "n", *ends), single.withColumn("tails", F.col("heads")))]
+    if longest > 2:
+        chains = phrases_of(longer(pairs, longest - 2))
+        for parts in range(2, longest):  # a phrase of three words has two pairs
+            ends = [F.slice("parts", place, parts - 1).alias(name) for place, name in ((1, "first"), (2, "last"))]
+            chosen = chains.filter(F.size("parts") == parts).select(F.col("parts").alias("key"), "n", *ends)
+            levels.append(joined_phrases(chosen, levels[-1]))
     return levels
 
 
@@ -174,20 +207,18 @@ def collocations(documents: DataFrame, most: int = 2000, least_count: int = LEAS
 
     A NULL language counts as "und"; NULL and empty texts have no words. Rows count each time that they are repeated.
     """
-    texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
-    shards = saved(indexed(texts.filter("text is not null")))
+    shards = indexed(documents)
     levels = phrase_counts(shards, least_count, longest)
     found = []
-    for length in range(2, longest + 1):
-        phrases = levels[length - 1].select("id", "lang", F.array_join("words", " ").alias("phrase"), "n", "heads", "tails")
+    for length, phrases in enumerate(levels, 2):
         if length < longest:
-            longer = levels[length]
-            parts = longer.select(F.col("first").alias("id"), "n").union(longer.select(F.col("last").alias("id"), "n"))
-            phrases = phrases.join(parts.groupBy("id").agg(F.max("n").alias("within")), "id", "left")
+            longer = levels[length - 1]
+            parts = longer.select(F.col("first").alias("key"), "n").union(longer.select(F.col("last").alias("key"), "n"))
+            phrases = phrases.join(parts.groupBy("key").agg(F.max("n").alias("within")), "key", "left")
             phrases = phrases.filter("within is null or within < n")
         corpus = shards.groupBy("lang").agg(F.sum("n_words").alias("corpus"))
         cut = phrases.join(corpus, "lang").withColumn("cut", weakest_cut(length))
-        found.append(cut.select("lang", "phrase", F.col("n").alias("a"), "cut.l", "cut.r", F.col("corpus").alias("n"), "cut.score"))
+        found.append(cut.select("lang", F.array_join("words", " ").alias("phrase"), F.col("n").alias("a"), "cut.l", "cut.r", F.col("corpus").alias("n"), "cut.score"))
     whole = found[0]
     for part in found[1:]:
         whole = whole.union(part)
