@@ -93,12 +93,14 @@ class Slice:
         starts = window_starts(sizes, window)
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, self.words), np.uint64, len(self.words))
         least = minimisers(hashes, heavy, window)[starts]
-        new = np.flatnonzero(np.concatenate([[True], (least[1:] != least[:-1]) | (np.diff(starts) > 1)]))
+        firsts = np.cumsum(sizes) - sizes
+        opens = np.zeros(len(self.words), bool)
+        opens[firsts] = True
+        new = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]) | opens[starts])
         inside = np.arange(len(least)) - np.repeat(new, np.diff(np.append(new, len(least))))
         new = np.flatnonzero(inside % LONGEST_RUN == 0)
         self.keys, self.starts = least[new], starts[new]
         self.sizes = np.diff(np.append(new, len(least))) + window - 1
-        firsts = np.cumsum(sizes) - sizes
         self.owners = np.searchsorted(firsts, self.starts, side="right") - 1
         self.places = self.starts - firsts[self.owners] + np.array([at for _, at, _ in parts], np.int64)[self.owners]
         self.names = [name for name, _, _ in parts]
