@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from sourcemill.functions.times import moment
 from sourcemill.functions import jsonx
-from sourcemill.functions.text import WORD_RUN
+from sourcemill.functions.text import word_runs
 from sourcemill.operators.table_ops import left_join_present
 
 MICROS_PER_DAY = 86_400_000_000
@@ -109,19 +109,22 @@ def price_runs(runs: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def _assignments(runs: DataFrame) -> DataFrame:
+    """(id, term, quoted, confidence) of each assignment; ``quoted`` tells whether its quote occurs in the input text."""
     doc = F.try_parse_json(F.col("parsed_capabilities"))
 
     def items(field: str) -> Column:
         return F.coalesce(F.try_variant_get(doc, f"$.{field}", "array<variant>"), F.array().cast("array<variant>"))
 
+    def checked(item: Column) -> Column:
+        quoted = F.instr(F.col("input_text"), F.try_variant_get(item, "$.quote", "string")) > 0
+        return F.struct(
+            F.try_variant_get(item, "$.term", "string").alias("term"),
+            F.coalesce(quoted, F.lit(False)).alias("quoted"),
+            jsonx.number(item, "$.confidence", "decimal(20,10)").alias("confidence"),
+        )
+
     every = F.concat(items("capabilities_passed"), items("capabilities_below"))
-    return runs.select("id", "input_text", F.explode(every).alias("a")).select(
-        "id",
-        "input_text",
-        F.try_variant_get(F.col("a"), "$.term", "string").alias("term"),
-        F.try_variant_get(F.col("a"), "$.quote", "string").alias("quote"),
-        jsonx.number(F.col("a"), "$.confidence", "decimal(20,10)").alias("confidence"),
-    )
+    return runs.select("id", F.inline(F.transform(every, checked)))
 
 
 def gate_assignments(runs: DataFrame, claimable_names: DataFrame) -> DataFrame:
@@ -135,12 +138,7 @@ def gate_assignments(runs: DataFrame, claimable_names: DataFrame) -> DataFrame:
     """
     names = claimable_names.select(F.col("name").alias("term")).distinct().withColumn("_claimable", F.lit(True))
     graded = _assignments(runs).join(names, "term", "left")
-    grounded = (
-        F.coalesce(F.col("_claimable"), F.lit(False))
-        & F.col("input_text").isNotNull()
-        & F.col("quote").isNotNull()
-        & F.coalesce(F.instr(F.col("input_text"), F.col("quote")) > 0, F.lit(False))
-    )
+    grounded = F.coalesce(F.col("_claimable"), F.lit(False)) & F.col("quoted")
     bucket = (
         F.when(grounded & (F.col("confidence") >= F.lit(PASS_CONFIDENCE)), "passed")
         .when(grounded & (F.col("confidence") >= F.lit(BELOW_CONFIDENCE)), "below")
@@ -172,127 +170,43 @@ def gate_assignments(runs: DataFrame, claimable_names: DataFrame) -> DataFrame:
     )
 
 
-def _token_key(col: Column) -> Column:
-    """Lower-cased word runs joined by single spaces: the matching key of a phrase."""
-    return F.array_join(F.transform(F.regexp_extract_all(col, F.lit(WORD_RUN), 0), F.lower), " ")
+# A token with the characters between it and the token before.
+SPACED_TOKEN = r"[^\p{L}\p{N}]*[\p{L}\p{N}]+"
+LEADING_GAP = r"^[^\p{L}\p{N}]+"
+CHUNK_TOKENS = 256
+
+
+def _token(spaced: Column) -> Column:
+    return F.lower(F.regexp_replace(spaced, LEADING_GAP, ""))
+
+
+def token_windows(texts: DataFrame, width: int) -> DataFrame:
+    """(id, at, window): for every token of ``text``, its number and the ``width`` tokens from there on, each with its gap.
+
+    A text is first cut into chunks, which overlap by less than a window, so that the work grows with its length only.
+    """
+    spaced = texts.select("id", F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(SPACED_TOKEN), 0).alias("tokens"))
+    chunk_starts = F.sequence(F.lit(0), F.size("tokens"), F.lit(CHUNK_TOKENS))
+    chunks = F.transform(chunk_starts, lambda at: F.struct(at.alias("start"), F.slice("tokens", at + 1, CHUNK_TOKENS + width - 1).alias("tokens")))
+    chunk = spaced.select("id", F.inline(chunks))
+    places = F.slice(F.sequence(F.lit(0), F.lit(CHUNK_TOKENS)), 1, F.least(F.size("tokens"), F.lit(CHUNK_TOKENS)))
+    windows = F.transform(places, lambda i: F.struct((F.col("start") + i).alias("at"), F.slice("tokens", i + 1, width).alias("window")))
+    return chunk.select("id", F.inline(windows))
 
 
 def tag_capabilities(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """Claimable terms found in queue text, with the first matched words as evidence.
 
-    ``texts`` has (id, text); ``phrases`` has (term, phrase). A phrase matches
-    where its lower-cased token sequence appears contiguously among the
-    text's tokens. Every text position becomes n-gram keys up to the longest
-    phrase, so matching is one equi-join against the phrase table; the text
-    itself is only revisited for the quote of each (id, term).
+    ``texts`` has (id, text); ``phrases`` has (term, phrase). A phrase matches where its lower-cased tokens follow each other
+    in the text. Only tokens that a phrase begins with are looked at further. The evidence is the text from the first
+    character of the earliest match to its last; of several matches there, the longest.
     """
-    keyed = (
-        phrases.select("term", _token_key(F.col("phrase")).alias("gram"))
-        .filter(F.col("gram") != F.lit(""))
-        .withColumn("k", F.size(F.split("gram", " ")))
-        .distinct()
-    )
+    wanted = phrases.select("term", F.transform(word_runs(F.col("phrase")), F.lower).alias("words")).filter(F.size("words") > 0).distinct()
     # One number from the phrase table: the longest phrase in tokens.
-    longest = keyed.select(F.max("k")).first()[0] or 1
-    tokens = texts.filter(F.col("text").isNotNull()).select(
-        "id", F.transform(F.regexp_extract_all(F.col("text"), F.lit(WORD_RUN), 0), F.lower).alias("toks")
-    )
-    n = F.size("toks")
-    grams = tokens.select(
-        "id",
-        F.explode(
-            F.flatten(
-                F.transform(
-                    F.sequence(F.lit(0), n - 1),
-                    lambda i: F.transform(
-                        F.sequence(F.lit(1), F.least(F.lit(longest), n - i)),
-                        lambda k: F.struct(i.alias("i"), k.alias("k"), F.array_join(F.slice("toks", i + 1, k), " ").alias("gram")),
-                    ),
-                )
-            )
-        ).alias("g"),
-    ).filter(F.size("toks") > 0)
-    hits = grams.select("id", "g.i", "g.k", "g.gram").join(keyed, ["gram", "k"])
-    per_term = hits.groupBy("id", "term").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_matches"),
-        F.min(F.struct(F.col("i"), (-F.col("k")).alias("neg_k"))).alias("first"),
-    )
-    with_text = per_term.join(texts.select("id", "text"), "id")
-    return with_text.select("id", "term", quote_of(F.col("text"), F.col("first.i"), -F.col("first.neg_k")).alias("quote"), "n_matches")
-
-
-def _prefix_before_token(text: Column, index: Column) -> Column:
-    """Length of the text before its token number ``index`` (0-based)."""
-    pattern = F.concat(F.lit(r"^(?:[^\p{L}\p{N}]*+[\p{L}\p{N}]++){"), index.cast("string"), F.lit(r"}[^\p{L}\p{N}]*+"))
-    return F.coalesce(F.length(F.regexp_substr(text, pattern)), F.lit(0))
-
-
-def quote_of(text: Column, first: Column, k: Column) -> Column:
-    """Original text from the first character of token ``first`` to the last of token ``first + k - 1``."""
-    start = _prefix_before_token(text, first)
-    last_start = _prefix_before_token(text, first + k - 1)
-    last_len = F.length(F.regexp_substr(F.substring(text, last_start + 1, F.length(text)), F.lit(r"^[\p{L}\p{N}]+")))
-    return F.substring(text, start + 1, last_start + last_len - start)
-
-
-def enrichment_run(
-    inputs: DataFrame,
-    phrases: DataFrame,
-    prices: DataFrame,
-    model: str,
-    prompt_version: str,
-    as_of: dt.datetime,
-) -> DataFrame:
-    """A deterministic extraction run over pending queue rows, logged like model runs.
-
-    ``inputs`` is the output of ``enrichment_inputs``. Vocabulary phrases
-    found in the input text are the passed capabilities, each with its first
-    verbatim quote; a term quoted twice or more gets confidence 0.9 (explicit
-    and specific), once 0.7 (explicit claim). Tokens are word counts, the
-    cost comes from the price table, and the gate follows the same rules as
-    ``gate_assignments``.
-    """
-    tags = tag_capabilities(inputs.select("id", F.col("input_text").alias("text")), phrases)
-    passed = tags.groupBy("id").agg(
-        F.array_sort(
-            F.collect_list(
-                F.struct(
-                    F.col("term"),
-                    F.col("quote"),
-                    F.when(F.col("n_matches") >= 2, F.lit(0.9)).otherwise(F.lit(0.7)).alias("confidence"),
-                )
-            )
-        ).alias("passed")
-    )
-    empty = F.array().cast("array<string>")
-    runs = inputs.join(passed, "id", "left").withColumn("passed", F.coalesce("passed", F.array().cast(passed.schema["passed"].dataType)))
-    parsed = F.to_json(
-        F.struct(
-            F.col("passed").alias("capabilities_passed"),
-            empty.alias("capabilities_below"),
-            empty.alias("unmatched_claims"),
-            empty.alias("certifications"),
-            F.lit(None).cast("string").alias("company_type"),
-            F.lit("").alias("notes"),
-        )
-    )
-    logged = runs.select(
-        F.lit("enrich_batch").alias("staging_table"),
-        F.col("id").alias("staging_row_id"),
-        "input_text",
-        F.to_json(F.struct(F.col("has_staging_text").alias("staging_text"), F.col("has_website_crawl").alias("website_crawl"))).alias("input_sources"),
-        F.lit(model).alias("model"),
-        F.lit(prompt_version).alias("prompt_version"),
-        parsed.alias("parsed_capabilities"),
-        F.when(F.size("passed") > 0, "passed").otherwise("no_signal").alias("gate_result"),
-        F.size(F.regexp_extract_all(F.coalesce("input_text", F.lit("")), F.lit(WORD_RUN), 0)).alias("input_tokens"),
-        F.ceil(F.length(parsed) / 4).cast("int").alias("output_tokens"),
-        F.lit(0).alias("reasoning_tokens"),
-        moment(as_of).cast("timestamp").alias("created_at"),
-    )
-    priced = price_runs(
-        logged.withColumn("id", F.col("staging_row_id")).withColumn("gate_result_note", F.lit(None).cast("string")), prices
-    )
-    return logged.join(priced.withColumnRenamed("id", "staging_row_id"), "staging_row_id").withColumn(
-        "id", F.col("staging_row_id")
-    )
+    longest = wanted.select(F.max(F.size("words"))).first()[0] or 1
+    begun = token_windows(texts, longest).withColumn("head", _token(F.element_at("window", 1)))
+    found = begun.join(wanted.withColumn("head", F.element_at("words", 1)), "head").withColumn("match", F.slice("window", 1, F.size("words")))
+    found = found.filter(F.transform("match", _token) == F.col("words"))
+    quote = F.regexp_replace(F.array_join("match", ""), LEADING_GAP, "")
+    first = F.min(F.struct("at", (-F.size("words")).alias("length"), quote.alias("quote")))
+    return found.groupBy("id", "term").agg(first.alias("first"), F.count("at").alias("n_matches")).select("id", "term", "first.quote", "n_matches")

@@ -145,6 +145,13 @@ def members_from_cards(facts: DataFrame) -> MemberRun:
 MEMBER_COLUMNS = ["registration_no", "company_name", "phone", "address", "website", "raw_html_path", "enrichment_status", "id"]
 
 
+def last_cards(cards: DataFrame) -> DataFrame:
+    """One card per registration_no: the last in page order."""
+    order = ["page_no", "pos"]
+    last = cards.groupBy("registration_no").agg(F.max_by(F.struct(*[c for c in cards.columns if c != "registration_no"]), F.struct(*order)).alias("card"))
+    return last.select("registration_no", "card.*")
+
+
 def upsert_members(target: DataFrame | None, cards: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
     """Merge cards into the staging member table on registration_no; the last card in page order wins."""
     return merge.upsert(

@@ -49,15 +49,3 @@ def tag_capabilities(spark: SparkSession, base_dir: str) -> DataFrame:
 STALE_SOURCES_SQL = load_sql("stale_sources")
 ENRICHMENT_INPUTS_SQL = load_sql("enrichment_inputs")
 PRICE_RUNS_SQL = load_sql("price_runs")
-
-
-RUN_MODEL = "keyword_tagger"
-RUN_PROMPT = "v2"
-
-
-def enrichment_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A deterministic extraction run over every pending queue row, logged as model runs."""
-    inputs = enrichment.enrichment_inputs(read_table(spark, base_dir, "enrich_batch"), read_table(spark, base_dir, "site_cache"))
-    vocabulary = vocab.build_vocabulary(read_table(spark, base_dir, "cap_terms"))
-    phrases = vocab.vocabulary_phrases(vocabulary, claimable_only=True)
-    return enrichment.enrichment_run(inputs, phrases, enrichment.price_table(spark), RUN_MODEL, RUN_PROMPT, AS_OF)

@@ -3,17 +3,18 @@
 Pages arrive as files in any order and in batches of any size. Each
 micro-batch parses only its own pages into facts (page labels, profile
 links, parsed profile records, member cards) and appends them under the
-state folder, partitioned by batch id. The staging table is then rebuilt from
-all facts seen so far:
+state folder, partitioned by batch id. What changes is then merged into the
+last version of the staging table, which keeps the ids and statuses of its rows:
 
 * listings: only categories touched by the batch are re-selected and
   replaced in the previous snapshot, so a late listing page still decides
   selection and an older profile fetch never replaces a newer one;
-* members: the page cutoff spans the whole member list, so the table is
-  re-derived from the card facts (no HTML is parsed again).
+* members: the page cutoff spans the whole member list, so members are
+  re-derived from the card facts (no HTML is parsed again) and compared with
+  the table.
 
-Every write goes to a folder named by the batch id and is overwritten when
-that batch is replayed, so a replay after a stop leaves the table unchanged.
+Only buckets with a changed row are written. Every write goes to a folder named
+by the batch id and is overwritten when that batch is replayed, so a replay after a stop leaves the table unchanged.
 The stream's own checkpoint lets a restart resume after the last committed
 batch.
 """
@@ -26,8 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sourcemill.functions.times import moment
-from sourcemill.operators import listings, members, merge
+from sourcemill.operators import listings, members
+from sourcemill.streaming import snapshots
 
 LISTING_OUTPUT = ["profile_id", "source_category_id", "company_name", "website", "phone", "contact_email", "raw_html_path"]
 MEMBER_OUTPUT = ["registration_no", "company_name", "phone", "address", "website"]
@@ -53,28 +54,10 @@ def _facts_upto(spark: SparkSession, folder: str, batch_id: int, schema: T.Struc
     return spark.read.schema(schema).parquet(folder).filter(F.col("batch_id") <= batch_id).drop("batch_id")
 
 
-def _save_snapshot(table: DataFrame, state: str, batch_id: int) -> None:
-    """Write the table as it stands after a batch to a folder of its own, which holds a file with the schema even if
-    the table is empty. A replay overwrites it."""
-    table.write.mode("overwrite").parquet(f"{state}/snapshots/{batch_id}")
-
-
-def _latest_before(spark: SparkSession, state: str, batch_id: int) -> DataFrame | None:
-    """The snapshot of the last finished batch before ``batch_id``, or None if there is no such batch.
-
-    Only a missing folder means that; any other failure to read fails the batch.
-    """
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{state}/snapshots")
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not files.exists(folder):
-        return None
-    names = [status.getPath().getName() for status in files.listStatus(folder)]
-    done = [int(n) for n in names if n.removeprefix("-").isdecimal() and int(n) < batch_id and files.exists(_child(spark, folder, f"{n}/_SUCCESS"))]
-    return spark.read.parquet(f"{state}/snapshots/{max(done)}") if done else None
-
-
-def _child(spark: SparkSession, folder, name: str):
-    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, name)
+def table_before(spark: SparkSession, state: str, batch_id: int) -> DataFrame | None:
+    """The staging table after the last finished batch before ``batch_id``, or None if there is no such batch."""
+    version = snapshots.latest_before(spark, state, batch_id)
+    return None if version is None else snapshots.read_version(spark, state, version)
 
 
 def listing_batch(spark: SparkSession, batch: DataFrame, state: str, batch_id: int, as_of: dt.datetime) -> None:
@@ -101,33 +84,18 @@ def listing_batch(spark: SparkSession, batch: DataFrame, state: str, batch_id: i
         links=all_links.join(touched, "category_id", "left_semi"),
         profiles=all_profiles,
     )
-    rows = listings.assemble_listings(scoped).rows
-    previous = _latest_before(spark, state, batch_id)
-    if previous is None:
-        table, _ = listings.upsert_listings(None, rows, as_of)
-    else:
-        keep = previous.join(touched.withColumnRenamed("category_id", "source_category_id"), "source_category_id", "left_anti")
-        carried = previous.select("profile_id", "source_category_id", "id", "enrichment_status")
-        refreshed = rows.join(carried, listings.LISTING_KEYS, "left")
-        known = refreshed.filter(F.col("id").isNotNull()).withColumn("scraped_at", moment(as_of).cast("timestamp"))
-        fresh = refreshed.filter(F.col("id").isNull()).drop("id", "enrichment_status").withColumn(
-            "enrichment_status", F.lit("pending")
-        )
-        fresh = merge.assign_ids(previous, fresh, order_by=listings.LISTING_KEYS).withColumn("scraped_at", moment(as_of).cast("timestamp"))
-        table = keep.unionByName(known.drop("_fetched_at"), allowMissingColumns=True).unionByName(
-            fresh.drop("_fetched_at"), allowMissingColumns=True
-        )
-    _save_snapshot(table, state, batch_id)
+    rows = listings.assemble_listings(scoped).rows.drop("_fetched_at")
+    scope = touched.select(F.col("category_id").alias("source_category_id"))
+    snapshots.write_version(state, batch_id, rows, listings.LISTING_KEYS, "source_category_id", as_of, scope)
 
 
 def member_batch(spark: SparkSession, batch: DataFrame, state: str, batch_id: int, as_of: dt.datetime) -> None:
-    """Fold one micro-batch of member pages into the card facts and rebuild the member table."""
+    """Fold one micro-batch of member pages into the card facts and the member table."""
     cards = members.member_facts(batch)
     card_schema = _append(cards, f"{state}/facts/member_cards", batch_id)
     all_cards = _facts_upto(spark, f"{state}/facts/member_cards", batch_id, card_schema)
-    run = members.members_from_cards(all_cards)
-    table, _ = members.upsert_members(None, run.cards, as_of)
-    _save_snapshot(table, state, batch_id)
+    rows = members.last_cards(members.members_from_cards(all_cards).cards)
+    snapshots.write_version(state, batch_id, rows, ["registration_no"], "registration_no", as_of)
 
 
 def _stream_location(spark: SparkSession, source: str) -> tuple[str, str | None]:
@@ -162,9 +130,9 @@ def _run_stream(
         .start()
     )
     query.awaitTermination()
-    if _latest_before(spark, state, 1 << 62) is None:  # no file has arrived yet: the table is empty
+    if table_before(spark, state, 1 << 62) is None:  # no file has arrived yet: the table is empty
         handler(spark, spark.createDataFrame([], schema), state, -1, as_of)
-    return _latest_before(spark, state, 1 << 62)
+    return table_before(spark, state, 1 << 62)
 
 
 def incremental_listing_ingest(
