@@ -25,10 +25,10 @@ def is_number(value: Column) -> Column:
 
 
 def whole_number(doc: Column, path: str, target: str = "int") -> Column:
-    """A field that holds a JSON number with no fraction; text, fractions and
-    values out of range give NULL."""
-    value = F.try_variant_get(doc, path, "variant")
-    return F.when(kind(value).isin(*INTEGER_KINDS), F.try_variant_get(value, "$", target))
+    """A field that holds a JSON number with no fraction, such as 900 or 900.0; text,
+    fractions and values out of range give NULL."""
+    exact = number(doc, path, "decimal(38,18)")
+    return F.when(exact == F.floor(exact), F.try_variant_get(doc, path, target))
 
 
 def number(doc: Column, path: str, target: str) -> Column:
@@ -43,9 +43,9 @@ def boolean(doc: Column, path: str) -> Column:
 
 
 def string_list(doc: Column, path: str) -> Column:
-    """A list whose elements are all strings; anything else gives NULL."""
+    """A list whose elements are all strings, or an empty one; anything else gives NULL."""
     value = F.try_variant_get(doc, path, "variant")
-    return F.when(kind(value) == F.lit("ARRAY<STRING>"), F.try_variant_get(value, "$", "array<string>"))
+    return F.when(kind(value).isin("ARRAY<STRING>", "ARRAY<VOID>"), F.try_variant_get(value, "$", "array<string>"))
 
 
 def canonical(col: Column) -> Column:
