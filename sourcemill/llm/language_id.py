@@ -111,7 +111,7 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from about ``per_language`` labelled rows of each language.
 
-    Rows without a label, or without a letter in their text, teach nothing. Only the sampled rows' n-gram sets, at most
+    Copies of a text count once. Rows without a label, or without a letter in their text, teach nothing. Only the sampled rows' n-gram sets, at most
     2^16 numbers each, reach the driver.
     """
     rows = documents.select(F.col(text).alias("text"), F.col(label).alias("label")).filter("text is not null and label is not null")
@@ -122,7 +122,7 @@ def fit_language_model(
         for batch in batches:
             yield batch.map(grams_of)
 
-    sample = bounded_sample(rows, "label", per_language, "text").select("label", gram_set("text").alias("grams"))
+    sample = bounded_sample(rows, "label", per_language, "text").dropDuplicates(["label", "text"]).select("label", gram_set("text").alias("grams"))
     found = sorted((row.label, row.grams) for row in sample.collect() if row.grams)
     return train([x for x, _ in found], [np.array(x, np.int32) for _, x in found], landmarks_per_language, ridge)
 

@@ -104,14 +104,15 @@ def mixed(documents: DataFrame, carried: list[str] | None = None, shards: int =
     size: its words (NULL text: 0). source_size, target: words that its source has, and should give. taken: words that the
     mix takes, repeats counted; a source's sum is its target to the word. copies: (shard, place) of each copy, the last of
     which is cut where ``taken`` isn't a multiple of ``size``. Repeated rows count as documents of their own.
+    Rows are told apart by id and text, so that a NULL or repeated id is like any other.
     """
     blocks_each = max(shards, math.ceil(documents.count() / block_documents))  # a source of one block would lie in one shard
     rows = documents.select(
         F.struct(*[F.col(f"`{c}`") for c in carried or documents.columns]).alias("row"),
-        F.col("doc_id").alias("doc"),
+        F.xxhash64("doc_id", "text").alias("doc"),  # ids may be missing or repeat
         F.col("source").alias("source"),
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key"),
-        F.pmod(F.xxhash64(F.lit(SEED), "doc_id"), F.lit(blocks_each)).alias("block"),
+        F.pmod(F.xxhash64(F.lit(SEED), "doc_id", "text"), F.lit(blocks_each)).alias("block"),
         word_count(F.col("text")).alias("size"),
     )
     blocks = saved(rows.groupBy("source_key", "block").agg(F.sum("size").alias("block_size"), F.first("source").alias("source")))

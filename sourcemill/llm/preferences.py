@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEARNED_ROLE = "assistant"
-PART_TURNS = 512  # turn numbers in one output row, so that no conversation is too long for one
 LAST = (1 << 62) - 1  # the place of a turn without a number
 
 
@@ -35,13 +34,12 @@ def segments(turns: Column) -> Column:
 
 
 def preference_examples(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
-    """(conv_id, part, prompt, chosen, rejected) for each conversation found on either side.
+    """(conv_id, prompt, chosen, rejected): one row for each conversation found on either side, however long.
 
     Both tables have conv_id, turn, role and text. ``prompt`` is text; ``chosen`` and ``rejected`` are lists of (text,
     learned). Conversations that are the same throughout have a prompt and two empty completions; one that is on one side
     only has no prompt. Turns are ordered by number, those without one last, and turns with the same number by role and
-    text; a repeated row counts once. Turns without a conv_id are left out. A conversation has one row, ``part`` 0, for
-    every 512 turn numbers: join the parts in order.
+    text; a repeated row counts once. Turns without a conv_id are left out.
     """
     columns = ["conv_id", F.coalesce(F.col("turn").cast("long"), F.lit(LAST)).alias("place"), F.struct("role", "text").alias("said")]
     sides = chosen.select(*columns, F.lit(True).alias("is_chosen")).union(rejected.select(*columns, F.lit(False).alias("is_chosen")))
@@ -49,13 +47,12 @@ def preference_examples(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     turns = sides.filter("conv_id is not null").groupBy("conv_id", "place").agg(said(F.col("is_chosen")).alias("yes"), said(~F.col("is_chosen")).alias("no"))
     cuts = turns.filter("yes != no").groupBy("conv_id").agg(F.min("place").alias("cut"))
     shared = F.coalesce(F.col("place") < F.col("cut"), F.lit(True)).alias("shared")
-    parted = turns.join(cuts, "conv_id", "left").select("conv_id", F.floor(F.col("place") / PART_TURNS).alias("part"), F.struct("place", shared, "yes", "no").alias("turn"))
-    listed = parted.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    parted = turns.join(cuts, "conv_id", "left").select("conv_id", F.struct("place", shared, "yes", "no").alias("turn"))
+    listed = parted.groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     common = F.flatten(F.transform(F.filter("turns", lambda t: t["shared"]), lambda t: t["yes"]))
     later = F.filter("turns", lambda t: ~t["shared"])
     return listed.select(
         "conv_id",
-        "part",
         F.array_join(F.transform(common, lambda t: F.concat(turn_start(t["role"]), turn_text(t["text"]))), "").alias("prompt"),
         segments(F.flatten(F.transform(later, lambda t: t["yes"]))).alias("chosen"),
         segments(F.flatten(F.transform(later, lambda t: t["no"]))).alias("rejected"),

@@ -24,7 +24,7 @@ ORDINARY = (
     r"^\s*(?:#{1,6}|[*>])\s|(?<![*\p{L}\p{N}])(\*{1,3})(?=[^\s*])([^*]*+)(?<=\S)\1(?![*\p{L}\p{N}])|[$#](?=\d)|(?<=\d)\s?%(?!%)|"
     r"(?<=[\p{L}\p{N}])\s?&\s?(?=[\p{L}\p{N}])|(?<=\s)[<>](?=\s)"
 )
-# Phrases of web and legal boilerplate; a short line fails when they make up at least half of it.
+# Phrases of web and legal boilerplate; a line fails when they make up at least half of it.
 PHRASES = (
     r"(©|copyright )[^\n]{0,60}?(all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados)|"
     # English
@@ -47,7 +47,6 @@ PHRASES = (
     "(ir|saltar) al contenido|volver arriba|compartir este artículo|síguenos|desarrollado por"
 )
 BOILERPLATE = rf"(?iu)(?<![\p{{L}}\p{{N}}])({PHRASES})(?![\p{{L}}\p{{N}}])"
-BOILERPLATE_MOST_CHARS = 200
 # A menu in one line: three or more short entries with the same separator between them, which make up at least half of it.
 # Quotation marks alternate, and so don't count; nor do middle dots within a word.
 SEPARATORS = "|•›»«‹→>·\t"
@@ -86,8 +85,7 @@ def line_fails(line: Column) -> Column:
     # The cheap test first: few lines need the costly one.
     symbolic = (marks(line) >= most(SYMBOLS_SHARE)) & (marks(F.regexp_replace(line, ORDINARY, "$2")) >= most(SYMBOLS_SHARE))
     menu = (marks(line, SEPARATORS) >= 2) & mostly(line, MENU)
-    boilerplate = (F.length(line) <= BOILERPLATE_MOST_CHARS) & mostly(line, BOILERPLATE)
-    return symbolic | (shouts >= most(MARKS_SHARE)) | menu | boilerplate
+    return symbolic | (shouts >= most(MARKS_SHARE)) | menu | mostly(line, BOILERPLATE)
 
 
 def repeated_words(hashes: Column) -> Column:

@@ -118,7 +118,7 @@ class ClauseScorer:
         for hit in self.any_hit.finditer(low):
             if hit.start() < done:
                 continue
-            start = max(low.rfind(mark, 0, hit.start()) for mark in ".;:!?\n") + 1
+            start = max(done - 1, *(low.rfind(mark, done, hit.start()) for mark in ".;:!?\n")) + 1
             clause = CLAUSE.match(low, start)
             done = clause.end()
             total += self.clause(clause[0])

@@ -113,11 +113,24 @@ def test_preferences_share_their_first_turns(spark):
     assert preference_examples(good.limit(0), bad.limit(0)).count() == 0
 
 
-def test_long_conversations_come_in_parts(spark):
-    rows = turns(spark, [(1, i, "user", str(i)) for i in range(1100)])
-    parts = preference_examples(rows, rows).orderBy("part").collect()
-    assert [p.part for p in parts] == [0, 1, 2]
-    assert "".join(p.prompt for p in parts) == "".join(f"<|user|>\n{i}<|end|>\n" for i in range(1100))
+def test_a_long_conversation_has_one_row(spark):
+    shared = [(1, i, "user", str(i)) for i in range(3000)]
+    found = preference_examples(turns(spark, [*shared, (1, 3000, "assistant", "yes")]), turns(spark, [*shared, (1, 3000, "assistant", "no")])).collect()
+    assert len(found) == 1 and found[0].prompt == "".join(f"<|user|>\n{i}<|end|>\n" for i in range(3000))
+    assert [[s.text for s in side if s.learned] for side in (found[0].chosen, found[0].rejected)] == [["yes<|end|>\n"], ["no<|end|>\n"]]
+
+
+def test_language_sample_counts_copies_once(spark):
+    rows = spark.range(20_000).selectExpr("id doc_id", "'the same words again' text", "'one' lang")
+    other = spark.createDataFrame([(-1, "ein anderer text", "two")], "doc_id long, text string, lang string")
+    model = language_id.fit_language_model(rows.union(other), per_language=20_000)
+    assert model.landmarks.shape[1] <= 2
+
+
+def test_mix_tells_repeated_and_missing_ids_apart(spark):
+    rows = spark.createDataFrame([(i, " ".join(["w"] * n), s) for s in ("a", "b") for n in range(1, 60) for i in (None, 7)], "doc_id long, text string, source string")
+    runs = [sorted(map(str, mixing.mixed(x).select("row.source", "size", "taken", "copies").collect())) for x in (rows, rows.repartition(7))]
+    assert runs[0] == runs[1] and len(runs[0]) == 236
 
 
 def plain_fingerprint(text):
