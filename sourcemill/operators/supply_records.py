@@ -7,7 +7,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sourcemill.operators import merge
+from sourcemill.operators.identity import audit_diff
 from sourcemill.operators.search import current_certifications, live
+from sourcemill.operators.table_ops import touch_updated
 
 # The controlled certificate types.
 CERTIFICATE_TYPES = (
@@ -33,6 +36,32 @@ def certificate_types(certs: DataFrame) -> DataFrame:
     return certs.select("id", F.coalesce(found, "cert_type").alias("cert_type"), found.isNotNull().alias("is_listed"), F.coalesce(found != F.col("cert_type"), F.lit(False)).alias("changed"))
 
 
+def with_certificate_types(certs: DataFrame, as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """The certificates in the controlled spelling, changed ones stamped as updated, and one audit row for each of those."""
+    types = certificate_types(certs)
+    stamped = touch_updated(certs, types.filter("changed"), ["id"], as_of)
+    rewritten = stamped.withColumn("cert_type", F.coalesce(controlled_type(F.col("cert_type")), "cert_type"))
+    rewritten = rewritten.select(*[F.col(field.name).cast(field.dataType) for field in certs.schema])
+    return rewritten, audit_diff(certs, rewritten, "id", ["cert_type"], "firm_certs", "certificate_types")
+
+
+def unlisted_types(certs: DataFrame) -> DataFrame:
+    """(cert_type, certificates): the types without a controlled spelling, most frequent first."""
+    unlisted = certificate_types(certs).filter("not is_listed").groupBy("cert_type").agg(F.count("id").alias("certificates"))
+    return unlisted.orderBy(F.col("certificates").desc(), "cert_type")
+
+
+def source_tables(pairs: DataFrame, known: DataFrame | None, as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """The table of sources, one row and id per URL, and the links (company_id, source_id), from the result of ``supplier_sources``.
+
+    Sources in ``known``, the table of the run before, keep their ids.
+    """
+    urls = pairs.select("url", "source_type", "companies_found").distinct()
+    sources, _ = merge.upsert(known, urls, keys=["url"], seq=["source_type"], stamp=("updated_at", as_of))
+    sources = sources.select("id", "url", "source_type", "companies_found", "updated_at").checkpoint(eager=True)
+    return sources, pairs.join(sources.select("url", F.col("id").alias("source_id")), "url").select("company_id", "source_id")
+
+
 def supplier_sources(firms: DataFrame, caps: DataFrame, certs: DataFrame) -> DataFrame:
     """(company_id, url, source_type, companies_found): the pages that live suppliers, and their live claims and
     certificates, name as their source."""

@@ -32,6 +32,12 @@ def category_index(spark: SparkSession, base_dir: str) -> DataFrame:
     return listings.category_index(pages)
 
 
+def run_category_index(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
+    """Write the category index as one JSON object to a new folder, and return it as read back from there."""
+    side_files.write_category_index(category_index(spark, base_dir), path)
+    return side_files.read_category_index(spark, path)
+
+
 def category_renumbering(spark: SparkSession, base_dir: str) -> DataFrame:
     """Saved category listings whose label has another id in the category index now, or none."""
     return listings.category_renumbering(dir_pages(spark, base_dir))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sourcemill.operators import acceptance, claims, enriched_load, supply_records
 from sourcemill.operators import vocabulary as vocab
+from sourcemill.plans.firm_jobs import append_to_audit_log
 from sourcemill.sources.tables import read_table, table_path
 
 PROFILE_DATE = dt.date(2024, 1, 31)
@@ -45,6 +46,23 @@ def certificate_types(spark: SparkSession, base_dir: str) -> DataFrame:
     return supply_records.certificate_types(read_table(spark, base_dir, "firm_certs"))
 
 
+def run_certificate_types(spark: SparkSession, base_dir: str, out_dir: str, as_of: dt.datetime) -> DataFrame:
+    """Write the certificates in the controlled spelling and audit rows of what changed. Returns the types outside the list."""
+    certs = read_table(spark, base_dir, "firm_certs")
+    rewritten, audit = supply_records.with_certificate_types(certs, as_of)
+    rewritten.write.parquet(table_path(out_dir, "firm_certs"))
+    append_to_audit_log(audit, out_dir)
+    return supply_records.unlisted_types(certs)
+
+
+def run_supplier_sources(spark: SparkSession, base_dir: str, out_dir: str, as_of: dt.datetime, last_dir: str | None = None) -> None:
+    """Write the tables ``sources`` and ``firm_sources``. Sources that the run before wrote to ``last_dir`` keep their ids."""
+    known = read_table(spark, last_dir, "sources") if last_dir else None
+    sources, links = supply_records.source_tables(supplier_sources(spark, base_dir), known, as_of)
+    sources.write.parquet(table_path(out_dir, "sources"))
+    links.write.parquet(table_path(out_dir, "firm_sources"))
+
+
 def supplier_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """The web pages that each live supplier's data came from."""
     return supply_records.supplier_sources(*(read_table(spark, base_dir, name) for name in ("firms", "firm_caps", "firm_certs")))
