@@ -24,7 +24,7 @@ ORDINARY = (
     r"^\s*(?:#{1,6}|[*>])\s|(?<![*\p{L}\p{N}])(\*{1,3})(?=[^\s*])([^*]*+)(?<=\S)\1(?![*\p{L}\p{N}])|[$#](?=\d)|(?<=\d)\s?%(?!%)|"
     r"(?<=[\p{L}\p{N}])\s?&\s?(?=[\p{L}\p{N}])|(?<=\s)[<>](?=\s)"
 )
-# Phrases of web and legal boilerplate; a line fails when they make up at least half of it.
+# Phrases of web and legal boilerplate, in lower case; a line fails when they make up at least half of it.
 PHRASES = (
     r"(©|copyright )[^\n]{0,60}?(all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados)|"
     # English
@@ -46,7 +46,7 @@ PHRASES = (
     "aviso legal|habilitar javascript|ha(ga|z) clic aquí|leer más|seguir leyendo|regístr(ate|ese)|iniciar sesión|suscríb(ete|ase)|"
     "(ir|saltar) al contenido|volver arriba|compartir este artículo|síguenos|desarrollado por"
 )
-BOILERPLATE = rf"(?iu)(?<![\p{{L}}\p{{N}}])({PHRASES})(?![\p{{L}}\p{{N}}])"
+BOILERPLATE = rf"(?<![\p{{L}}\p{{N}}])({PHRASES})(?![\p{{L}}\p{{N}}])"
 # A menu in one line: three or more short entries with the same separator between them, which make up at least half of it.
 # Quotation marks alternate, and so don't count; nor do middle dots within a word.
 SEPARATORS = "|•›»«‹→>·\t"
@@ -85,7 +85,7 @@ def line_fails(line: Column) -> Column:
     # The cheap test first: few lines need the costly one.
     symbolic = (marks(line) >= most(SYMBOLS_SHARE)) & (marks(F.regexp_replace(line, ORDINARY, "$2")) >= most(SYMBOLS_SHARE))
     menu = (marks(line, SEPARATORS) >= 2) & mostly(line, MENU)
-    return symbolic | (shouts >= most(MARKS_SHARE)) | menu | mostly(line, BOILERPLATE)
+    return symbolic | (shouts >= most(MARKS_SHARE)) | menu | mostly(F.lower(line), BOILERPLATE)
 
 
 def repeated_words(hashes: Column) -> Column:
@@ -97,7 +97,6 @@ def repeated_words(hashes: Column) -> Column:
 def measured(documents: DataFrame) -> DataFrame:
     """Each row as ``row``, with the measures and the verdict beside it, so that no column name can clash."""
     text = F.coalesce(F.col("row.text"), F.lit(""))
-    spaces = "[" + ASCII_SPACE + "]+"
     span = F.lit(WINDOW_WORDS)
     staged = (
         documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
@@ -126,7 +125,7 @@ def measured(documents: DataFrame) -> DataFrame:
     judged = (
         staged.withColumn("n_repeat_words", covered)
         .drop("sorted")
-        .withColumn("word_chars", F.length(F.regexp_replace(text, spaces, "")).cast("long"))
+        .withColumn("word_chars", F.length(F.translate(text, ASCII_SPACE, "")).cast("long"))
         .withColumn("n_symbols", marks(text).cast("long"))
         .withColumn("lines", F.split(text, "\n"))
         .withColumn("full_lines", F.filter("lines", lambda x: x.rlike("[^" + ASCII_SPACE + "]")))
