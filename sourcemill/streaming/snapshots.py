@@ -99,10 +99,9 @@ def write_version(
     new = rows.select(*keys, F.struct(*fields).alias("new"))
     known = old.select(*keys, F.struct(*fields).alias("old"), "id", "enrichment_status", "scraped_at")
     both = new.join(known, keys, "full_outer").withColumn("bucket", _bucket(bucket_by, buckets))
-    both = both.withColumn("same", F.col("new").eqNullSafe(F.col("old"))).persist()  # three steps read it
+    both = both.withColumn("same", F.col("new").eqNullSafe(F.col("old"))).checkpoint(eager=True)  # three steps read it
     changed = _numbers(both.filter("not same"))
     filled = _write_buckets(f"{state}/snapshots/{version}", both, changed, keys, before.largest_id, as_of) if changed else {}
-    both.unpersist()
     manifest = {
         "holders": {b: v for b, v in before.holders.items() if b not in changed} | {b: version for b in filled},
         "largest_id": max([before.largest_id, *filled.values()]),
