@@ -24,6 +24,19 @@ def is_number(value: Column) -> Column:
     return k.isin(*NUMBER_KINDS) | k.startswith("DECIMAL")
 
 
+def is_whole(value: Column) -> Column:
+    """Whether a value is a number without a fraction, of any size; 400.0 is one."""
+    double = F.try_variant_get(value, "$", "double")
+    in_decimals = kind(value).startswith("DECIMAL") & ~F.try_variant_get(value, "$", "string").rlike(r"\.0*[1-9]")
+    return (kind(value) == "BIGINT") | in_decimals | (kind(value).isin("DOUBLE", "FLOAT") & (double == F.floor(double)))
+
+
+def list_of(doc: Column, path: str, test, target: str) -> Column:
+    """A list whose elements all pass ``test``, cast to ``target``; anything else gives NULL."""
+    items = F.when(kind(F.try_variant_get(doc, path, "variant")).startswith("ARRAY"), F.try_variant_get(doc, path, "array<variant>"))
+    return F.when(F.forall(items, lambda x: F.coalesce(test(x), F.lit(False))), F.transform(items, lambda x: F.try_variant_get(x, "$", target)))
+
+
 def whole_number(doc: Column, path: str, target: str = "int") -> Column:
     """A field that holds a JSON number with no fraction, such as 900 or 900.0; text,
     fractions and values out of range give NULL."""

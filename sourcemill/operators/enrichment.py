@@ -66,6 +66,28 @@ def enrichment_inputs(queue: DataFrame, cache: DataFrame) -> DataFrame:
     )
 
 
+def enrichment_plan(queue: DataFrame, cache: DataFrame, runs: DataFrame, prompt_version: str) -> DataFrame:
+    """(id, reason, last_run_id): the queued companies with a text that need a model run.
+
+    The last run decides: there is none, it failed, it used another prompt, or the site text is newer than it. Companies
+    whose run is in progress are left out.
+    """
+    sites = cache.filter(F.col("markdown").isNotNull() & (F.col("fetch_status") == "ok")).select(F.col("url").alias("website"), "fetched_at", F.lit(True).alias("has_site"))
+    waiting = queue.filter("enrichment_status != 'in_progress'").select("id", "website", F.col("staging_text").isNotNull().alias("has_text"))
+    texts = left_join_present(waiting, sites, "website").filter("has_text or has_site").select("id", "fetched_at")
+    # A run without a time counts as the latest.
+    newest = F.max_by(F.struct("id", "gate_result", "prompt_version", "created_at"), F.struct(F.col("created_at").isNull(), "created_at", "id"))
+    last = runs.groupBy(F.col("staging_row_id").alias("row_id")).agg(newest.alias("last"))
+    reason = (
+        F.when(F.col("last.id").isNull(), "never_run")
+        .when(F.col("last.gate_result").isNull() | F.col("last.gate_result").isin(*KEPT_GATES), "failed")
+        .when(~F.col("last.prompt_version").eqNullSafe(prompt_version), "other_prompt")
+        .when(F.col("fetched_at") > F.col("last.created_at"), "new_text")
+    )
+    planned = texts.join(last, texts["id"] == last["row_id"], "left")
+    return planned.select("id", reason.alias("reason"), F.col("last.id").alias("last_run_id")).filter("reason is not null")
+
+
 # Prices in USD per million tokens: model, input price, output price.
 MODEL_PRICES = [
     ("model_a", "0.15", "0.60"),

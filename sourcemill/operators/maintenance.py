@@ -1,19 +1,16 @@
-"""Table maintenance: hard-deleting soft-deleted firms under the foreign-key rules.
-
-Deleting a firm cascades to its sites, capability claims, certificates and
-leads; deleting a site clears ``facility_id`` in the claims and certificates
-that remain. Each rule is an anti or semi join on the key, so the purge is a
-handful of shuffles whatever the table sizes.
-"""
+"""Table maintenance: hard-deleting soft-deleted firms and users under the foreign-key rules, with an audit trail."""
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sourcemill.operators.table_ops import left_join_present
+from sourcemill.operators.delete_rules import Deletion, plan_delete
+from sourcemill.operators.table_ops import touch_updated
 
 
 @dataclass
@@ -24,9 +21,8 @@ class SupplierTables:
     certs: DataFrame
     leads: DataFrame
 
-
-def _report(df: DataFrame, table: str, action: str) -> DataFrame:
-    return df.select(F.lit(table).alias("table_name"), F.col("id").cast("bigint").alias("row_id"), F.lit(action).alias("action"))
+    def named(self) -> dict[str, DataFrame]:
+        return {"firms": self.firms, "firm_sites": self.sites, "firm_caps": self.caps, "firm_certs": self.certs, "leads": self.leads}
 
 
 def purge_deleted_firms(tables: SupplierTables) -> tuple[SupplierTables, DataFrame]:
@@ -38,47 +34,36 @@ def purge_deleted_firms(tables: SupplierTables) -> tuple[SupplierTables, DataFra
     already soft-deleted are treated like live ones; rows pointing at missing
     parents are left alone.
     """
-    gone_firms = tables.firms.filter(F.col("deleted_at").isNotNull()).select("id")
-    gone_ids = gone_firms.select(F.col("id").alias("company_id"))
-
-    def split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return df.join(gone_ids, "company_id", "left_anti"), df.join(gone_ids, "company_id", "left_semi")
-
-    sites_kept, sites_gone = split(tables.sites)
-    caps_kept, caps_gone = split(tables.caps)
-    certs_kept, certs_gone = split(tables.certs)
-    leads_kept, leads_gone = split(tables.leads)
-
-    gone_sites = sites_gone.select(F.col("id").alias("facility_id"), F.lit(True).alias("_site_gone"))
-
-    def clear_sites(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-        flagged = left_join_present(df, gone_sites, "facility_id")
-        cleared = flagged.filter(F.col("_site_gone").isNotNull())
-        table = flagged.withColumn(
-            "facility_id", F.when(F.col("_site_gone").isNotNull(), F.lit(None).cast("bigint")).otherwise(F.col("facility_id"))
-        ).drop("_site_gone")
-        return table.select(*df.columns), cleared
-
-    caps_next, caps_cleared = clear_sites(caps_kept)
-    certs_next, certs_cleared = clear_sites(certs_kept)
-
-    report = (
-        _report(gone_firms, "firms", "deleted")
-        .unionByName(_report(sites_gone, "firm_sites", "deleted"))
-        .unionByName(_report(caps_gone, "firm_caps", "deleted"))
-        .unionByName(_report(certs_gone, "firm_certs", "deleted"))
-        .unionByName(_report(leads_gone, "leads", "deleted"))
-        .unionByName(_report(caps_cleared, "firm_caps", "facility_cleared"))
-        .unionByName(_report(certs_cleared, "firm_certs", "facility_cleared"))
-    )
-    nxt = SupplierTables(
-        firms=tables.firms.filter(F.col("deleted_at").isNull()),
-        sites=sites_kept,
-        caps=caps_next,
-        certs=certs_next,
-        leads=leads_kept,
-    )
-    return nxt, report
+    named = tables.named()
+    deletion = plan_delete(named, "firms", tables.firms.filter(F.col("deleted_at").isNotNull()).select("id"))
+    return SupplierTables(*[deletion.apply(name, table) for name, table in named.items()]), deletion.report(named, cleared="facility_cleared")
+
+
+def plan_user_purge(tables: Mapping[str, DataFrame]) -> Deletion:
+    """The purge of users with a deletion time: their ownership claims and buyer profiles go too, and leads and searches
+    lose their buyer. Users who verified or reviewed something that stays are held back."""
+    return plan_delete(tables, "users", tables["users"].filter(F.col("deleted_at").isNotNull()).select("id"))
+
+
+def after_user_purge(deletion: Deletion, name: str, table: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """A table after the purge of users, with changed rows stamped as updated where the table keeps that time."""
+    after = deletion.apply(name, table)
+    if not deletion.cleared_columns(name) or "updated_at" not in table.columns:
+        return after
+    stamped = touch_updated(after, deletion.cleared(name, table).select(F.col("row_id").alias("id")), ["id"], as_of)
+    return stamped.select(*[F.col(field.name).cast(field.dataType) for field in table.schema])
+
+
+def deleted_values(rows: DataFrame, table: str, columns: list[str] | None = None) -> DataFrame:
+    """(table_name, row_id, field, old_value) of each value in ``columns``, or in all but the id. NULL values leave no row."""
+    lists = {field.name for field in rows.schema if field.dataType.typeName() == "array"}
+    named = columns or [c for c in rows.columns if c != "id"]
+    values = [F.struct(F.lit(c).alias("field"), (F.to_json(c) if c in lists else F.col(c).cast("string")).alias("old_value")) for c in named]
+    return rows.select(F.lit(table).alias("table_name"), F.col("id").alias("row_id"), F.inline(F.array(*values))).filter("old_value is not null")
+
+
+def as_audit_rows(values: DataFrame) -> DataFrame:
+    return values.withColumns({"new_value": F.lit(None).cast("string"), "change_source": F.lit("pipeline")})
 
 
 def purge_audit(tables: SupplierTables, claims: DataFrame) -> DataFrame:
@@ -88,30 +73,16 @@ def purge_audit(tables: SupplierTables, claims: DataFrame) -> DataFrame:
     gone_ids = gone.select(F.col("id").alias("company_id"))
     gone_sites = tables.sites.join(gone_ids, "company_id", "left_semi").select(F.col("id").alias("facility_id"))
 
-    def old_values(rows: DataFrame, table: str, columns: list[str]) -> DataFrame:
-        lists = {field.name for field in rows.schema if field.dataType.typeName() == "array"}
-        values = [F.struct(F.lit(c).alias("field"), (F.to_json(c) if c in lists else F.col(c).cast("string")).alias("old_value")) for c in columns]
-        return rows.select(F.lit(table).alias("table_name"), F.col("id").alias("row_id"), F.inline(F.array(*values))).filter("old_value is not null")
-
-    def all_values(rows: DataFrame, table: str) -> DataFrame:
-        return old_values(rows, table, [c for c in rows.columns if c != "id"])
-
-    audit = all_values(gone, "firms")
+    audit = deleted_values(gone, "firms")
     for name, rows in (("firm_caps", tables.caps), ("firm_certs", tables.certs), ("ownership_claims", claims)):
-        audit = audit.union(all_values(rows.join(gone_ids, "company_id", "left_semi"), name))
+        audit = audit.union(deleted_values(rows.join(gone_ids, "company_id", "left_semi"), name))
     for name, rows in (("firm_caps", tables.caps), ("firm_certs", tables.certs)):
         cleared = rows.join(gone_ids, "company_id", "left_anti").join(gone_sites, "facility_id", "left_semi")
-        audit = audit.union(old_values(cleared, name, ["facility_id"]))
-    return audit.withColumns({"new_value": F.lit(None).cast("string"), "change_source": F.lit("pipeline")})
+        audit = audit.union(deleted_values(cleared, name, ["facility_id"]))
+    return as_audit_rows(audit)
 
 
 def write_snapshot(tables: SupplierTables, folder: str) -> None:
     """Write each table of the snapshot to ``folder/<table>.parquet`` (a new folder per run)."""
-    for name, df in (
-        ("firms", tables.firms),
-        ("firm_sites", tables.sites),
-        ("firm_caps", tables.caps),
-        ("firm_certs", tables.certs),
-        ("leads", tables.leads),
-    ):
+    for name, df in tables.named().items():
         df.write.mode("errorifexists").parquet(f"{folder.rstrip('/')}/{name}.parquet")

@@ -4,7 +4,7 @@ Runs are logged one row per model call; re-runs add rows. The comparison
 keeps each company's newest run per model, restricts to the companies every
 model processed, and then either summarises per model or compares per company.
 All steps are one lazy plan: a join to the queue, a window for the newest run,
-a scalar subquery for the model count and a semi join for the cohort.
+a scalar subquery for the model count, and one aggregate per model or company.
 """
 
 from __future__ import annotations
@@ -74,20 +74,14 @@ def latest_runs(view: DataFrame, prompt_version: str = "v2") -> DataFrame:
     )
 
 
-def common_cohort(latest: DataFrame) -> DataFrame:
-    """Company names whose newest runs cover every distinct non-NULL model."""
-    n_models = latest.select(F.count_distinct("model")).scalar()
-    return (
-        latest.groupBy("company_name")
-        .agg(F.count_distinct("model").alias("_models"))
-        .filter(F.col("_models") == n_models)
-        .select("company_name")
-    )
+def cohort_runs(view: DataFrame, prompt_version: str = "v2") -> DataFrame:
+    """The newest runs of the companies whose newest runs cover every distinct non-NULL model.
 
-
-def cohort_runs(latest: DataFrame) -> DataFrame:
-    """The newest runs of cohort companies only (a semi join on the name)."""
-    return latest.join(common_cohort(latest), "company_name", "left_semi")
+    Every model with a run has a newest run somewhere, so the models are counted before the newest runs are found.
+    """
+    n_models = view.filter(F.col("prompt_version") == F.lit(prompt_version)).select(F.count_distinct("model")).scalar()
+    covered = F.size(F.collect_set("model").over(Window.partitionBy("company_name")))
+    return latest_runs(view, prompt_version).withColumn("_models", covered).filter(F.col("_models") == n_models).drop("_models")
 
 
 def _decimal_mean(col: Column, scale: int, out: str) -> Column:
@@ -118,27 +112,29 @@ def model_summary(runs: DataFrame, project_to: int = 5400) -> DataFrame:
     )
 
 
+def with_contested_terms(companies: DataFrame) -> DataFrame:
+    """Replace the columns ``terms`` (all terms of a company's runs) and ``n_runs`` by ``n_contested_terms``.
+
+    Equal terms lie together once sorted, so the places where a term ends tell how often it occurs.
+    """
+    ends = F.filter(F.transform("terms", lambda term, i: F.when(~term.eqNullSafe(F.get("terms", i + 1)), i + 1)), lambda i: i.isNotNull())
+    times = F.transform("ends", lambda end, i: end - F.coalesce(F.get("ends", i - 1), F.lit(0)))
+    contested = F.size(F.filter(times, lambda n: n != F.col("n_runs"))).cast("bigint")
+    return companies.withColumn("terms", F.array_sort("terms")).withColumn("ends", ends).withColumn("n_contested_terms", contested).drop("terms", "ends", "n_runs")
+
+
+def run_terms() -> dict[str, Column]:
+    """The aggregates that ``with_contested_terms`` needs."""
+    return {"terms": F.flatten(F.collect_list("passed_terms")), "n_runs": F.count(F.lit(1))}
+
+
 def contested_terms(runs: DataFrame) -> DataFrame:
     """Per company, the number of terms whose occurrences differ from its run count.
 
     Occurrences are counted over all of the company's passed-term lists, so a
     term listed twice by one model and never by another is not contested.
     """
-    n_runs = runs.groupBy("company_name").agg(F.count(F.lit(1)).alias("_runs"))
-    occurrences = (
-        runs.select("company_name", F.explode("passed_terms").alias("term"))
-        .groupBy("company_name", "term")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    contested = (
-        occurrences.join(n_runs, "company_name")
-        .filter(F.col("_n") != F.col("_runs"))
-        .groupBy("company_name")
-        .agg(F.count(F.lit(1)).alias("n_contested_terms"))
-    )
-    return n_runs.join(contested, "company_name", "left").select(
-        "company_name", F.coalesce("n_contested_terms", F.lit(0)).cast("bigint").alias("n_contested_terms")
-    )
+    return with_contested_terms(runs.groupBy("company_name").agg(*[value.alias(name) for name, value in run_terms().items()]))
 
 
 def side_by_side_entry() -> Column:
@@ -156,11 +152,12 @@ def side_by_side_entry() -> Column:
 def model_disagreement(runs: DataFrame) -> DataFrame:
     """Per cohort company: distinct gates, types and pass counts, contested terms, and a per-model map."""
     per_company = runs.groupBy("company_name").agg(
-        F.count_distinct("model").alias("n_models"),
-        F.count_distinct("gate_result").alias("n_gates"),
+        F.size(F.collect_set("model")).cast("bigint").alias("n_models"),
+        F.size(F.collect_set("gate_result")).cast("bigint").alias("n_gates"),
         # A NULL company type is a value of its own.
         F.size(F.collect_set(F.coalesce(F.col("company_type"), F.lit("\u0000null")))).cast("bigint").alias("n_types"),
-        F.count_distinct(F.size("passed_terms")).alias("n_pass_counts"),
+        F.size(F.collect_set(F.size("passed_terms"))).cast("bigint").alias("n_pass_counts"),
+        *[value.alias(name) for name, value in run_terms().items()],
         F.map_from_entries(
             F.array_sort(
                 F.collect_list(
@@ -170,16 +167,8 @@ def model_disagreement(runs: DataFrame) -> DataFrame:
         ).alias("by_model"),
     )
     return (
-        per_company.join(contested_terms(runs), "company_name", "left")
-        .select(
-            "company_name",
-            F.col("n_models").cast("bigint"),
-            F.col("n_gates").cast("bigint"),
-            "n_types",
-            F.col("n_pass_counts").cast("bigint"),
-            "n_contested_terms",
-            "by_model",
-        )
+        with_contested_terms(per_company)
+        .select("company_name", "n_models", "n_gates", "n_types", "n_pass_counts", "n_contested_terms", "by_model")
         .orderBy(
             F.col("n_gates").desc(),
             F.col("n_contested_terms").desc(),

@@ -1,14 +1,14 @@
 """Table constraints as data-quality jobs.
 
-A database rejects a bad write; here a job reports every violation over whole
-tables as (table_name, row_id, rule). Key rules count rows per key with a
-grouped aggregate and join back, so every row of a violating group is listed.
+A database rejects a bad write; here a job reports every violation over whole tables as (table_name, row_id, rule). Each
+table is read once for all rules about single rows and for its references, which are looked up together in one join. Keys
+are counted together too, and only those that repeat are joined back to list their rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,98 +32,102 @@ CAPABILITY_CATEGORIES = [
 FIRM_LENGTH_LIMITS = {"legal_name": 500, "domain": 255, "country": 2, "registration_number": 100}
 
 
-@dataclass(frozen=True)
-class Table:
-    name: str
-    df: DataFrame
-    row_id: str = "id"
+# The column that identifies a row, where it isn't ``id``.
+ROW_IDS = {"cap_terms": "pos"}
+# The table that each column refers to.
+REFERENCES = {
+    "firm_sites": {"company_id": "firms"},
+    "firm_caps": {"company_id": "firms", "facility_id": "firm_sites", "capability_id": "cap_terms"},
+    "firm_certs": {"company_id": "firms", "facility_id": "firm_sites"},
+    "leads": {"company_id": "firms"},
+}
 
 
-def violations(table: Table, condition: Column, rule: str) -> DataFrame:
-    return table.df.filter(condition).select(
-        F.lit(table.name).alias("table_name"), F.col(table.row_id).cast("bigint").alias("row_id"), F.lit(rule).alias("rule")
-    )
+def not_in(column: str, allowed: Sequence[str]) -> dict[str, Column]:
+    """The rule that a value is NULL or in the allowed list; comparison is case-sensitive."""
+    return {f"enum_{column}": ~F.col(column).isin(*allowed)}
 
 
-def unique_violations(table: Table, keys: Sequence[Column], rule: str, where: Column | None = None) -> DataFrame:
-    """Every row of a key group with two or more rows; rows with a NULL key part never conflict."""
-    rows = table.df if where is None else table.df.filter(where)
-    keyed = rows.select(F.col(table.row_id).alias("_row"), *[k.alias(f"_k{i}") for i, k in enumerate(keys)])
-    key_cols = [f"_k{i}" for i in range(len(keys))]
-    for c in key_cols:
-        keyed = keyed.filter(F.col(c).isNotNull())
-    repeated = keyed.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).drop("_n")
-    return keyed.join(repeated, key_cols, "left_semi").select(
-        F.lit(table.name).alias("table_name"), F.col("_row").cast("bigint").alias("row_id"), F.lit(rule).alias("rule")
-    )
+def outside(column: str, low: float, high: float) -> Column:
+    return (F.col(column) < F.lit(low)) | (F.col(column) > F.lit(high))
 
 
-def enum_violations(table: Table, column: str, allowed: Sequence[str]) -> DataFrame:
-    """Non-NULL values outside the allowed list; comparison is case-sensitive."""
-    return violations(table, F.col(column).isNotNull() & ~F.col(column).isin(*allowed), f"enum_{column}")
+def row_rules() -> dict[str, dict[str, Column]]:
+    """Per table, the conditions under which a row breaks a rule. A condition that is NULL breaks none."""
+    return {
+        "firms": {
+            **not_in("primary_output", PRIMARY_OUTPUTS),
+            **not_in("claim_status", CLAIM_STATUSES),
+            "range_confidence": outside("confidence_score", 0, 1),
+            **{f"len_{column}": F.length(column) > limit for column, limit in FIRM_LENGTH_LIMITS.items()},
+        },
+        "firm_caps": {**not_in("evidence_type", EVIDENCE_TYPES), "range_confidence": outside("source_confidence", 0, 1)},
+        "leads": {**not_in("origin", LEAD_ORIGINS), **not_in("status", LEAD_STATUSES)},
+        "cap_terms": not_in("category", CAPABILITY_CATEGORIES),
+    }
 
 
-def range_violations(table: Table, column: str, low: float, high: float, rule: str) -> DataFrame:
-    value = F.col(column)
-    return violations(table, value.isNotNull() & ((value < F.lit(low)) | (value > F.lit(high))), rule)
+def key_rules() -> dict[str, dict[str, tuple[Column, list[Column]]]]:
+    """Per table, the rows that a key covers and the values that no two of them may share."""
+    live = F.col("deleted_at").isNull()
+    claim = [F.col("company_id"), F.col("capability_id"), F.coalesce(F.col("facility_id"), F.lit(0))]
+    return {
+        "firms": {"uq_registration": (live, [F.col("country"), F.col("registration_number")]), "uq_domain": (live, [F.col("domain")])},
+        "firm_sites": {"uq_primary_site": (live & F.col("is_primary"), [F.col("company_id")])},
+        "firm_caps": {"uq_capability": (live, claim)},
+    }
+
+
+def _found(name: str, table: DataFrame, entries: Sequence[Column]) -> DataFrame:
+    """One row per entry that isn't NULL, with its table and row."""
+    row_id = F.col(ROW_IDS.get(name, "id")).cast("bigint").alias("row_id")
+    return table.select(F.lit(name).alias("table_name"), row_id, F.inline(F.array_compact(F.array(*entries))))
+
+
+def row_violations(
+    tables: Mapping[str, DataFrame], rules: Mapping[str, Mapping[str, Column]], references: Mapping[str, Mapping[str, str]]
+) -> DataFrame:
+    """Rows that break a rule of their table, or refer to a row that doesn't exist. Soft-deleted rows exist.
+
+    A broken rule is carried as a reference to no table, which the lookup can't find either.
+    """
+
+    def entry(rule: str, parent: str, value: Column, when: Column) -> Column:
+        return F.when(when, F.struct(F.lit(rule).alias("rule"), F.lit(parent).alias("parent"), value.cast("bigint").alias("value")))
 
+    found = []
+    for name, table in tables.items():
+        entries = [entry(rule, "", F.col(ROW_IDS.get(name, "id")), broken) for rule, broken in rules.get(name, {}).items()]
+        entries += [entry(f"fk_{c}", parent, F.col(c), F.col(c).isNotNull()) for c, parent in references.get(name, {}).items()]
+        if entries:
+            found.append(_found(name, table, entries))
+    parents = sorted({parent for columns in references.values() for parent in columns.values()})
+    known = [tables[p].select(F.lit(p).alias("parent"), F.col(ROW_IDS.get(p, "id")).cast("bigint").alias("value"), F.lit(True).alias("known")) for p in parents]
+    # An outer join, because Spark would move an anti join into the union and read the parents once for each of its parts.
+    looked_up = reduce(DataFrame.union, found).join(reduce(DataFrame.union, known), ["parent", "value"], "left")
+    return looked_up.filter("known is null").select("table_name", "row_id", "rule")
 
-def length_violations(table: Table, limits: dict[str, int]) -> list[DataFrame]:
-    return [violations(table, F.length(F.col(c)) > F.lit(n), f"len_{c}") for c, n in limits.items()]
 
+def key_violations(tables: Mapping[str, DataFrame], keys: Mapping[str, Mapping[str, tuple[Column, list[Column]]]]) -> DataFrame:
+    """Every row that shares a key with another; a key with a NULL part conflicts with none."""
 
-def orphan_rows(child: Table, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """Non-NULL references with no parent row; soft-deleted parents still count as parents."""
-    parents = parent.select(F.col(parent_key).alias("_ref")).distinct()
-    refs = child.df.filter(F.col(column).isNotNull())
-    return refs.join(parents, refs[column] == parents["_ref"], "left_anti").select(
-        F.lit(child.name).alias("table_name"), F.col(child.row_id).cast("bigint").alias("row_id"), F.lit(f"fk_{column}").alias("rule")
-    )
+    def entry(rule: str, covered: Column, parts: list[Column]) -> Column:
+        complete = reduce(Column.__and__, [p.isNotNull() for p in parts], covered)
+        return F.when(complete, F.struct(F.lit(rule).alias("rule"), F.array(*[p.cast("string") for p in parts]).alias("key")))
+
+    entries = reduce(DataFrame.union, [_found(name, tables[name], [entry(rule, *key) for rule, key in rules.items()]) for name, rules in keys.items()])
+    repeated = entries.groupBy("table_name", "rule", "key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    return entries.join(repeated, ["table_name", "rule", "key"]).select("table_name", "row_id", "rule")
 
 
 def repeated_keys(firms: DataFrame, sites: DataFrame, caps: DataFrame) -> DataFrame:
     """Live rows that share what must be unique: registration, domain, primary site or capability claim."""
-    f, s, c = Table("firms", firms), Table("firm_sites", sites), Table("firm_caps", caps)
-    live = F.col("deleted_at").isNull()
-    claim = [F.col("company_id"), F.col("capability_id"), F.coalesce(F.col("facility_id"), F.lit(0))]
-    return (
-        unique_violations(f, [F.col("country"), F.col("registration_number")], "uq_registration", live)
-        .union(unique_violations(f, [F.col("domain")], "uq_domain", live))
-        .union(unique_violations(s, [F.col("company_id")], "uq_primary_site", live & F.col("is_primary")))
-        .union(unique_violations(c, claim, "uq_capability", live))
-    )
+    return key_violations({"firms": firms, "firm_sites": sites, "firm_caps": caps}, key_rules())
 
 
 def supplier_audit(
     firms: DataFrame, sites: DataFrame, caps: DataFrame, certs: DataFrame, leads: DataFrame, terms: DataFrame
 ) -> DataFrame:
     """Every constraint violation across the supplier tables."""
-    f = Table("firms", firms)
-    s = Table("firm_sites", sites)
-    c = Table("firm_caps", caps)
-    z = Table("firm_certs", certs)
-    ld = Table("leads", leads)
-    t = Table("cap_terms", terms, row_id="pos")
-    checks = [
-        repeated_keys(firms, sites, caps),
-        enum_violations(f, "primary_output", PRIMARY_OUTPUTS),
-        enum_violations(f, "claim_status", CLAIM_STATUSES),
-        enum_violations(c, "evidence_type", EVIDENCE_TYPES),
-        enum_violations(ld, "origin", LEAD_ORIGINS),
-        enum_violations(ld, "status", LEAD_STATUSES),
-        enum_violations(t, "category", CAPABILITY_CATEGORIES),
-        range_violations(f, "confidence_score", 0, 1, "range_confidence"),
-        range_violations(c, "source_confidence", 0, 1, "range_confidence"),
-        *length_violations(f, FIRM_LENGTH_LIMITS),
-        orphan_rows(s, "company_id", firms, "id"),
-        orphan_rows(c, "company_id", firms, "id"),
-        orphan_rows(c, "facility_id", sites, "id"),
-        orphan_rows(c, "capability_id", terms, "pos"),
-        orphan_rows(z, "company_id", firms, "id"),
-        orphan_rows(z, "facility_id", sites, "id"),
-        orphan_rows(ld, "company_id", firms, "id"),
-    ]
-    out = checks[0]
-    for df in checks[1:]:
-        out = out.unionByName(df)
-    return out.distinct()
+    tables = {"firms": firms, "firm_sites": sites, "firm_caps": caps, "firm_certs": certs, "leads": leads, "cap_terms": terms}
+    return row_violations(tables, row_rules(), REFERENCES).union(key_violations(tables, key_rules())).distinct()

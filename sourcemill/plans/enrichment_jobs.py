@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sourcemill.operators import enrichment
 from sourcemill.operators import vocabulary as vocab
 from sourcemill.plans._sql import load_sql
+from sourcemill.plans.model_comparison import PROMPT_VERSION
 from sourcemill.sources.tables import read_table
 
 AS_OF = dt.datetime(2024, 1, 31, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -26,6 +27,11 @@ def enrichment_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrichment.enrichment_inputs(read_table(spark, base_dir, "enrich_batch"), read_table(spark, base_dir, "site_cache"))
 
 
+def enrichment_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The queued companies that need a new model run, and why."""
+    return enrichment.enrichment_plan(*(read_table(spark, base_dir, name) for name in ("enrich_batch", "site_cache", "model_runs")), PROMPT_VERSION)
+
+
 def price_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each run priced from its tokens."""
     return enrichment.price_runs(read_table(spark, base_dir, "model_runs"), enrichment.price_table(spark))

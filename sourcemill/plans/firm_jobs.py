@@ -102,5 +102,25 @@ def run_purge(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     return quality.repeated_keys(*(read_table(spark, out_dir, name) for name in ("firms", "firm_sites", "firm_caps")))
 
 
+USER_TABLES = ("users", "ownership_claims", "buyer_profiles", "leads", "search_log", "firm_caps", "firm_certs")
+
+
+def purge_deleted_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rows that the purge of soft-deleted users deletes or clears, and the users whom other rows hold back."""
+    tables = {name: read_table(spark, base_dir, name) for name in USER_TABLES}
+    return maintenance.plan_user_purge(tables).report(tables)
+
+
+def run_user_purge(spark: SparkSession, base_dir: str, out_dir: str, as_of: dt.datetime) -> None:
+    """Purge the soft-deleted users: write the tables that change, and audit rows of the ownership claims that go."""
+    tables = {name: read_table(spark, base_dir, name) for name in USER_TABLES}
+    purge = maintenance.plan_user_purge(tables)
+    claims = tables["ownership_claims"].join(purge.gone["ownership_claims"].withColumnRenamed("key", "id"), "id", "left_semi")
+    append_to_audit_log(maintenance.as_audit_rows(maintenance.deleted_values(claims, "ownership_claims")), out_dir)
+    for name, table in tables.items():
+        if name in purge.gone or purge.cleared_columns(name):
+            maintenance.after_user_purge(purge, name, table, as_of).write.parquet(table_path(out_dir, name))
+
+
 DATA_QUALITY_AUDIT_SQL = load_sql("data_quality_audit")
 PURGE_DELETED_FIRMS_SQL = load_sql("purge_deleted_firms")

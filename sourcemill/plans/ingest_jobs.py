@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sourcemill.operators import identity, listings, members, search
+from sourcemill.operators import identity, listings, members, profile_history, search
 from sourcemill.sources import side_files
 from sourcemill.sources.tables import read_table
 
@@ -48,6 +48,11 @@ def crawl_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     return listings.crawl_plan(dir_pages(spark, base_dir), RUN_TIME)
 
 
+def profile_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What changed on each supplier's profile page from one crawl to the next."""
+    return profile_history.profile_changes(dir_pages(spark, base_dir))
+
+
 def _listing_ingest(spark: SparkSession, base_dir: str) -> tuple[listings.ListingRun, DataFrame, DataFrame]:
     run = listings.extract_listings(dir_pages(spark, base_dir))
     table, actions = listings.upsert_listings(None, run.rows, RUN_TIME)

@@ -15,8 +15,7 @@ PROJECT_TO = 5400
 def cohort_latest_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     runs = read_table(spark, base_dir, "model_runs")
     batch = read_table(spark, base_dir, "enrich_batch")
-    latest = mc.latest_runs(mc.enrichment_analysis(runs, batch), PROMPT_VERSION)
-    return mc.cohort_runs(latest)
+    return mc.cohort_runs(mc.enrichment_analysis(runs, batch), PROMPT_VERSION)
 
 
 def model_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sourcemill.operators import demand, search
+from sourcemill.operators import demand, search, term_demand
 from sourcemill.plans._sql import load_sql
 from sourcemill.sources.tables import read_table
 
@@ -19,6 +19,7 @@ AS_OF = dt.datetime(2024, 1, 31, 0, 0, 0)
 SEARCH_COUNTRY = "MY"
 SEARCH_CERT = "ISO_9001"
 ALIAS_TERM = "All Machining"
+QUARTER_START, QUARTER_END = dt.datetime(2023, 10, 1), dt.datetime(2024, 1, 1)
 
 
 def _first_term(terms: DataFrame) -> str:
@@ -135,6 +136,18 @@ def capability_supply_demand(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def search_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each search that found nothing, run again: does the vocabulary lack its text, or do suppliers, or is the gap closed?"""
+    tables = (read_table(spark, base_dir, name) for name in ("search_log", "cap_terms", "firms", "firm_caps", "firm_certs"))
+    return term_demand.search_gaps(*tables, AS_OF_DATE)
+
+
+def supplier_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per live supplier: last quarter's searches for what it offers, the buyers behind them, and its leads."""
+    tables = (read_table(spark, base_dir, name) for name in ("firms", "firm_caps", "cap_terms", "search_log", "leads"))
+    return term_demand.supplier_demand(*tables, QUARTER_START, QUARTER_END)
+
+
 SUPPLIER_SEARCH_SQL = load_sql("supplier_search")
 ALIAS_SUPPLIER_SEARCH_SQL = load_sql("alias_supplier_search")
 CURRENT_CERTIFICATIONS_SQL = load_sql("current_certifications")

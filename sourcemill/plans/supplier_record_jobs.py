@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sourcemill.operators import acceptance, claims, enriched_load, supply_records
+from sourcemill.operators import acceptance, claims, enriched_load, parameters, supply_records
 from sourcemill.operators import vocabulary as vocab
 from sourcemill.plans.firm_jobs import append_to_audit_log
 from sourcemill.sources.tables import read_table, table_path
@@ -55,6 +55,18 @@ def run_certificate_types(spark: SparkSession, base_dir: str, out_dir: str, as_o
     return supply_records.unlisted_types(certs)
 
 
+def parameter_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every capability parameter checked against the parameter dictionary, with the number that its text holds."""
+    return parameters.parameter_types(read_table(spark, base_dir, "firm_caps"))
+
+
+def run_parameter_types(spark: SparkSession, base_dir: str, out_dir: str, as_of: dt.datetime) -> None:
+    """Write the capability claims with typed parameters, and audit rows of what changed."""
+    rewritten, audit = parameters.with_parameter_types(read_table(spark, base_dir, "firm_caps"), as_of)
+    rewritten.write.parquet(table_path(out_dir, "firm_caps"))
+    append_to_audit_log(audit, out_dir)
+
+
 def run_supplier_sources(spark: SparkSession, base_dir: str, out_dir: str, as_of: dt.datetime, last_dir: str | None = None) -> None:
     """Write the tables ``sources`` and ``firm_sources``. Sources that the run before wrote to ``last_dir`` keep their ids."""
     known = read_table(spark, last_dir, "sources") if last_dir else None
