@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -218,17 +219,11 @@ def _prefix_tokens(sets: DataFrame, key: str, order: DataFrame, threshold: float
     ).select(key, "n", "rest", "last", "pos", F.col("p.gram").alias("gram"))
 
 
-def trigram_matches(left: DataFrame, right: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """All (key, id, sim) pairs with trigram Jaccard similarity at least ``threshold``.
+def trigram_sets(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(key, kh, grams) of ``left`` (key, text) and (id, grams) of ``right`` (id, text), without empty sets.
 
-    ``left`` has (key, text), ``right`` has (id, text). Trigrams are packed into
-    bigints. Prefix filtering over a rarest-first trigram order produces
-    candidates through an equi-join on one trigram. Before the exact Jaccard
-    check, three exact bounds discard most candidates: the length ratio, the
-    positional bound, and the prefix count bound (shared prefix tokens plus the
-    rest of the set whose prefix ends first in the order).
+    Trigrams are packed into bigints.
     """
-    slack = 1e-9
     # Candidates are keyed by a 128-bit hash of the left key (two differently
     # seeded 64-bit hashes) instead of the string: the bounds below group rows per
     # key, and a shared hash (about n^2 / 2^129 likely) is the only way two keys mix.
@@ -237,14 +232,26 @@ def trigram_matches(left: DataFrame, right: DataFrame, threshold: float = 0.3) -
         .filter(F.size("grams") > 0)
         .withColumn("kh", F.struct(F.xxhash64("key").alias("h1"), F.xxhash64(F.lit("second seed"), "key").alias("h2")))
     )
-    rsets = right.select("id", trigram_codes(F.col("text")).alias("grams")).filter(F.size("grams") > 0)
+    return lsets, right.select("id", trigram_codes(F.col("text")).alias("grams")).filter(F.size("grams") > 0)
+
+
+def trigram_candidates(lsets: DataFrame, rsets: DataFrame, threshold: float) -> DataFrame:
+    """(kh, id) pairs of sets that may reach ``threshold``; no pair that does is missing.
+
+    Prefix filtering over a rarest-first trigram order produces candidates
+    through an equi-join on one trigram. Three exact bounds then discard most of
+    them: the length ratio, the positional bound, and the prefix count bound
+    (shared prefix tokens plus the rest of the set whose prefix ends first in
+    the order).
+    """
+    slack = 1e-9
     order = rsets.select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
     # The candidate join multiplies rows many times over. Both prefix tables are
     # spread over all shuffle partitions (by key and token, so no hot token
     # gathers in one task): adaptive execution sizes partitions by input bytes
     # and would otherwise run the whole expansion in a few tasks, whichever side
     # it decides to broadcast.
-    width = shuffle_parallelism(left.sparkSession)
+    width = shuffle_parallelism(lsets.sparkSession)
     lp = (
         _prefix_tokens(lsets.select("kh", "grams"), "kh", order, threshold)
         .select("kh", "gram", F.col("n").alias("nx"), F.col("pos").alias("i"),
@@ -266,7 +273,7 @@ def trigram_matches(left: DataFrame, right: DataFrame, threshold: float = 0.3) -
     # Every common token ranked up to the earlier-ending prefix lies in both
     # prefixes, so it is one of the joined rows; the others lie after that prefix.
     unseen = F.when(F.col("lx") <= F.col("ly"), F.col("rx")).otherwise(F.col("ry"))
-    pairs = (
+    return (
         lp.join(rp, "gram")
         .filter(
             (F.col("ny") >= F.col("nx") * F.lit(lo) - F.lit(slack))
@@ -281,8 +288,13 @@ def trigram_matches(left: DataFrame, right: DataFrame, threshold: float = 0.3) -
         .filter((F.col("room") >= 0) & (F.col("shared") + F.col("rest_room") >= 0))
         .select("kh", "id")
     )
+
+
+def trigram_matches(lsets: DataFrame, rsets: DataFrame, threshold: float) -> DataFrame:
+    """All (key, id, sim) pairs of trigram sets with a Jaccard similarity of at least ``threshold``."""
     verified = (
-        pairs.join(lsets.withColumnRenamed("grams", "lg"), "kh")
+        trigram_candidates(lsets, rsets, threshold)
+        .join(lsets.withColumnRenamed("grams", "lg"), "kh")
         .join(rsets.withColumnRenamed("grams", "rg"), "id")
         .select("key", "id", jaccard(F.col("lg"), F.col("rg")).alias("sim"))
     )
@@ -295,15 +307,34 @@ def top_matches(matches: DataFrame, partition: list[str], k: int) -> DataFrame:
     return matches.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= k).drop("_rank")
 
 
-def fuzzy_candidates(names: DataFrame, firms: DataFrame, threshold: float = 0.3, k: int = 5) -> DataFrame:
+# The similarities at which ``nearest_texts`` looks for matches, one after the other.
+FALLING_STEPS = (0.45, 0.3)
+
+
+def nearest_texts(left: DataFrame, right: DataFrame, k: int = 5, steps: tuple[float, ...] = FALLING_STEPS) -> DataFrame:
+    """(key, id, sim): the ``k`` texts of ``right`` (id, text) most similar to each of ``left`` (key, text), down to the last step.
+
+    High similarities have few candidates, so they are looked at first. A text
+    with ``k`` matches at one step can't find better ones below it, and leaves.
+    """
+    waiting, rsets = trigram_sets(left, right)
+    found = []
+    for threshold in steps:
+        best = top_matches(trigram_matches(waiting, rsets, threshold), ["key"], k)
+        if threshold == steps[-1]:
+            found.append(best)
+            break
+        best = best.checkpoint(eager=True)
+        settled = best.groupBy("key").agg(F.count("id").alias("n")).filter(F.col("n") == k).select("key")
+        found.append(best.join(settled, "key", "left_semi"))
+        waiting = waiting.join(settled, "key", "left_anti")
+    return reduce(DataFrame.union, found)
+
+
+def fuzzy_candidates(names: DataFrame, firms: DataFrame, k: int = 5) -> DataFrame:
     """For each incoming name, the ``k`` live firms with the most similar normalised name."""
     live_firms = live(firms).filter(F.col("name_normalized").isNotNull())
-    matches = trigram_matches(
-        names.select(F.col("name").alias("key"), F.col("name").alias("text")),
-        live_firms.select("id", F.col("name_normalized").alias("text")),
-        threshold,
-    )
-    best = top_matches(matches, ["key"], k)
+    best = nearest_texts(names.select(F.col("name").alias("key"), F.col("name").alias("text")), live_firms.select("id", F.col("name_normalized").alias("text")), k)
     return best.join(live_firms.select("id", "legal_name"), "id").select(
         F.col("key").alias("name"), "id", "legal_name", "sim"
     )

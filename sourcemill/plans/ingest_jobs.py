@@ -158,8 +158,7 @@ def staged_match_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
         identity.normalise_name(F.col("legal_name")).alias("text"),
         identity.website_domain(F.col("website")).alias("firm_domain"),
     )
-    matches = search.trigram_matches(staged.select("key", "text"), firms.filter(F.col("text").isNotNull()).select("id", "text"))
-    best = search.top_matches(matches, ["key"], 5)
+    best = search.nearest_texts(staged.select("key", "text"), firms.filter(F.col("text").isNotNull()).select("id", "text"), 5)
     return (
         best.join(staged.select("key", "profile_id", "source_category_id", "staged_domain"), "key")
         .join(firms.select("id", "firm_domain"), "id")
