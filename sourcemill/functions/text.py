@@ -108,11 +108,3 @@ def trigram_codes(col: Column) -> Column:
         lambda p: F.transform(F.sequence(F.lit(1), F.length(p) - 2), lambda i: code(p, i)),
     )
     return F.array_distinct(F.flatten(grams))
-
-
-def jaccard(a: Column, b: Column) -> Column:
-    """Size of the intersection over the size of the union of two sets (arrays
-    without repeats), as a double; the union size is |a| + |b| - |a & b|."""
-    inter = F.size(F.array_intersect(a, b)).cast("double")
-    union = F.size(a) + F.size(b) - inter
-    return F.when(union > 0, inter / union)

@@ -2,24 +2,22 @@
 
 Structured search is a chain of equi-joins on the company id after each side
 is filtered to live, matching rows, so filters reach the Parquet scans before
-any exchange. Text search and fuzzy matching avoid all-pairs comparisons:
-both pick a few rare tokens per query as join keys (a postings join), then
-verify candidates exactly.
+any exchange. Text search avoids all-pairs comparisons: it picks the rarest
+token of each query as join key (a postings join), then verifies candidates
+exactly. Fuzzy matching compares blocks of names within tasks.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import math
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sourcemill.functions.times import moment
 from sourcemill.functions import jsonx
-from sourcemill.functions.text import jaccard, search_tokens, trigram_codes
-from sourcemill.session import shuffle_parallelism
+from sourcemill.functions.text import search_tokens, trigram_codes
+from sourcemill.operators.nearest_sets import nearest_sets
 
 
 def live(df: DataFrame) -> DataFrame:
@@ -192,143 +190,29 @@ def text_search(firms: DataFrame, queries: DataFrame, limit: int = 20) -> DataFr
     return ranked.filter(F.col("_rank") <= limit).join(names, "id").select("query", "id", "legal_name")
 
 
-def _prefix_tokens(sets: DataFrame, key: str, order: DataFrame, threshold: float) -> DataFrame:
-    """The first tokens of each set in the global (rarest-first) order, enough that
-    any pair reaching ``threshold`` Jaccard shares one of them.
+def trigram_sets(texts: DataFrame) -> DataFrame:
+    """``texts`` with the trigrams of column ``text``, packed into sorted bigints, in its place; texts without any are left out.
 
-    Each row carries the set size ``n``, the token's 0-based position ``pos``,
-    the size of the rest of the set after the prefix ``rest``, and ``last``, the
-    order key of the prefix's final token.
+    ``h1`` and ``h2`` are a 128-bit hash of the set, so that equal sets are compared once. Two sets share one by chance
+    with a likelihood of about n^2 / 2^129.
     """
-    slack = 1e-9
-    ranked = (
-        sets.select(key, F.explode("grams").alias("gram"))
-        .join(order, "gram", "left")
-        .withColumn("freq", F.coalesce("freq", F.lit(0)))
-        .groupBy(key)
-        .agg(F.array_sort(F.collect_list(F.struct("freq", "gram"))).alias("ordered"))
-    )
-    n = F.size("ordered")
-    prefix_len = (n - F.ceil(n * F.lit(threshold) - F.lit(slack)) + 1).cast("int")
-    return ranked.select(
-        key,
-        n.alias("n"),
-        (n - prefix_len).alias("rest"),
-        F.element_at("ordered", prefix_len).alias("last"),
-        F.posexplode(F.slice("ordered", 1, prefix_len)).alias("pos", "p"),
-    ).select(key, "n", "rest", "last", "pos", F.col("p.gram").alias("gram"))
-
-
-def trigram_sets(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(key, kh, grams) of ``left`` (key, text) and (id, grams) of ``right`` (id, text), without empty sets.
-
-    Trigrams are packed into bigints.
-    """
-    # Candidates are keyed by a 128-bit hash of the left key (two differently
-    # seeded 64-bit hashes) instead of the string: the bounds below group rows per
-    # key, and a shared hash (about n^2 / 2^129 likely) is the only way two keys mix.
-    lsets = (
-        left.select("key", trigram_codes(F.col("text")).alias("grams"))
-        .filter(F.size("grams") > 0)
-        .withColumn("kh", F.struct(F.xxhash64("key").alias("h1"), F.xxhash64(F.lit("second seed"), "key").alias("h2")))
-    )
-    return lsets, right.select("id", trigram_codes(F.col("text")).alias("grams")).filter(F.size("grams") > 0)
-
-
-def trigram_candidates(lsets: DataFrame, rsets: DataFrame, threshold: float) -> DataFrame:
-    """(kh, id) pairs of sets that may reach ``threshold``; no pair that does is missing.
-
-    Prefix filtering over a rarest-first trigram order produces candidates
-    through an equi-join on one trigram. Three exact bounds then discard most of
-    them: the length ratio, the positional bound, and the prefix count bound
-    (shared prefix tokens plus the rest of the set whose prefix ends first in
-    the order).
-    """
-    slack = 1e-9
-    order = rsets.select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
-    # The candidate join multiplies rows many times over. Both prefix tables are
-    # spread over all shuffle partitions (by key and token, so no hot token
-    # gathers in one task): adaptive execution sizes partitions by input bytes
-    # and would otherwise run the whole expansion in a few tasks, whichever side
-    # it decides to broadcast.
-    width = shuffle_parallelism(lsets.sparkSession)
-    lp = (
-        _prefix_tokens(lsets.select("kh", "grams"), "kh", order, threshold)
-        .select("kh", "gram", F.col("n").alias("nx"), F.col("pos").alias("i"),
-                F.col("rest").alias("rx"), F.col("last").alias("lx"))
-        .repartition(width, "kh", "gram")
-    )
-    rp = (
-        _prefix_tokens(rsets, "id", order, threshold)
-        .select("id", "gram", F.col("n").alias("ny"), F.col("pos").alias("j"),
-                F.col("rest").alias("ry"), F.col("last").alias("ly"))
-        .repartition(width, "id", "gram")
-    )
-    lo, hi = threshold, (1.0 / threshold if threshold > 0 else math.inf)
-    # Jaccard >= t  <=>  overlap >= t / (1 + t) * (|x| + |y|).
-    need = F.ceil((F.col("nx") + F.col("ny")) * F.lit(threshold / (1.0 + threshold)) - F.lit(slack))
-    # Upper bound on the overlap given a common token at positions i and j: the
-    # common tokens before it (at most min(i, j)), itself, and those after it.
-    positional = F.least(F.col("i"), F.col("j")) + F.least(F.col("nx") - F.col("i"), F.col("ny") - F.col("j"))
-    # Every common token ranked up to the earlier-ending prefix lies in both
-    # prefixes, so it is one of the joined rows; the others lie after that prefix.
-    unseen = F.when(F.col("lx") <= F.col("ly"), F.col("rx")).otherwise(F.col("ry"))
-    return (
-        lp.join(rp, "gram")
-        .filter(
-            (F.col("ny") >= F.col("nx") * F.lit(lo) - F.lit(slack))
-            & (F.col("ny") <= F.col("nx") * F.lit(hi) + F.lit(slack))
-        )
-        .groupBy("kh", "id")
-        .agg(
-            F.min(positional - need).alias("room"),
-            F.count(F.lit(1)).alias("shared"),
-            F.first(unseen - need).alias("rest_room"),
-        )
-        .filter((F.col("room") >= 0) & (F.col("shared") + F.col("rest_room") >= 0))
-        .select("kh", "id")
-    )
-
-
-def trigram_matches(lsets: DataFrame, rsets: DataFrame, threshold: float) -> DataFrame:
-    """All (key, id, sim) pairs of trigram sets with a Jaccard similarity of at least ``threshold``."""
-    verified = (
-        trigram_candidates(lsets, rsets, threshold)
-        .join(lsets.withColumnRenamed("grams", "lg"), "kh")
-        .join(rsets.withColumnRenamed("grams", "rg"), "id")
-        .select("key", "id", jaccard(F.col("lg"), F.col("rg")).alias("sim"))
-    )
-    return verified.filter(F.col("sim") >= F.lit(threshold))
-
-
-def top_matches(matches: DataFrame, partition: list[str], k: int) -> DataFrame:
-    """The ``k`` best matches per partition by similarity, ties to the lower firm id."""
-    order = Window.partitionBy(*partition).orderBy(F.col("sim").desc(), F.col("id").asc())
-    return matches.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= k).drop("_rank")
+    sets = texts.withColumn("grams", F.array_sort(trigram_codes(F.col("text")))).drop("text").filter(F.size("grams") > 0)
+    return sets.withColumns({"h1": F.xxhash64("grams"), "h2": F.xxhash64(F.lit("second seed"), "grams")})
 
 
 # The similarities at which ``nearest_texts`` looks for matches, one after the other.
-FALLING_STEPS = (0.45, 0.3)
+FALLING_STEPS = (0.6, 0.45, 0.3)
 
 
 def nearest_texts(left: DataFrame, right: DataFrame, k: int = 5, steps: tuple[float, ...] = FALLING_STEPS) -> DataFrame:
-    """(key, id, sim): the ``k`` texts of ``right`` (id, text) most similar to each of ``left`` (key, text), down to the last step.
-
-    High similarities have few candidates, so they are looked at first. A text
-    with ``k`` matches at one step can't find better ones below it, and leaves.
-    """
-    waiting, rsets = trigram_sets(left, right)
-    found = []
-    for threshold in steps:
-        best = top_matches(trigram_matches(waiting, rsets, threshold), ["key"], k)
-        if threshold == steps[-1]:
-            found.append(best)
-            break
-        best = best.checkpoint(eager=True)
-        settled = best.groupBy("key").agg(F.count("id").alias("n")).filter(F.col("n") == k).select("key")
-        found.append(best.join(settled, "key", "left_semi"))
-        waiting = waiting.join(settled, "key", "left_anti")
-    return reduce(DataFrame.union, found)
+    """(key, id, sim): the ``k`` texts of ``right`` (id, text) most similar to each of ``left`` (key, text), down to the last step."""
+    same = ["h1", "h2"]
+    named = trigram_sets(left).checkpoint(eager=True)
+    # Of the texts with equal trigrams, only the first k can be among the best.
+    place = F.row_number().over(Window.partitionBy(*same).orderBy("id"))
+    sets = trigram_sets(right).withColumn("_place", place).filter(F.col("_place") <= k).select("id", "grams").checkpoint(eager=True)
+    best = nearest_sets(named.dropDuplicates(same).select(*same, "grams"), sets, k, steps)
+    return named.select("key", *same).join(best, same).select("key", "id", "sim")
 
 
 def fuzzy_candidates(names: DataFrame, firms: DataFrame, k: int = 5) -> DataFrame:

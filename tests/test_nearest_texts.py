@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from sourcemill.operators import search
+from sourcemill.operators import nearest_sets, search
 
 
 def trigrams(text):
@@ -28,3 +28,17 @@ def test_falling_steps_find_the_same_as_every_pair(spark):
     right = spark.createDataFrame(firms, "id long, text string")
     for steps in ((0.3,), (0.45, 0.3), (0.9, 0.6, 0.3)):
         assert {tuple(r) for r in search.nearest_texts(left, right, 5, steps).collect()} == want
+
+
+def test_blocks_find_the_same_as_one_block(spark):
+    """Every block of one table meets every block of the other once, and frequent and rare elements count alike."""
+    sets = [sorted({i % 3, i % 7, i % 11 + 20, i % 50 + 100, i * 17 % 400 + 1000}) for i in range(300)]
+    want = set()
+    for name in range(0, 300, 9):
+        near = [(-len({*sets[name]} & {*s}) / len({*sets[name]} | {*s}), i) for i, s in enumerate(sets)]
+        want |= {(name, i, -sim) for sim, i in sorted(near)[:4] if -sim >= 0.2}
+    wanted = spark.createDataFrame([(i, -i, sets[i]) for i in range(0, 300, 9)], "h1 long, h2 long, grams array<long>")
+    given = spark.createDataFrame(list(enumerate(sets)), "id long, grams array<long>")
+    for block in (16, 1000):
+        best = nearest_sets.nearest_sets(wanted, given, 4, (0.5, 0.2), block)
+        assert {(r.h1, r.id, r.sim) for r in best.collect()} == want
