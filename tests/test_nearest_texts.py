@@ -42,3 +42,18 @@ def test_blocks_find_the_same_as_one_block(spark):
     for block in (16, 1000):
         best = nearest_sets.nearest_sets(wanted, given, 4, (0.5, 0.2), block)
         assert {(r.h1, r.id, r.sim) for r in best.collect()} == want
+
+
+def test_equal_names_are_compared_once(spark, monkeypatch):
+    """A company listed in many categories costs one comparison, and each of its listings gets the matches."""
+    compared = []
+
+    def counted(wanted, *rest):
+        compared.append(wanted.count())
+        return nearest_sets.nearest_sets(wanted, *rest)
+
+    monkeypatch.setattr(search, "nearest_sets", counted)
+    left = spark.createDataFrame([(f"listing {i}", "North Steel" if i % 2 else "north steel.") for i in range(40)], "key string, text string")
+    right = spark.createDataFrame([(i, "north steel") for i in range(9, 0, -1)] + [(0, "other")], "id long, text string")
+    found = {tuple(row) for row in search.nearest_texts(left, right, 3).collect()}
+    assert found == {(f"listing {i}", firm, 1.0) for i in range(40) for firm in (1, 2, 3)} and compared == [1]
