@@ -15,6 +15,7 @@ from sourcemill.functions import jsonx
 from sourcemill.functions.text import normalise_phrase
 from sourcemill.functions.times import moment
 from sourcemill.operators.demand import distinct_searches
+from sourcemill.operators.need_counts import count_meeting
 from sourcemill.operators.search import current_certifications, live
 from sourcemill.operators.supply_records import controlled_type
 from sourcemill.operators.table_ops import left_join_present
@@ -76,21 +77,10 @@ def search_needs(searches: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def matching_suppliers(needs: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """(needs, n_suppliers) for distinct ``needs``: how many suppliers meet each of them.
-
-    Suppliers are looked up by the need that fewest of them meet, and then checked for the others.
-    """
-    postings = suppliers.select("id", F.explode("features").alias("feature"))
-    sizes = postings.groupBy("feature").agg(F.count("id").alias("size"))
-    listed = needs.filter(F.size("needs") > 0).select("needs", F.posexplode("needs").alias("at", "need"))
-    costs = listed.select("needs", "at", F.explode_outer("need").alias("feature")).join(sizes, "feature", "left").groupBy("needs", "at").agg(F.coalesce(F.sum("size"), F.lit(0)).alias("size"))
-    rarest = costs.groupBy("needs").agg(F.min(F.struct("size", "at")).alias("rarest"))
-    probes = rarest.select("needs", F.explode(F.get("needs", F.col("rarest.at"))).alias("feature"))
-    found = probes.join(postings, "feature").select("needs", "id").distinct().join(suppliers, "id")
-    met = found.filter(F.forall("needs", lambda need: F.arrays_overlap("features", need))).groupBy("needs").agg(F.count("id").alias("n_suppliers"))
+    """(needs, n_suppliers) for distinct ``needs``: how many suppliers meet each of them."""
     everyone = suppliers.agg(F.count("id").alias("n_suppliers"))
     unrestricted = needs.filter(F.size("needs") == 0).select("needs", everyone.scalar().alias("n_suppliers"))
-    return met.union(unrestricted)
+    return count_meeting(needs, suppliers).withColumnRenamed("n", "n_suppliers").union(unrestricted)
 
 
 def search_gaps(searches: DataFrame, terms: DataFrame, firms: DataFrame, caps: DataFrame, certs: DataFrame, as_of: dt.date) -> DataFrame:
