@@ -102,26 +102,25 @@ def supplier_demand(firms: DataFrame, caps: DataFrame, terms: DataFrame, searche
     """(company_id, n_searches, n_buyers, n_leads) of each live supplier in a period: the searches for a term that it offers,
     the buyers behind them, and its leads.
 
-    Buyers who search for several terms count once. To count them without pairing suppliers with buyers, each phrase's
-    buyers become bitmaps, which are united once for each set of terms that suppliers offer.
+    Searches that ask for the same terms are counted together, once for each set of terms that suppliers offer. So are
+    buyers, but one who searches for several terms counts once.
     """
 
     def within(rows: DataFrame) -> DataFrame:
         return rows.filter((F.col("created_at") >= moment(since)) & (F.col("created_at") < moment(until)))
 
-    phrases = asked_terms(terms)
     asked = distinct_searches(within(searches).select("id", "user_id", "query_text")).withColumn("phrase", normalise_phrase(F.col("query_text")))
-    asked = asked.join(phrases.select("phrase"), "phrase").groupBy("phrase", "user_id").agg(F.count("id").alias("n")).checkpoint(eager=True)
-    per_phrase = asked.groupBy("phrase").agg(F.sum("n").alias("n"))
-    buyers = asked.filter("user_id is not null").groupBy("phrase", F.bitmap_bucket_number("user_id").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("user_id")).alias("users"))
-
-    searched = per_phrase.join(phrases, "phrase").select("phrase", "n", F.explode("capability_ids").alias("capability_id"))
-    claims = live(caps).select("company_id", "capability_id").join(searched.select("capability_id").distinct(), "capability_id", "left_semi")
-    offers = claims.groupBy("company_id").agg(F.array_sort(F.collect_set("capability_id")).alias("offer")).checkpoint(eager=True)
-    offered = offers.select("offer").distinct().select("offer", F.explode("offer").alias("capability_id")).join(searched, "capability_id").select("offer", "phrase", "n").distinct()
-    n_searches = offered.groupBy("offer").agg(F.sum("n").alias("n_searches"))
-    united = offered.join(buyers, "phrase").groupBy("offer", "bucket").agg(F.bitmap_or_agg("users").alias("users"))
-    n_buyers = united.groupBy("offer").agg(F.sum(F.bitmap_count("users")).alias("n_buyers"))
+    asked = asked.join(asked_terms(terms), "phrase").select("user_id", F.col("capability_ids").cast("array<string>").alias("asked"))
+    asked = asked.groupBy("asked", "user_id").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    buyers = asked.filter("user_id is not null").select(F.col("user_id").alias("id"), F.explode("asked").alias("term")).groupBy("id").agg(F.collect_set("term").alias("features"))
+
+    searched = asked.groupBy("asked").agg(F.sum("n").alias("n")).select("asked", "n", F.explode("asked").alias("term"))
+    claims = live(caps).select("company_id", F.col("capability_id").cast("string").alias("term")).join(searched.select("term").distinct(), "term", "left_semi")
+    offers = claims.groupBy("company_id").agg(F.array_sort(F.collect_set("term")).alias("offer")).checkpoint(eager=True)
+    distinct = offers.select("offer").distinct()
+    matched = distinct.select("offer", F.explode("offer").alias("term")).join(searched, "term").groupBy("offer").agg(F.collect_set(F.struct("asked", "n")).alias("searches"))
+    n_searches = matched.select("offer", F.aggregate("searches", F.lit(0).cast("long"), lambda total, s: total + s["n"]).alias("n_searches"))
+    n_buyers = count_meeting(distinct.select(F.array("offer").alias("needs")), buyers).select(F.get("needs", F.lit(0)).alias("offer"), F.col("n").alias("n_buyers"))
 
     n_leads = within(leads).groupBy("company_id").agg(F.count("id").alias("n_leads"))
     found = live(firms).select(F.col("id").alias("company_id")).join(offers, "company_id", "left")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from sourcemill.operators import need_counts
+import datetime as dt
+
+from sourcemill.operators import need_counts, term_demand
 
 
 def test_needs_are_answered_over_several_blocks(spark, monkeypatch):
@@ -15,3 +17,26 @@ def test_needs_are_answered_over_several_blocks(spark, monkeypatch):
     asked = spark.createDataFrame([(need,) for need in needs], "needs array<array<string>>")
     found = {repr(row.needs): row.n for row in need_counts.count_meeting(asked, members).collect()}
     assert found == {repr(need): count for need, count in zip(needs, want)}
+
+
+def test_suppliers_with_equal_offers_are_answered_once(spark, monkeypatch):
+    """Buyers and searches made up for the test: a buyer is one member, however many texts for a term they searched for."""
+    seen = []
+
+    def counted(needs, members):
+        seen.append((needs.count(), members.count()))
+        return need_counts.count_meeting(needs, members)
+
+    monkeypatch.setattr(term_demand, "count_meeting", counted)
+    day = dt.datetime(2024, 1, 2)
+    firms = spark.createDataFrame([(i, None) for i in range(9)], "id long, deleted_at timestamp_ntz")
+    caps = spark.createDataFrame([(i, term, None) for i in range(8) for term in (1, 2)], "company_id long, capability_id long, deleted_at timestamp_ntz")
+    terms = spark.createDataFrame(
+        [(1, "Milling", ["mill", "cut"]), (2, "Turning", ["lathe"])], "pos int, name string, base_synonyms array<string>"
+    ).selectExpr("*", "'metal' as cluster", "'process' as category", "'' as description", "base_synonyms as extra_synonyms", "cast(null as array<string>) as expands_to")
+    texts = ["milling", "mill", "cut", "lathe", "unknown"]
+    searches = spark.createDataFrame([(u * 10 + i, u * 10**9, text, day) for u in range(4) for i, text in enumerate(texts)], "id long, user_id long, query_text string, created_at timestamp_ntz")
+    leads = spark.createDataFrame([(1, 3, day)], "id long, company_id long, created_at timestamp_ntz")
+    found = term_demand.supplier_demand(firms, caps, terms, searches, leads, day, day + dt.timedelta(days=1)).collect()
+    assert {tuple(row) for row in found} == {(i, 16, 4, int(i == 3)) for i in range(8)} | {(8, 0, 0, 0)}
+    assert seen == [(1, 4)]
