@@ -22,6 +22,7 @@ batch.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,10 @@ from pyspark.sql import types as T
 from sourcemill.operators import listings, members
 from sourcemill.streaming import snapshots
 
+# A run takes the files of its source in about so many micro-batches. Each of them compares its rows with the table, so with a
+# fixed number of files to a batch the work would grow with the square of the source.
+BATCHES = 8
+
 LISTING_OUTPUT = ["profile_id", "source_category_id", "company_name", "website", "phone", "contact_email", "raw_html_path"]
 MEMBER_OUTPUT = ["registration_no", "company_name", "phone", "address", "website"]
 
@@ -114,12 +119,14 @@ def _run_stream(
     source: str,
     state: str,
     handler,
-    max_files_per_trigger: int,
+    max_files_per_trigger: int | None,
     as_of: dt.datetime,
 ) -> DataFrame:
-    schema = spark.read.parquet(source).schema
+    saved = spark.read.parquet(source)
+    schema = saved.schema
     folder, glob = _stream_location(spark, source)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    at_once = max_files_per_trigger or max(1, math.ceil(len(saved.inputFiles()) / BATCHES))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", at_once)
     if glob is not None:
         reader = reader.option("pathGlobFilter", glob)
     stream = reader.parquet(folder)
@@ -136,7 +143,7 @@ def _run_stream(
 
 
 def incremental_listing_ingest(
-    spark: SparkSession, source: str, state: str, as_of: dt.datetime, max_files_per_trigger: int = 1
+    spark: SparkSession, source: str, state: str, as_of: dt.datetime, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Drain the page files under ``source`` into the listing snapshot kept under ``state``.
 
@@ -146,7 +153,7 @@ def incremental_listing_ingest(
 
 
 def incremental_member_ingest(
-    spark: SparkSession, source: str, state: str, as_of: dt.datetime, max_files_per_trigger: int = 1
+    spark: SparkSession, source: str, state: str, as_of: dt.datetime, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Drain the member-list page files under ``source`` into the member snapshot under ``state``."""
     return _run_stream(spark, source, state, member_batch, max_files_per_trigger, as_of)

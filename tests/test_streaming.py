@@ -130,3 +130,12 @@ def test_no_pages_give_an_empty_table(spark, data_dir, scratch_dir):
     spark.read.parquet(f"{data_dir}/sf0.001/dir_pages.parquet").limit(0).write.parquet(f"{scratch_dir}/in")
     for ingest in (incremental.incremental_listing_ingest, incremental.incremental_member_ingest):
         assert ingest(spark, f"{scratch_dir}/in", f"{scratch_dir}/{ingest.__name__}", RUN_TIME).count() == 0
+
+
+def test_the_number_of_batches_does_not_grow_with_the_files(spark, data_dir, scratch_dir, monkeypatch):
+    monkeypatch.setattr(incremental, "BATCHES", 2)
+    folder = f"{data_dir}/sf0.001"
+    split_pages(spark, folder, f"{scratch_dir}/in", parts=7, seed=2)
+    streamed = incremental.incremental_listing_ingest(spark, f"{scratch_dir}/in", f"{scratch_dir}/state", RUN_TIME)
+    assert sorted(map(tuple, streamed.select(*incremental.LISTING_OUTPUT).collect())) == batch_listing_rows(spark, folder)
+    assert len(list(pathlib.Path(scratch_dir, "state", "manifests").glob("[0-9]*"))) == 2
