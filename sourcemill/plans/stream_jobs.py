@@ -13,14 +13,14 @@ from sourcemill.streaming import incremental
 
 
 def incremental_listing_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The listing table after streaming every saved page file, one file per micro-batch."""
+    """The listing table after streaming every saved page file, in several micro-batches."""
     state = scratch_path(spark, f"incremental-listings-{uuid.uuid4().hex}")
     table = incremental.incremental_listing_ingest(spark, table_path(base_dir, "dir_pages"), state, RUN_TIME)
     return table.select(*incremental.LISTING_OUTPUT)
 
 
 def incremental_member_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The member table after streaming every saved page file, one file per micro-batch."""
+    """The member table after streaming every saved page file, in several micro-batches."""
     state = scratch_path(spark, f"incremental-members-{uuid.uuid4().hex}")
     table = incremental.incremental_member_ingest(spark, table_path(base_dir, "dir_pages"), state, RUN_TIME)
     return table.select(*incremental.MEMBER_OUTPUT)

@@ -139,3 +139,12 @@ def test_the_number_of_batches_does_not_grow_with_the_files(spark, data_dir, scr
     streamed = incremental.incremental_listing_ingest(spark, f"{scratch_dir}/in", f"{scratch_dir}/state", RUN_TIME)
     assert sorted(map(tuple, streamed.select(*incremental.LISTING_OUTPUT).collect())) == batch_listing_rows(spark, folder)
     assert len(list(pathlib.Path(scratch_dir, "state", "manifests").glob("[0-9]*"))) == 2
+
+
+def test_members_of_many_files_take_few_batches(spark, data_dir, scratch_dir, monkeypatch):
+    monkeypatch.setattr(incremental, "BATCHES", 2)
+    split_pages(spark, f"{data_dir}/sf0.001", f"{scratch_dir}/in", parts=5, seed=4)
+    streamed = incremental.incremental_member_ingest(spark, f"{scratch_dir}/in", f"{scratch_dir}/state", RUN_TIME)
+    run = members.extract_members(spark.read.parquet(f"{data_dir}/sf0.001/dir_pages.parquet"))
+    assert {r.registration_no for r in streamed.collect()} == {r.registration_no for r in run.cards.collect()}
+    assert len(list(pathlib.Path(scratch_dir, "state", "manifests").glob("[0-9]*"))) == 2
