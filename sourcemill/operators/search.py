@@ -207,7 +207,7 @@ FALLING_STEPS = (0.6, 0.45, 0.3)
 def nearest_texts(left: DataFrame, right: DataFrame, k: int = 5, steps: tuple[float, ...] = FALLING_STEPS) -> DataFrame:
     """(key, id, sim): the ``k`` texts of ``right`` (id, text) most similar to each of ``left`` (key, text), down to the last step."""
     same = ["h1", "h2"]
-    named = trigram_sets(left).checkpoint(eager=True)
+    named = trigram_sets(left)
     # Of the texts with equal trigrams, only the first k can be among the best.
     place = F.row_number().over(Window.partitionBy(*same).orderBy("id"))
     sets = trigram_sets(right).withColumn("_place", place).filter(F.col("_place") <= k).select("id", "grams").checkpoint(eager=True)
