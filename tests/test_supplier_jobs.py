@@ -183,6 +183,15 @@ def test_saved_files_load_whole(spark, tmp_path):
     ]
 
 
+def test_saved_files_are_listed_by_a_task(spark, tmp_path):
+    """Planning a load looks at no file: an archive can have more of them than the driver can list in time."""
+    (tmp_path / "first.html").write_text("1")
+    loaded = pages.load_page_archive(spark, str(tmp_path))
+    for name in ("second.html", "_hidden.html", ".hidden.html"):
+        (tmp_path / name).write_text("2")
+    assert rows_of(loaded.select("path", "html")) == [("first.html", "1"), ("second.html", "2")]
+
+
 def test_purge_writes_tables_that_a_second_purge_leaves_alone(spark, data_dir, scratch_dir):
     firm_jobs.run_purge(spark, f"{data_dir}/sf0.001", scratch_dir)
     assert read_table(spark, scratch_dir, "audit_log").count() > 0
