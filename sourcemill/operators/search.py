@@ -212,14 +212,14 @@ def nearest_texts(left: DataFrame, right: DataFrame, k: int = 5, steps: tuple[fl
     place = F.row_number().over(Window.partitionBy(*same).orderBy("id"))
     sets = trigram_sets(right).withColumn("_place", place).filter(F.col("_place") <= k).select("id", "grams").checkpoint(eager=True)
     best = nearest_sets(named.dropDuplicates(same).select(*same, "grams"), sets, k, steps)
-    return named.select("key", *same).join(best, same).select("key", "id", "sim")
+    return named.select("key", *same).join(best.hint("merge"), same).select("key", "id", "sim")
 
 
 def fuzzy_candidates(names: DataFrame, firms: DataFrame, k: int = 5) -> DataFrame:
     """For each incoming name, the ``k`` live firms with the most similar normalised name."""
     live_firms = live(firms).filter(F.col("name_normalized").isNotNull())
     best = nearest_texts(names.select(F.col("name").alias("key"), F.col("name").alias("text")), live_firms.select("id", F.col("name_normalized").alias("text")), k)
-    return best.join(live_firms.select("id", "legal_name"), "id").select(
+    return best.join(live_firms.select("id", "legal_name").hint("merge"), "id").select(
         F.col("key").alias("name"), "id", "legal_name", "sim"
     )
 

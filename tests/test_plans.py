@@ -105,3 +105,11 @@ def test_fuzzy_matching_prunes_scans_and_limits_top_k_before_the_shuffle(spark,
     plan = plan_text(search_jobs.fuzzy_candidates(spark, f"{data_dir}/sf0.001"))
     assert "WindowGroupLimit" in plan
     assert "ReadSchema: struct<company_name:string>" in plan
+
+
+@pytest.mark.parametrize("job", [ingest_jobs.staged_match_candidates, search_jobs.fuzzy_candidates])
+def test_matched_names_are_not_joined_through_the_driver(spark, data_dir, job):
+    """Listings, firms and their matches grow with the data. Only the few rows that number new listings may be broadcast."""
+    plan = plan_text(job(spark, f"{data_dir}/sf0.001")).split("\n\n")
+    sent = [part for part in plan if re.match(r"\(\d+\) BroadcastExchange", part.strip())]
+    assert not [part for part in sent if "_part#" not in part]
