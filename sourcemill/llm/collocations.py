@@ -23,16 +23,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sourcemill.llm.common import saved
+from sourcemill.session import shuffle_parallelism
 
 LONGEST = 5
 LEAST_COUNT = 100
 SHARD_WORDS = 4_000_000
+BUCKET_WORDS = 500_000  # words of the corpus for each bucket in which phrases are counted
+SPREAD_FROM = 50_000  # phrases whose first part occurs this often are dealt to several buckets
 BREAK, GAP = b"\n", b" "
 SEPARATORS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", BREAK * 10 + GAP)
 
 # A shard's rows are numbered from ``shard``, so that shard + low is an interval's own number in the whole corpus.
 SHARDS = "shard long, lang string, n_words long, words array<binary>, lows array<long>, sizes array<long>, transform binary"
-EXTENDED = "shard long, low long, size long, parts array<long>"
+# The intervals of a shard's phrases of so many parts that fall into one bucket.
+PACKED = "bucket long, shard long, n_parts long, intervals binary"
+# One row for each frequent phrase, and for each shard the intervals of those in one bucket.
+COUNTED = "id long, n long, parts array<long>, shard long, intervals binary"
 
 
 def run_keys(ids: np.ndarray, length: int) -> np.ndarray:
@@ -100,20 +106,57 @@ def indexed(documents: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
     return saved(texts.mapInArrow(index, SHARDS))
 
 
-def extended(words: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def packed(low: np.ndarray, size: np.ndarray, parts: np.ndarray) -> bytes:
+    """Intervals in rising order, stored by byte like the transform: neighbours have most bytes in common."""
+    columns = np.ascontiguousarray(np.vstack([np.diff(low, prepend=0), size, parts.T]), "<i8")
+    return zstandard.compress(columns.view(np.uint8).reshape(*columns.shape, 8).transpose(0, 2, 1).tobytes())
+
+
+def unpacked(intervals: bytes, n_parts: int) -> np.ndarray:
+    """One row each for low, size and every part."""
+    stored = np.frombuffer(zstandard.decompress(intervals), np.uint8).reshape(n_parts + 2, 8, -1)
+    columns = np.array(stored.transpose(0, 2, 1), order="C").view("<i8")[:, :, 0]
+    columns[0] = np.cumsum(columns[0])
+    return columns
+
+
+def mixed(numbers: np.ndarray) -> np.ndarray:
+    """A hash of each row of numbers."""
+    found = np.zeros(len(numbers), np.uint64)
+    for column in numbers.T.astype(np.uint64):
+        found = (found ^ column) * np.uint64(0x9E3779B97F4A7C15)
+        found ^= found >> np.uint64(32)
+    return found
+
+
+def bucket_of(parts: np.ndarray, first_n: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each phrase, the same in all shards.
+
+    Phrases with the same first part are neighbours in a shard and take little room together, so they share a bucket
+    unless that part, which occurs ``first_n`` times in the corpus, is very frequent.
+    """
+    rest = mixed(parts[:, 1:]) % (first_n // SPREAD_FROM + 1).astype(np.uint64)
+    return (mixed(np.column_stack([parts[:, 0].astype(np.uint64), rest])) % np.uint64(buckets)).astype(np.int64)
+
+
+def extended(words: int, buckets: int, again: bool) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Finds the intervals of all phrases of a shard that are longer than its live ones by up to ``words`` words.
 
-    Every part of such a phrase that is as long as the live ones must be live; ``parts`` holds their ids in order.
+    Every part of such a phrase that is as long as the live ones must be live; its ``parts`` are their ids in order.
+    Where the phrases lie is only kept if they are to be extended ``again``.
     """
 
     def extend(index: pa.Table, live: pa.Table) -> pa.Table:
-        found = [pa.table([pa.array([], pa.int64())] * 3 + [pa.array([], pa.list_(pa.int64()))], names=["shard", "low", "size", "parts"])]
+        found = []
         if index.num_rows and live.num_rows:
             shard = index["shard"][0].as_py()
             stored = np.frombuffer(zstandard.decompress(index["transform"][0].as_py()), np.uint8)
             transform = np.ascontiguousarray(stored.reshape(4, -1).T).view("<u4").ravel()
             step = np.argsort(transform, kind="stable")  # the row that each row leads to when its first word goes
-            low, size, ids = (live[name].to_numpy() for name in ("low", "size", "id"))
+            if "intervals" in live.column_names:
+                low, size, ids, n = np.concatenate([unpacked(block.as_py(), 2) for block in live["intervals"]], axis=1)
+            else:
+                low, size, ids, n = (live[name].to_numpy() for name in ("low", "size", "id", "n"))
             first = np.zeros(len(step), np.int64)  # the live phrase that each row begins with, numbered from 1
             first[np.repeat(low - (np.cumsum(size) - size), size) + np.arange(size.sum())] = np.repeat(np.arange(len(ids)) + 1, size)
             phrase, parts = first, ids.reshape(-1, 1)
@@ -128,13 +171,52 @@ def extended(words: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
                 size = np.diff(np.append(new, len(rows)))
                 phrase = np.zeros(len(step), np.int64)
                 phrase[rows] = np.repeat(np.arange(len(new)) + 1, size)
-                lists = pa.FixedSizeListArray.from_arrays(pa.array(parts.ravel()), parts.shape[1]).cast(pa.list_(pa.int64()))
-                found.append(pa.table([pa.array(np.full(len(new), shard)), pa.array(rows[new]), pa.array(size), lists], names=found[0].column_names))
-        return pa.concat_tables(found)
+                lows = rows[new] if again else np.zeros(len(new), np.int64)
+                bucket = bucket_of(parts, n[a[new] - 1], buckets)
+                order = np.argsort(bucket, kind="stable")
+                for at in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+                    found.append((int(bucket[at[0]]), shard, parts.shape[1], packed(lows[at], size[at], parts[at])))
+        kinds = {"bucket": pa.int64(), "shard": pa.int64(), "n_parts": pa.int64(), "intervals": pa.binary()}
+        return pa.table([pa.array([row[at] for row in found], kind) for at, kind in enumerate(kinds.values())], names=list(kinds))
 
     return extend
 
 
+def frequent_in_bucket(least_count: int, again: bool) -> Callable[[pa.Table], pa.Table]:
+    """Counts the phrases of one bucket and keeps the frequent ones, with their intervals if they are to be extended ``again``."""
+
+    def count(bucket: pa.Table) -> pa.Table:
+        shards, lengths = bucket["shard"].to_numpy(), bucket["n_parts"].to_numpy()
+        names = [field.split()[0] for field in COUNTED.split(", ")]
+        found = []
+        for n_parts in np.unique(lengths).tolist():
+            chosen = np.flatnonzero(lengths == n_parts)
+            blocks = [unpacked(bucket["intervals"][at].as_py(), n_parts) for at in chosen.tolist()]
+            ends = np.cumsum([block.shape[1] for block in blocks])
+            shard = np.repeat(shards[chosen], np.diff(ends, prepend=0))
+            low, size, *parts = np.concatenate(blocks, axis=1)
+            order = np.lexsort(parts)
+            parts = np.column_stack(parts)[order]
+            starts = np.flatnonzero(np.concatenate([[True], (parts[1:] != parts[:-1]).any(axis=1)]))
+            n, ids = np.add.reduceat(size[order], starts), np.minimum.reduceat((shard + low)[order], starts)
+            kept = np.flatnonzero(n >= least_count)
+            lists = pa.FixedSizeListArray.from_arrays(pa.array(parts[starts[kept]].ravel()), n_parts).cast(pa.list_(pa.int64()))
+            none = [pa.nulls(len(kept), pa.int64()), pa.nulls(len(kept), pa.binary())]
+            found.append(pa.table([pa.array(ids[kept]), pa.array(n[kept]), lists, *none], names=names))
+            if again:
+                phrase = np.empty(len(order), np.int64)
+                phrase[order] = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(order))))
+                for number, at in zip(shards[chosen].tolist(), np.split(np.arange(len(order)), ends[:-1])):
+                    at = at[n[phrase[at]] >= least_count]
+                    if len(at):
+                        live = packed(low[at], size[at], np.column_stack([ids[phrase[at]], n[phrase[at]]]))
+                        row = [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.list_(pa.int64())), pa.array([number]), pa.array([live], pa.binary())]
+                        found.append(pa.table(row, names=names))
+        return pa.concat_tables(found)
+
+    return count
+
+
 def frequent(intervals: DataFrame, phrase: list[str], least_count: int) -> DataFrame:
     """The intervals of phrases that occur often enough in all shards together, with the phrase's count ``n`` and ``id``."""
     whole = Window.partitionBy(*phrase)
@@ -162,19 +244,21 @@ def phrase_counts(shards: DataFrame, least_count: int = LEAST_COUNT, longest: in
     the keys of the phrase without its last and without its first word.
     """
     index = shards.select("shard", "transform").groupBy("shard")
+    buckets = (shards.agg(F.sum("n_words")).first()[0] or 0) // BUCKET_WORDS + 1
 
-    def longer(live: DataFrame, words: int) -> DataFrame:
-        intervals = index.cogroup(live.select("shard", "low", "size", "id").groupBy("shard")).applyInArrow(extended(words), EXTENDED)
-        return frequent(intervals, ["parts"], least_count)
+    def longer(live: DataFrame, words: int, again: bool) -> DataFrame:
+        intervals = index.cogroup(live.groupBy("shard")).applyInArrow(extended(words, buckets, again), PACKED)
+        dealt = intervals.repartition(shuffle_parallelism(shards.sparkSession), "bucket")
+        return saved(dealt.groupBy("bucket").applyInArrow(frequent_in_bucket(least_count, again), COUNTED))
 
     listed = shards.select("shard", "lang", F.inline(F.arrays_zip("words", "lows", "sizes")).alias("word", "low", "size"))
     words = frequent(listed, ["lang", "word"], least_count)
     single = phrases_of(words).select(F.array("id").alias("key"), "lang", F.array(F.col("word").cast("string")).alias("words"), F.array("n").alias("heads"))
-    pairs = longer(words, 1)
+    pairs = longer(words.select("shard", "low", "size", "id", "n"), 1, longest > 2)
     ends = [F.slice("parts", place, 1).alias(name) for place, name in ((1, "first"), (2, "last"))]
-    levels = [joined_phrases(phrases_of(pairs).select(F.array("id").alias("key"), "n", *ends), single.withColumn("tails", F.col("heads")))]
+    levels = [joined_phrases(pairs.filter("shard is null").select((F.array("id") if longest > 2 else F.col("parts")).alias("key"), "n", *ends), single.withColumn("tails", F.col("heads")))]
     if longest > 2:
-        chains = phrases_of(longer(pairs, longest - 2))
+        chains = longer(pairs.filter("shard is not null").select("shard", "intervals"), longest - 2, False)
         for parts in range(2, longest):  # a phrase of three words has two pairs
             ends = [F.slice("parts", place, parts - 1).alias(name) for place, name in ((1, "first"), (2, "last"))]
             chosen = chains.filter(F.size("parts") == parts).select(F.col("parts").alias("key"), "n", *ends)

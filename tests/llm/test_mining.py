@@ -72,6 +72,7 @@ def best_phrases(rows, least_count, most, longest=5):
 @pytest.mark.parametrize(("least_count", "longest"), [(2, 5), (20, 3), (5, 2)])
 def test_collocations_equal_brute_force(spark, monkeypatch, least_count, longest):
     monkeypatch.setattr(collocations, "SHARD_WORDS", 500)
+    monkeypatch.setattr(collocations, "BUCKET_WORDS", 1000)
     r = random.Random(least_count)
     text = lambda: "".join(r.choice(["x", "Y", "zé", "w", "v "]) + r.choice([" ", "  ", "\t", ". ", "\n", " x y "]) for _ in range(r.randint(0, 50)))
     rows = [(r.choice(["a", "b", None]), text()) for _ in range(200)] + [("c", t) for t in ODD_TEXTS]
@@ -79,6 +80,15 @@ def test_collocations_equal_brute_force(spark, monkeypatch, least_count, longest
     assert sorted(map(tuple, found.collect())) == best_phrases(rows, least_count, 40, longest)
 
 
+def test_intervals_take_few_bytes():
+    """What is shuffled for each phrase of a shard: most phrases of a large corpus are rare and only sent to be counted."""
+    r = np.random.default_rng(1)
+    low, parts = np.cumsum(r.integers(1, 300, 20_000)), np.column_stack([np.sort(r.integers(0, 1 << 22, 20_000)), r.integers(0, 1 << 22, 20_000)])
+    intervals = collocations.packed(low, np.ones(20_000, int), parts)
+    assert len(intervals) < 8 * 20_000
+    assert (collocations.unpacked(intervals, 2) == [low, np.ones(20_000), *parts.T]).all()
+
+
 def test_collocation_scores_past_64_bits(spark):
     row = [(3 * 10**12, 9 * 10**15, [7 * 10**12, 3 * 10**12], [5 * 10**12, 3 * 10**12])]
     rows = spark.createDataFrame(row, "n long, corpus long, heads array<long>, tails array<long>")
